@@ -53,5 +53,5 @@ def text_instant(text: Column) -> Column:
 
     Other text, including impossible dates, gives NULL.
     """
-    zoned = F.when(text.rlike(r"[0-9]$"), F.concat(text, F.lit("Z"))).otherwise(text)
+    zoned = F.when(text.rlike(r"T[0-9]{2}:[0-9]{2}:[0-9]{2}$"), F.concat(text, F.lit("Z"))).otherwise(text)
     return F.when(text.rlike(_INSTANT_TEXT), F.try_to_timestamp(zoned, F.lit("yyyy-MM-dd'T'HH:mm:ssXXX")))

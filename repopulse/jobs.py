@@ -276,3 +276,83 @@ def snapshot_dedup(spark: SparkSession, source_dir: str, out_dir: str | None = N
 def reconcile_state_catalog(spark: SparkSession, source_dir: str) -> DataFrame:
     """Repositories missing from, or disagreeing between, the keyed table and the catalog."""
     return catalog_analytics.reconcile_state_catalog(_state(spark, source_dir), _catalog(spark, source_dir))
+
+
+# --- streaming -----------------------------------------------------------------
+
+# The message log inside a table folder, as a file stream: the folder, restricted
+# to the topic's file.
+_TOPIC_GLOB = "topic_messages.parquet"
+
+
+def stream_ingest(spark: SparkSession, source_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Stream the topic into the keyed table; returns the keyed table after the run."""
+    from repopulse.streaming.ingest import keyed_table, run_ingest
+
+    work = out_dir or new_work_dir(spark, "stream-ingest")
+    table_path = f"{work}/repositories"
+    run_ingest(spark, source_dir, table_path, f"{work}/checkpoint", glob=_TOPIC_GLOB,
+               table=f"repositories_{work.rsplit('-', 1)[-1]}", namespace_location=f"{work}/namespace")
+    return keyed_table(spark, table_path)
+
+
+def stream_console(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Print accepted records of the topic stream; returns the records the stream printed."""
+    from repopulse.schema import RECORD_FIELDS
+    from repopulse.streaming.ingest import accepted_stream, run_console
+
+    run_console(spark, source_dir, glob=_TOPIC_GLOB)
+    return accepted_stream(_topic(spark, source_dir)).select(*RECORD_FIELDS)
+
+
+def stream_top_languages(spark: SparkSession, source_dir: str, out_dir: str | None = None) -> DataFrame:
+    """The top-ten language report kept current over the topic stream."""
+    from repopulse.streaming.reports import run_top_languages
+
+    work = out_dir or new_work_dir(spark, "stream-top-languages")
+    return run_top_languages(spark, source_dir, f"{work}/report", f"{work}/checkpoint", glob=_TOPIC_GLOB)
+
+
+def stream_language_trends(spark: SparkSession, source_dir: str, out_dir: str | None = None,
+                           as_of=REPORT_DATE) -> DataFrame:
+    """The recent-repositories language report kept current over the topic stream."""
+    from repopulse.streaming.reports import run_language_trends
+
+    work = out_dir or new_work_dir(spark, "stream-language-trends")
+    return run_language_trends(spark, source_dir, f"{work}/report", f"{work}/checkpoint", as_of, glob=_TOPIC_GLOB)
+
+
+def stream_rejected_counts(spark: SparkSession, source_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Running counts of ingest outcomes over the topic stream."""
+    from repopulse.streaming.reports import run_outcome_counts
+
+    work = out_dir or new_work_dir(spark, "stream-outcomes")
+    return run_outcome_counts(spark, source_dir, f"{work}/report", f"{work}/checkpoint", glob=_TOPIC_GLOB)
+
+
+def stream_hourly_volume(spark: SparkSession, source_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Accepted messages per producer hour and language over the topic stream."""
+    from repopulse.streaming.reports import run_hourly_volume
+
+    work = out_dir or new_work_dir(spark, "stream-hourly")
+    return run_hourly_volume(spark, source_dir, f"{work}/report", f"{work}/checkpoint", glob=_TOPIC_GLOB)
+
+
+def stream_dedup_retries(spark: SparkSession, source_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Stream the topic into a new topic folder with producer retries removed."""
+    from repopulse.streaming.dedup import run_dedup
+
+    work = out_dir or new_work_dir(spark, "stream-dedup")
+    run_dedup(spark, source_dir, f"{work}/topic", f"{work}/checkpoint", glob=_TOPIC_GLOB)
+    return spark.read.parquet(f"{work}/topic").select("partition", "offset", "key", "value", "timestamp")
+
+
+def trending_to_reports(spark: SparkSession, source_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Publish each day's top ten, ingest the messages into the keyed table, report top languages."""
+    from repopulse.streaming.ingest import keyed_table, run_ingest
+
+    work = out_dir or new_work_dir(spark, "trending-to-reports")
+    producer.publish_trending_daily(_snapshots(spark, source_dir), f"{work}/topic")
+    run_ingest(spark, f"{work}/topic", f"{work}/repositories", f"{work}/checkpoint",
+               table=f"repositories_{work.rsplit('-', 1)[-1]}", namespace_location=f"{work}/namespace")
+    return reports.top_languages(keyed_table(spark, f"{work}/repositories"))

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from repopulse.functions.dates import as_date, date_cutoff, day_start
 from repopulse.operators.latest import one_snapshot_per_day
 from repopulse.operators.ranking import top_k
-from repopulse.plans.producer import trending_per_snapshot
+from repopulse.plans.producer import DAILY_SNAPSHOTS_SQL, TRENDING_PER_SNAPSHOT_SQL, trending_per_snapshot
 from repopulse.schema import SNAPSHOT_FIELDS
 from repopulse.sources.sinks import write_snapshot
 
@@ -129,3 +129,53 @@ def reconcile_state_catalog(state: DataFrame, catalog: DataFrame) -> DataFrame:
         .otherwise("language_differs")
     )
     return both.select("id", status.alias("status"), "state_language", "catalog_language")
+
+
+# --- Reference SQL (DuckDB, over views named after the tables) ---------------
+
+
+DAILY_LANGUAGE_COUNTS_SQL = """SELECT snapshot_date, language, count(DISTINCT id) AS repos FROM repo_snapshots
+GROUP BY 1, 2"""
+
+NEW_REPOSITORIES_PER_DAY_SQL = """SELECT CAST(created_at AS DATE) AS created_date, language, count(*) AS repos
+FROM repo_catalog GROUP BY 1, 2"""
+
+DATE_ANOMALIES_SQL = """SELECT id, 'updated_before_created' AS anomaly, created_at, updated_at FROM repo_catalog
+WHERE updated_at < created_at
+UNION ALL
+SELECT id, 'created_after_as_of', created_at, updated_at FROM repo_catalog
+WHERE CAST(created_at AS DATE) > DATE '2026-11-30'"""
+
+STAR_GROWTH_TOP_SQL = f"""WITH daily AS (
+  SELECT * FROM ({DAILY_SNAPSHOTS_SQL})
+  WHERE snapshot_date >= DATE '2026-11-30' - 30 AND snapshot_date < DATE '2026-11-30'),
+firsts AS (SELECT id, stargazers_count AS first_stars FROM daily
+           QUALIFY row_number() OVER (PARTITION BY id ORDER BY snapshot_date) = 1),
+lasts AS (SELECT id, full_name, stargazers_count AS last_stars FROM daily
+          QUALIFY row_number() OVER (PARTITION BY id ORDER BY snapshot_date DESC) = 1)
+SELECT CAST(row_number() OVER (ORDER BY last_stars - first_stars DESC, id) AS INTEGER) AS rank, id, full_name,
+  first_stars, last_stars, CAST(last_stars - first_stars AS INTEGER) AS growth
+FROM firsts JOIN lasts USING (id) QUALIFY rank <= 10"""
+
+DAYS_IN_TOP10_SQL = f"""SELECT id, count(*) AS days, min(snapshot_date) AS first_day, max(snapshot_date) AS last_day,
+  CAST(min(rank) AS INTEGER) AS best_rank
+FROM ({TRENDING_PER_SNAPSHOT_SQL}) GROUP BY id"""
+
+TRENDING_CHURN_SQL = f"""WITH top AS (SELECT snapshot_date, id FROM ({TRENDING_PER_SNAPSHOT_SQL})),
+days AS (SELECT DISTINCT snapshot_date FROM repo_snapshots)
+SELECT d.snapshot_date,
+  CAST((SELECT count(*) FROM top t WHERE t.snapshot_date = d.snapshot_date
+          AND t.id NOT IN (SELECT id FROM top y WHERE y.snapshot_date = d.snapshot_date - 1)) AS INTEGER) AS entered,
+  CAST((SELECT count(*) FROM top y WHERE y.snapshot_date = d.snapshot_date - 1
+          AND y.id NOT IN (SELECT id FROM top t WHERE t.snapshot_date = d.snapshot_date)) AS INTEGER) AS "left",
+  CAST((SELECT count(*) FROM top t WHERE t.snapshot_date = d.snapshot_date
+          AND t.id IN (SELECT id FROM top y WHERE y.snapshot_date = d.snapshot_date - 1)) AS INTEGER) AS kept
+FROM days d"""
+
+SNAPSHOTS_BY_DAY_SQL = DAILY_SNAPSHOTS_SQL
+
+STATE_CATALOG_RECONCILIATION_SQL = """SELECT COALESCE(s.id, c.id) AS id,
+  CASE WHEN c.id IS NULL THEN 'only_state' WHEN s.id IS NULL THEN 'only_catalog'
+       WHEN s.language IS NOT DISTINCT FROM c.language THEN 'same_language' ELSE 'language_differs' END AS status,
+  s.language AS state_language, c.language AS catalog_language
+FROM repo_state s FULL OUTER JOIN repo_catalog c ON s.id = c.id"""

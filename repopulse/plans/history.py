@@ -15,6 +15,7 @@ from repopulse.functions.dates import as_date
 from repopulse.operators.ordered import DEFAULT_CHUNKS, previous_in_order
 from repopulse.operators.ranking import language_report_order
 from repopulse.operators.records import accepted, decode_messages
+from repopulse.plans.ingest import DECODED_MESSAGES_CTE
 from repopulse.schema import ARRIVAL_ORDER
 
 
@@ -91,3 +92,30 @@ def top_languages_daily(topic: DataFrame, first_day, last_day, k: int = 10) -> D
         "position", F.row_number().over(Window.partitionBy("day").orderBy(*language_report_order())).cast("int")
     )
     return ranked.where(F.col("position") <= k).select("day", "position", "language", F.col("repo_count").cast("long"))
+
+
+# --- Reference SQL (DuckDB, over views named after the tables) ---------------
+
+
+CHANGE_FEED_SQL = f"""WITH {DECODED_MESSAGES_CTE},
+prev AS (SELECT "partition", "offset", id, language,
+           lag(language) OVER (PARTITION BY id ORDER BY "offset", "partition") AS previous_language FROM accepted)
+SELECT "partition", "offset", id,
+  CASE WHEN previous_language IS NULL THEN 'insert'
+       WHEN previous_language <> language THEN 'language_change' ELSE 'update' END AS change,
+  previous_language, language
+FROM prev"""
+
+LANGUAGE_MOVES_SQL = f"""SELECT previous_language AS from_language, language AS to_language, count(*) AS moves
+FROM ({CHANGE_FEED_SQL}) WHERE change = 'language_change' GROUP BY 1, 2"""
+
+# Brute force: rebuild the table at every midnight of the period and rank.
+DAILY_TOP_LANGUAGES_SQL = f"""WITH {DECODED_MESSAGES_CTE},
+days AS (SELECT CAST(d AS DATE) AS day FROM range(DATE '2026-10-01', DATE '2026-11-30', INTERVAL 1 DAY) t(d)),
+states AS (
+  SELECT days.day, a.id, a.language FROM days JOIN accepted a ON a."timestamp" < days.day + 1
+  QUALIFY row_number() OVER (PARTITION BY days.day, a.id ORDER BY a."offset" DESC, a."partition" DESC) = 1),
+counts AS (SELECT day, language, count(*) AS repo_count FROM states GROUP BY 1, 2)
+SELECT day, CAST(position AS INTEGER) AS position, language, repo_count FROM (
+  SELECT *, row_number() OVER (PARTITION BY day ORDER BY repo_count DESC, language NULLS FIRST) AS position FROM counts)
+WHERE position <= 10"""

@@ -59,3 +59,78 @@ def rejected_messages(topic: DataFrame) -> DataFrame:
         .select("partition", "offset", "key", "value", F.col("outcome").alias("reason"))
     )
 
+
+
+# --- Reference SQL (DuckDB, over views named after the tables) ---------------
+#
+# The statements below state the same results in plain SQL, for tests that
+# compare the Spark plans with an independent engine.
+
+
+def _text_member(name: str) -> str:
+    return (
+        f"CASE json_type(_j, '$.{name}') WHEN 'VARCHAR' THEN json_extract_string(_j, '$.{name}') "
+        f"WHEN 'NULL' THEN NULL ELSE json_extract(_j, '$.{name}')::VARCHAR END AS {name}"
+    )
+
+
+def _int_member(name: str, sql_type: str) -> str:
+    return (
+        f"CASE WHEN json_type(_j, '$.{name}') IN ('BIGINT', 'UBIGINT') "
+        f"THEN TRY_CAST(json_extract_string(_j, '$.{name}') AS {sql_type}) END AS {name}"
+    )
+
+
+# Common table expressions `decoded` (every message with its eight decoded
+# fields) and `accepted` (the messages the keyed table stores).
+DECODED_MESSAGES_CTE = f"""
+_src AS (
+  SELECT "partition", "offset", "timestamp", "key", "value", TRY(decode("value")) AS _txt FROM topic_messages),
+_obj AS (
+  SELECT *, CASE WHEN json_valid(_txt) AND json_type(_txt) = 'OBJECT' THEN _txt::JSON END AS _j FROM _src),
+decoded AS (
+  SELECT "partition", "offset", "timestamp", "key", "value",
+    {_int_member('id', 'BIGINT')}, {_text_member('name')}, {_int_member('stars', 'INTEGER')},
+    {_int_member('forks', 'INTEGER')}, {_text_member('language')}, {_text_member('created_at')},
+    {_text_member('updated_at')}, {_text_member('url')}
+  FROM _obj),
+accepted AS (
+  SELECT * FROM decoded WHERE id IS NOT NULL AND language IS NOT NULL AND language NOT IN ('Unknown', 'null'))
+"""
+
+_RECORD = "id, name, stars, forks, language, created_at, updated_at, url"
+
+DECODE_MESSAGES_SQL = f"WITH {DECODED_MESSAGES_CTE} SELECT \"partition\", \"offset\", {_RECORD} FROM decoded"
+
+KNOWN_LANGUAGE_SQL = f"WITH {DECODED_MESSAGES_CTE} SELECT \"partition\", \"offset\", {_RECORD} FROM accepted"
+
+REBUILT_STATE_SQL = f"""WITH {DECODED_MESSAGES_CTE}
+SELECT {_RECORD} FROM accepted
+QUALIFY row_number() OVER (PARTITION BY id ORDER BY "offset" DESC, "partition" DESC) = 1"""
+
+STATE_AT_NOVEMBER_FIRST_SQL = f"""WITH {DECODED_MESSAGES_CTE}
+SELECT {_RECORD} FROM accepted WHERE "timestamp" < TIMESTAMP '2026-11-01 00:00:00'
+QUALIFY row_number() OVER (PARTITION BY id ORDER BY "offset" DESC, "partition" DESC) = 1"""
+
+MERGED_STATE_SQL = f"""WITH {DECODED_MESSAGES_CTE},
+latest AS (
+  SELECT {_RECORD} FROM accepted
+  QUALIFY row_number() OVER (PARTITION BY id ORDER BY "offset" DESC, "partition" DESC) = 1)
+SELECT * FROM latest
+UNION ALL
+SELECT {_RECORD} FROM repo_state WHERE id NOT IN (SELECT id FROM latest)"""
+
+_OUTCOME_SQL = """CASE
+    WHEN COALESCE(CAST(id AS VARCHAR), name, CAST(stars AS VARCHAR), CAST(forks AS VARCHAR), language,
+                  created_at, updated_at, url) IS NULL THEN 'unreadable'
+    WHEN id IS NULL THEN 'no_id'
+    WHEN language IS NULL THEN 'no_language'
+    WHEN language IN ('Unknown', 'null') THEN 'rejected_language'
+    ELSE 'accepted' END"""
+
+REJECTED_MESSAGES_SQL = f"""WITH {DECODED_MESSAGES_CTE},
+judged AS (SELECT "partition", "offset", "key", "value", {_OUTCOME_SQL} AS reason FROM decoded)
+SELECT * FROM judged WHERE reason <> 'accepted'"""
+
+OUTCOME_COUNTS_SQL = f"""WITH {DECODED_MESSAGES_CTE}
+SELECT {_OUTCOME_SQL} AS outcome, count(*) AS messages FROM decoded GROUP BY 1"""

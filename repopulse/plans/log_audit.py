@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from repopulse.functions.dates import text_instant
 from repopulse.operators.ordered import DEFAULT_CHUNKS, max_before_in_order
 from repopulse.operators.records import accepted, decode_messages, is_accepted, readable
+from repopulse.plans.ingest import DECODED_MESSAGES_CTE
 from repopulse.schema import ARRIVAL_ORDER, RECORD_FIELDS
 
 
@@ -152,3 +153,77 @@ def star_history_daily(topic: DataFrame) -> DataFrame:
         F.max_by("stars", F.struct(*ARRIVAL_ORDER)).alias("stars"),
         F.count(F.lit(1)).alias("observations"),
     )
+
+
+# --- Reference SQL (DuckDB, over views named after the tables) ---------------
+
+
+PARTITION_SUMMARY_SQL = """SELECT topic, "partition", count(*) AS messages, min("offset") AS min_offset,
+  max("offset") AS max_offset, count(*) FILTER (WHERE key IS NULL) AS null_keys, count(DISTINCT key) AS distinct_keys,
+  min("timestamp") AS first_timestamp, max("timestamp") AS last_timestamp
+FROM topic_messages GROUP BY topic, "partition\""""
+
+REPEATED_MESSAGES_SQL = """SELECT key, value, count(*) AS copies FROM topic_messages
+GROUP BY key, value HAVING count(*) > 1"""
+
+DECODE_NULL_COUNTS_SQL = f"""WITH {DECODED_MESSAGES_CTE},
+readable AS (
+  SELECT * FROM decoded WHERE COALESCE(CAST(id AS VARCHAR), name, CAST(stars AS VARCHAR), CAST(forks AS VARCHAR),
+    language, created_at, updated_at, url) IS NOT NULL),
+n AS (SELECT count(*) AS readable FROM readable)
+SELECT field, null_count, (SELECT readable FROM n) AS readable FROM (
+  SELECT 'id' AS field, count(*) FILTER (WHERE id IS NULL) AS null_count FROM readable UNION ALL
+  SELECT 'name', count(*) FILTER (WHERE name IS NULL) FROM readable UNION ALL
+  SELECT 'stars', count(*) FILTER (WHERE stars IS NULL) FROM readable UNION ALL
+  SELECT 'forks', count(*) FILTER (WHERE forks IS NULL) FROM readable UNION ALL
+  SELECT 'language', count(*) FILTER (WHERE language IS NULL) FROM readable UNION ALL
+  SELECT 'created_at', count(*) FILTER (WHERE created_at IS NULL) FROM readable UNION ALL
+  SELECT 'updated_at', count(*) FILTER (WHERE updated_at IS NULL) FROM readable UNION ALL
+  SELECT 'url', count(*) FILTER (WHERE url IS NULL) FROM readable)"""
+
+LATE_MESSAGES_SQL = """SELECT "partition", "offset", "timestamp", epoch_ms(before) - epoch_ms("timestamp") AS lateness_ms
+FROM (SELECT "partition", "offset", "timestamp",
+        max("timestamp") OVER (PARTITION BY "partition" ORDER BY "offset"
+                               ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS before
+      FROM topic_messages)
+WHERE before > "timestamp\""""
+
+# updated_at as epoch seconds: yyyy-MM-ddTHH:mm:ss then Z, +hh:mm, -hh:mm or nothing (UTC).
+_UPDATED_EPOCH = """CASE
+  WHEN regexp_full_match(updated_at, '[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}')
+    THEN epoch(TRY_STRPTIME(updated_at || '+00:00', '%Y-%m-%dT%H:%M:%S%z'))
+  WHEN regexp_full_match(updated_at, '[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}(Z|[+-][0-9]{2}:[0-9]{2})')
+    THEN epoch(TRY_STRPTIME(replace(updated_at, 'Z', '+00:00'), '%Y-%m-%dT%H:%M:%S%z'))
+  END"""
+
+STALE_WINNERS_SQL = f"""WITH {DECODED_MESSAGES_CTE},
+timed AS (SELECT id, "offset", "partition", updated_at, {_UPDATED_EPOCH} AS instant FROM accepted),
+winner AS (SELECT id, updated_at AS kept_updated_at, instant AS kept FROM timed
+           QUALIFY row_number() OVER (PARTITION BY id ORDER BY "offset" DESC, "partition" DESC) = 1),
+newest AS (SELECT id, updated_at AS newest_updated_at, instant AS newest FROM timed WHERE instant IS NOT NULL
+           QUALIFY row_number() OVER (PARTITION BY id ORDER BY instant DESC, "offset" DESC, "partition" DESC) = 1)
+SELECT id, kept_updated_at, newest_updated_at, CAST(newest - kept AS BIGINT) AS lag_seconds
+FROM winner JOIN newest USING (id) WHERE kept IS NOT NULL AND kept < newest"""
+
+REPOSITORY_LOG_SUMMARY_SQL = f"""WITH {DECODED_MESSAGES_CTE},
+judged AS (SELECT *, (language IS NOT NULL AND language NOT IN ('Unknown', 'null')) AS ok
+           FROM decoded WHERE id IS NOT NULL)
+SELECT id, count(*) AS messages, count(*) FILTER (WHERE ok) AS accepted, min("timestamp") AS first_seen,
+  max("timestamp") AS last_seen, count(DISTINCT language) FILTER (WHERE ok) AS languages
+FROM judged GROUP BY id"""
+
+STAR_HISTORY_DAILY_SQL = f"""WITH {DECODED_MESSAGES_CTE},
+obs AS (SELECT id, CAST("timestamp" AS DATE) AS day, stars, "offset", "partition" FROM decoded
+        WHERE id IS NOT NULL AND stars IS NOT NULL)
+SELECT id, day, stars, observations FROM (
+  SELECT *, count(*) OVER (PARTITION BY id, day) AS observations,
+    row_number() OVER (PARTITION BY id, day ORDER BY "offset" DESC, "partition" DESC) AS rn FROM obs)
+WHERE rn = 1"""
+
+# Exact distinct ids per day and exact message counts per id: the targets the
+# approximate queries are measured against.
+EXACT_DISTINCT_PER_DAY_SQL = f"""WITH {DECODED_MESSAGES_CTE}
+SELECT CAST("timestamp" AS DATE) AS day, count(DISTINCT id) AS repos FROM decoded WHERE id IS NOT NULL GROUP BY 1"""
+
+EXACT_MESSAGES_PER_ID_SQL = f"""WITH {DECODED_MESSAGES_CTE}
+SELECT id, count(*) AS messages FROM decoded WHERE id IS NOT NULL GROUP BY 1"""

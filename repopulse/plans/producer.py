@@ -15,13 +15,15 @@ from repopulse.operators.records import encode_messages, format_records
 from repopulse.schema import CATALOG_FIELDS, DEFAULT_TOPIC
 from repopulse.sources.sinks import append_to_topic
 
-_STAR_ORDER = [F.col("stargazers_count").desc(), F.col("id").asc()]
+def _star_order():
+    """Most stars first, ties by ascending id."""
+    return [F.col("stargazers_count").desc(), F.col("id").asc()]
 
 
 def trending_top_k(catalog: DataFrame, as_of=None, min_stars: int = 500, days: int = 30, k: int = 10) -> DataFrame:
     """The ``k`` most-starred popular new repositories, ranked 1..k (ties by id)."""
     candidates = popular_and_new(catalog.select(*CATALOG_FIELDS), as_of, min_stars, days)
-    return top_k(candidates, _STAR_ORDER, k).select("rank", *CATALOG_FIELDS)
+    return top_k(candidates, _star_order(), k).select("rank", *CATALOG_FIELDS)
 
 
 def trending_per_snapshot(snapshots: DataFrame, min_stars: int = 500, days: int = 30, k: int = 10) -> DataFrame:
@@ -32,7 +34,7 @@ def trending_per_snapshot(snapshots: DataFrame, min_stars: int = 500, days: int
     """
     daily = one_snapshot_per_day(snapshots)
     candidates = new_on_snapshot_day(daily, min_stars, days)
-    return top_k_per_group(candidates, ["snapshot_date"], _STAR_ORDER, k).select(
+    return top_k_per_group(candidates, ["snapshot_date"], _star_order(), k).select(
         "snapshot_date", "rank", *CATALOG_FIELDS
     )
 
@@ -84,3 +86,60 @@ def publish_trending_daily(
     sequence = F.datediff(F.col("snapshot_date"), F.lit("1970-01-01").cast("date")).cast("long") * k + F.col("rank") - 1
     append_to_topic(messages, topic_path, sequence, topic, partitions, fmt, **options)
     return messages.select("snapshot_date", "rank", "key", "value")
+
+
+# --- Reference SQL (DuckDB, over views named after the tables) ---------------
+
+CATALOG_ATTRIBUTES_SQL = """SELECT id, full_name, stargazers_count, forks_count, language, created_at, updated_at, html_url
+FROM repo_catalog"""
+
+CATALOG_RECORDS_SQL = """SELECT id, full_name AS name, stargazers_count AS stars, forks_count AS forks, language,
+  strftime(created_at, '%Y-%m-%dT%H:%M:%S') || '+00:00' AS created_at,
+  strftime(updated_at, '%Y-%m-%dT%H:%M:%S') || '+00:00' AS updated_at, html_url AS url
+FROM repo_catalog"""
+
+_JSON_VALUE = """encode(json_object('id', id, 'name', name, 'stars', stars, 'forks', forks, 'language', language,
+  'created_at', created_at, 'updated_at', updated_at, 'url', url)::VARCHAR)"""
+
+CATALOG_MESSAGES_SQL = f"""SELECT id, encode(CAST(id AS VARCHAR)) AS key, {_JSON_VALUE} AS value
+FROM ({CATALOG_RECORDS_SQL})"""
+
+POPULAR_AND_NEW_SQL = f"""SELECT * FROM ({CATALOG_ATTRIBUTES_SQL})
+WHERE stargazers_count > 500 AND CAST(created_at AS DATE) > DATE '2026-11-30' - 30"""
+
+TRENDING_TOP_K_SQL = f"""SELECT CAST(row_number() OVER (ORDER BY stargazers_count DESC, id) AS INTEGER) AS rank, *
+FROM ({POPULAR_AND_NEW_SQL}) QUALIFY rank <= 10"""
+
+# One snapshot version per (day, id): latest update, most stars, most forks,
+# then the greatest remaining values, NULL lowest.
+DAILY_SNAPSHOTS_SQL = """SELECT snapshot_date, id, full_name, stargazers_count, forks_count, language, created_at,
+  updated_at, html_url
+FROM repo_snapshots
+QUALIFY row_number() OVER (PARTITION BY snapshot_date, id ORDER BY updated_at DESC, stargazers_count DESC,
+  forks_count DESC, language DESC NULLS LAST, full_name DESC NULLS LAST, created_at DESC NULLS LAST,
+  html_url DESC NULLS LAST) = 1"""
+
+TRENDING_PER_SNAPSHOT_SQL = f"""SELECT snapshot_date,
+  CAST(row_number() OVER (PARTITION BY snapshot_date ORDER BY stargazers_count DESC, id) AS INTEGER) AS rank,
+  id, full_name, stargazers_count, forks_count, language, created_at, updated_at, html_url
+FROM ({DAILY_SNAPSHOTS_SQL})
+WHERE stargazers_count > 500 AND CAST(created_at AS DATE) > snapshot_date - 30
+QUALIFY rank <= 10"""
+
+_RANKED_RECORDS = """id, full_name AS name, stargazers_count AS stars, forks_count AS forks, language,
+  strftime(created_at, '%Y-%m-%dT%H:%M:%S') || '+00:00' AS created_at,
+  strftime(updated_at, '%Y-%m-%dT%H:%M:%S') || '+00:00' AS updated_at, html_url AS url"""
+
+PUBLISHED_TRENDING_SQL = f"""SELECT rank, encode(CAST(id AS VARCHAR)) AS key, {_JSON_VALUE} AS value
+FROM (SELECT rank, {_RANKED_RECORDS} FROM ({TRENDING_TOP_K_SQL}))"""
+
+PUBLISHED_DAILY_TRENDING_SQL = f"""SELECT snapshot_date, rank, encode(CAST(id AS VARCHAR)) AS key, {_JSON_VALUE} AS value
+FROM (SELECT snapshot_date, rank, {_RANKED_RECORDS} FROM ({TRENDING_PER_SNAPSHOT_SQL}))"""
+
+# Top languages of the keyed table fed by the daily replay: per id the last
+# published message (day, then rank order) whose language is accepted.
+DAILY_TRENDING_TOP_LANGUAGES_SQL = f"""WITH polls AS ({TRENDING_PER_SNAPSHOT_SQL}),
+table_rows AS (
+  SELECT * FROM polls WHERE language IS NOT NULL AND language NOT IN ('Unknown', 'null')
+  QUALIFY row_number() OVER (PARTITION BY id ORDER BY snapshot_date DESC, rank DESC) = 1)
+SELECT language, count(*) AS repo_count FROM table_rows GROUP BY 1 ORDER BY 2 DESC, 1 NULLS FIRST LIMIT 10"""

@@ -95,3 +95,33 @@ def star_percentiles_by_language(state: DataFrame, accuracy: int = 10000) -> Dat
         F.col("_p")[1].cast("int").alias("p90"),
         F.col("_p")[2].cast("int").alias("p99"),
     )
+
+
+# --- Reference SQL (DuckDB, over views named after the tables) ---------------
+
+TOP_LANGUAGES_SQL = """SELECT language, count(*) AS repo_count FROM repo_state
+GROUP BY language ORDER BY repo_count DESC, language NULLS FIRST LIMIT 10"""
+
+# Leading yyyy-MM-dd of created_at, NULL when it is not a valid date.
+_CREATED_DATE = """CASE WHEN regexp_matches(created_at, '^[0-9]{4}-[0-9]{2}-[0-9]{2}')
+  THEN TRY_CAST(substr(created_at, 1, 10) AS DATE) END"""
+
+RECENT_REPOSITORIES_SQL = f"""SELECT *, CAST(date_diff('day', created_date, DATE '2026-11-30') AS INTEGER) AS age_days
+FROM (SELECT id, name, stars, forks, language, created_at, updated_at, url, {_CREATED_DATE} AS created_date
+      FROM repo_state)
+WHERE created_date >= DATE '2026-11-30' - 30"""
+
+LANGUAGE_TRENDS_SQL = f"""SELECT language, count(*) AS repo_count FROM ({RECENT_REPOSITORIES_SQL})
+GROUP BY language ORDER BY repo_count DESC, language NULLS FIRST"""
+
+BOTH_REPORTS_SQL = f"""SELECT 'top_languages' AS report,
+  CAST(row_number() OVER (ORDER BY repo_count DESC, language NULLS FIRST) AS INTEGER) AS position, language, repo_count
+FROM ({TOP_LANGUAGES_SQL})
+UNION ALL
+SELECT 'language_trends' AS report,
+  CAST(row_number() OVER (ORDER BY repo_count DESC, language NULLS FIRST) AS INTEGER) AS position, language, repo_count
+FROM ({LANGUAGE_TRENDS_SQL})"""
+
+TOP_REPOSITORIES_PER_LANGUAGE_SQL = """SELECT language,
+  CAST(row_number() OVER (PARTITION BY language ORDER BY stars DESC NULLS LAST, id) AS INTEGER) AS rank, id, name, stars
+FROM repo_state QUALIFY rank <= 10"""
