@@ -43,10 +43,14 @@ def decode_messages(topic: DataFrame, keep: tuple[str, ...] = ("partition", "off
 
     ``keep`` names message columns carried along (partition and offset by
     default). Works on batch and streaming input.
+
+    The record is produced by a generator (``inline`` over a one-element
+    array), so each value is parsed once: Catalyst cannot push later filters
+    beneath a generator's output, which would otherwise re-parse the JSON for
+    every field a predicate reads. An unreadable value still yields its row,
+    with every field NULL.
     """
-    return topic.select(*keep, decode_value(F.col("value")).alias("_record")).select(
-        *keep, *[F.col(f"_record.{c}").alias(c) for c in RECORD_FIELDS]
-    )
+    return topic.select(*keep, F.inline(F.array(decode_value(F.col("value")))))
 
 
 def is_accepted(language: Column = None, id_col: Column = None) -> Column:

@@ -1,17 +1,23 @@
 """Stream the topic onward with producer retries removed.
 
 Two messages are repeats when their key bytes and value bytes are identical
-(NULL equals NULL). The stream is keyed by a SHA-256 digest of the exact
-bytes; a stateful operator remembers the digests already passed and lets
-through, per new digest, the first of its messages in (offset, partition)
-order. Groups are tiny (a message and its retries), and the state holds one
-flag per distinct message; ``retention`` bounds it with a processing-time
-timeout when retries are known to arrive within that time.
+(NULL equals NULL). Each message gets a SHA-256 digest of its exact bytes;
+the stream is grouped by a hash *bucket* of the digest, and a stateful
+operator keeps, per bucket, the sorted digests already passed. Per
+micro-batch and bucket, the first copy of each digest in (offset, partition)
+order is found with pandas, checked against the bucket's digests with a
+sorted-array lookup, and passed on if new.
+
+Grouping by bucket instead of by digest keeps the number of Python calls
+per micro-batch at the number of buckets, not the number of messages. The
+state holds 32 bytes per distinct message; choose ``buckets`` so that one
+bucket's digests stay small (for example, distinct messages / 100,000).
 """
 
 import sys
 from collections.abc import Iterator
 
+import numpy as np
 import pandas as pd
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
@@ -23,50 +29,51 @@ from repopulse.functions.codec import message_digest
 from repopulse.schema import TOPIC_FIELDS, TOPIC_SCHEMA
 from repopulse.sources.tables import read_topic_stream
 
-# The per-group functions below run in Python workers; ship them by value so
+# The per-group function below runs in Python workers; ship it by value so
 # workers need not have this package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 _OUT_SCHEMA = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in TOPIC_SCHEMA.fields)
-
-
-def _first_of_each(retention_ms: int | None):
-    def fn(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        if state.hasTimedOut:
-            state.remove()
-            return
-        if state.exists:
-            return
-        rows = pd.concat(list(batches), ignore_index=True)
-        if rows.empty:
-            return
-        first = rows.sort_values(["offset", "partition"], kind="stable").iloc[[0]]
-        state.update((True,))
-        if retention_ms is not None:
-            state.setTimeoutDuration(retention_ms)
-        yield first[TOPIC_FIELDS]
-
-    return fn
-
-
-def dedup_stream(topic: DataFrame, retention_ms: int | None = None) -> DataFrame:
+_DIGEST_BYTES = 32
+
+
+def _first_of_each(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    """Pass the first copy of every digest not seen before in this bucket."""
+    parts = [b for b in batches if not b.empty]
+    if not parts:
+        return
+    rows = pd.concat(parts, ignore_index=True)
+    if rows.empty:
+        return
+    firsts = rows.sort_values(["offset", "partition"], kind="stable").drop_duplicates("_digest", keep="first")
+    digests = np.array(firsts["_digest"].map(bytes).tolist(), dtype=f"S{_DIGEST_BYTES}")
+    seen = np.frombuffer(state.get[0], dtype=f"S{_DIGEST_BYTES}") if state.exists else np.array([], f"S{_DIGEST_BYTES}")
+    new = ~np.isin(digests, seen)
+    if not new.any():
+        return
+    state.update((np.union1d(seen, digests[new]).tobytes(),))
+    yield firsts.loc[new, TOPIC_FIELDS]
+
+
+def dedup_stream(topic: DataFrame, buckets: int = 1024) -> DataFrame:
     """The topic stream with every repeated (key, value) after the first removed."""
-    timeout = GroupStateTimeout.NoTimeout if retention_ms is None else GroupStateTimeout.ProcessingTimeTimeout
+    digest = message_digest(F.col("key"), F.col("value"))
     return (
-        topic.withColumn("_digest", message_digest(F.col("key"), F.col("value")))
-        .groupBy("_digest")
-        .applyInPandasWithState(_first_of_each(retention_ms), _OUT_SCHEMA, "passed BOOLEAN", "append", timeout)
+        topic.withColumn("_digest", F.unhex(digest))
+        .withColumn("_bucket", F.pmod(F.xxhash64("_digest"), F.lit(buckets)))
+        .groupBy("_bucket")
+        .applyInPandasWithState(_first_of_each, _OUT_SCHEMA, "digests BINARY", "append", GroupStateTimeout.NoTimeout)
     )
 
 
 def run_dedup(
     spark: SparkSession, topic_path: str, out_topic: str, checkpoint: str, glob: str | None = None,
-    retention_ms: int | None = None, available_now: bool = True, source_format: str = "parquet",
+    buckets: int = 1024, available_now: bool = True, source_format: str = "parquet",
 ) -> StreamingQuery:
     """Write the deduplicated topic to a new topic folder (append, checkpointed)."""
     topic = read_topic_stream(spark, topic_path, source_format, glob)
     writer = (
-        dedup_stream(topic, retention_ms)
+        dedup_stream(topic, buckets)
         .writeStream.format("parquet")
         .option("path", out_topic)
         .option("checkpointLocation", checkpoint)

@@ -1,13 +1,13 @@
 """Reports kept current while the topic streams in.
 
 Language reports need the *current* winner of every id, and a winner can
-change language. A stateful operator (``applyInPandasWithState``, keyed by id)
-keeps each id's winner and emits a -1 for the language it leaves and a +1 for
-the one it joins; a streaming aggregation sums those deltas per language.
-Spark feeds each id's new rows to the operator in Arrow batches, so even a
-dominant id is processed incrementally, and the state holds one small row
-per id. Because the winner is the greatest (offset, partition), the result
-does not depend on how the topic is split into micro-batches.
+change language. A stateful operator (``applyInPandasWithState``, keyed by a
+hash bucket of the id) keeps each id's winner and emits a -1 for the language
+it leaves and a +1 for the one it joins; a streaming aggregation sums those
+deltas per language. Within a bucket, each micro-batch is first reduced to
+one winner per id, so a dominant id costs one row of state and one
+comparison. Because the winner is the greatest (offset, partition), the
+result does not depend on how the topic is split into micro-batches.
 
 Each micro-batch writes the current report to ``<report_path>/batch=<id>``;
 a rerun of the same batch overwrites its own folder, so retries are safe.
@@ -17,6 +17,7 @@ import sys
 from collections.abc import Iterator
 
 import pandas as pd
+import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -36,38 +37,62 @@ from repopulse.streaming.ingest import accepted_stream
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 _DELTA_SCHEMA = "language STRING, delta BIGINT"
-_WINNER_STATE = "offset BIGINT, partition INT, language STRING, counted BOOLEAN"
+_WINNERS_STATE = "winners BINARY"
+_WINNER_COLUMNS = ["id", "offset", "partition", "language", "counted"]
 
 
 def _winner_deltas(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Per id: update the stored winner and emit the language count deltas."""
-    best = None
-    for pdf in batches:
-        if pdf.empty:
-            continue
-        top = pdf.sort_values(["offset", "partition"], kind="stable").iloc[-1]
-        if best is None or (top["offset"], top["partition"]) > (best["offset"], best["partition"]):
-            best = top
-    if best is None:
+    """Per bucket of ids: update the stored winners and emit language count deltas.
+
+    The state is the bucket's winners table (one row per id: offset,
+    partition, language, counted), stored as Arrow IPC bytes.
+    """
+    parts = [b for b in batches if not b.empty]
+    if not parts:
         return
-    old = state.get if state.exists else None
-    if old is not None and (best["offset"], best["partition"]) <= (old[0], old[1]):
+    rows = pd.concat(parts, ignore_index=True)
+    incoming = rows.sort_values(["offset", "partition"], kind="stable").drop_duplicates("id", keep="last")
+    if state.exists:
+        old = pa.ipc.open_stream(state.get[0]).read_all().to_pandas()
+    else:
+        old = pd.DataFrame({c: pd.Series(dtype=incoming[c].dtype) for c in _WINNER_COLUMNS})
+    both = incoming.merge(old, on="id", how="left", suffixes=("", "_old"), indicator=True)
+    had = (both["_merge"] == "both").to_numpy()
+    newer = ~had | (
+        (both["offset"] > both["offset_old"])
+        | ((both["offset"] == both["offset_old"]) & (both["partition"] > both["partition_old"]))
+    ).to_numpy()
+    changed = both[newer]
+    if changed.empty:
         return
-    state.update((int(best["offset"]), int(best["partition"]), best["language"], bool(best["counted"])))
-    rows = []
-    if old is not None and old[3]:
-        rows.append((old[2], -1))
-    if bool(best["counted"]):
-        rows.append((best["language"], 1))
-    if rows:
-        yield pd.DataFrame(rows, columns=["language", "delta"])
-
-
-def language_count_stream(topic: DataFrame, counted: Column | None = None) -> DataFrame:
+    leaving = changed[(changed["_merge"] == "both") & changed["counted_old"].astype(bool)]
+    joining = changed[changed["counted"].astype(bool)]
+    deltas = pd.concat(
+        [
+            pd.DataFrame({"language": leaving["language_old"], "delta": -1}),
+            pd.DataFrame({"language": joining["language"], "delta": 1}),
+        ],
+        ignore_index=True,
+    )
+    kept = old[~old["id"].isin(changed["id"])]
+    winners = pd.concat([kept, changed[_WINNER_COLUMNS]], ignore_index=True)
+    sink = pa.BufferOutputStream()
+    table = pa.Table.from_pandas(winners[_WINNER_COLUMNS], preserve_index=False)
+    with pa.ipc.new_stream(sink, table.schema) as writer:
+        writer.write_table(table)
+    state.update((sink.getvalue().to_pybytes(),))
+    if not deltas.empty:
+        yield deltas.astype({"delta": "int64"})
+
+
+def language_count_stream(topic: DataFrame, counted: Column | None = None, buckets: int = 1024) -> DataFrame:
     """Streaming count of current winners per language.
 
     ``counted`` says whether a winner counts (all winners by default); it is
-    evaluated on the winning message, never before choosing it.
+    evaluated on the winning message, never before choosing it. Ids are
+    grouped into ``buckets`` hash buckets, so each micro-batch calls Python
+    once per bucket rather than once per id; pick ``buckets`` so one bucket's
+    winners table stays small (for example, ids / 100,000).
     """
     acc = accepted_stream(topic).select(
         "id",
@@ -76,8 +101,9 @@ def language_count_stream(topic: DataFrame, counted: Column | None = None) -> Da
         "language",
         (F.lit(True) if counted is None else F.coalesce(counted, F.lit(False))).alias("counted"),
     )
-    deltas = acc.groupBy("id").applyInPandasWithState(
-        _winner_deltas, _DELTA_SCHEMA, _WINNER_STATE, "append", GroupStateTimeout.NoTimeout
+    bucketed = acc.withColumn("_bucket", F.pmod(F.xxhash64("id"), F.lit(buckets)))
+    deltas = bucketed.groupBy("_bucket").applyInPandasWithState(
+        _winner_deltas, _DELTA_SCHEMA, _WINNERS_STATE, "append", GroupStateTimeout.NoTimeout
     )
     return deltas.groupBy("language").agg(F.sum("delta").alias("repo_count"))
 
