@@ -57,16 +57,23 @@ def previous_in_order(
     """
     chunked = with_offset_chunks(df, bounds_from, chunks)
     local_w = Window.partitionBy(key, "_chunk").orderBy(*order)
-    local = chunked.withColumn("_local_prev", F.lag(value).over(local_w))
-    # Last value of each (key, chunk), then the last value of the key's previous chunk.
-    last = chunked.groupBy(key, "_chunk").agg(F.max_by(F.col(value), F.struct(*order)).alias("_last"))
-    carry = last.withColumn(
-        "_carry", F.lag("_last").over(Window.partitionBy(key).orderBy("_chunk"))
-    ).select(key, "_chunk", "_carry")
+    whole_chunk = local_w.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    # One Window operator computes the local lag and each chunk's last value, so
+    # the carry table below reads the same shuffle (Spark reuses the exchange)
+    # instead of reading and decoding the input again.
+    local = (
+        chunked.withColumn("_local_prev", F.lag(value).over(local_w))
+        .withColumn("_chunk_last", F.last(value).over(whole_chunk))
+        .withColumn("_pos", F.row_number().over(local_w))
+    )
+    carry = (
+        local.where(F.col("_pos") == 1)
+        .select(key, "_chunk", F.lag("_chunk_last").over(Window.partitionBy(key).orderBy("_chunk")).alias("_carry"))
+    )
     return (
         local.join(carry, [key, "_chunk"], "left")
         .withColumn(out, F.coalesce(F.col("_local_prev"), F.col("_carry")))
-        .drop("_local_prev", "_carry", "_chunk")
+        .drop("_local_prev", "_carry", "_chunk", "_chunk_last", "_pos")
     )
 
 
@@ -84,19 +91,23 @@ def max_before_in_order(
     key, as in a topic partition). NULL for each key's first row.
     """
     chunked = with_offset_chunks(df, bounds_from, chunks)
-    local_w = Window.partitionBy(key, "_chunk").orderBy("offset").rowsBetween(Window.unboundedPreceding, -1)
-    local = chunked.withColumn("_local_max", F.max(value).over(local_w))
-    per_chunk = chunked.groupBy(key, "_chunk").agg(F.max(value).alias("_chunk_max"))
-    # Greatest value over all earlier chunks of the key. The summary holds one
+    ordered_w = Window.partitionBy(key, "_chunk").orderBy("offset")
+    local = (
+        chunked.withColumn("_local_max", F.max(value).over(ordered_w.rowsBetween(Window.unboundedPreceding, -1)))
+        .withColumn("_chunk_max", F.max(value).over(ordered_w.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)))
+        .withColumn("_pos", F.row_number().over(ordered_w))
+    )
+    # Greatest value over all earlier chunks of the key. The carry table holds one
     # row per (key, chunk): at most keys x chunks rows.
-    carry = per_chunk.withColumn(
-        "_carry",
-        F.max("_chunk_max").over(
-            Window.partitionBy(key).orderBy("_chunk").rowsBetween(Window.unboundedPreceding, -1)
-        ),
-    ).select(key, "_chunk", "_carry")
+    carry = local.where(F.col("_pos") == 1).select(
+        key,
+        "_chunk",
+        F.max("_chunk_max")
+        .over(Window.partitionBy(key).orderBy("_chunk").rowsBetween(Window.unboundedPreceding, -1))
+        .alias("_carry"),
+    )
     return (
         local.join(carry, [key, "_chunk"], "left")
         .withColumn(out, F.greatest(F.col("_local_max"), F.col("_carry")))
-        .drop("_local_max", "_carry", "_chunk")
+        .drop("_local_max", "_carry", "_chunk", "_chunk_max", "_pos")
     )
