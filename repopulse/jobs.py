@@ -273,6 +273,11 @@ def snapshot_dedup(spark: SparkSession, source_dir: str, out_dir: str | None = N
     return catalog_analytics.snapshot_dedup(_snapshots(spark, source_dir), path)
 
 
+def owner_portfolio(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per owner: repositories, total stars and the top repository's share."""
+    return catalog_analytics.owner_portfolio(_catalog(spark, source_dir))
+
+
 def reconcile_state_catalog(spark: SparkSession, source_dir: str) -> DataFrame:
     """Repositories missing from, or disagreeing between, the keyed table and the catalog."""
     return catalog_analytics.reconcile_state_catalog(_state(spark, source_dir), _catalog(spark, source_dir))

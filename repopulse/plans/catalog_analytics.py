@@ -131,6 +131,34 @@ def reconcile_state_catalog(state: DataFrame, catalog: DataFrame) -> DataFrame:
     return both.select("id", status.alias("status"), "state_language", "catalog_language")
 
 
+def owner_portfolio(catalog: DataFrame) -> DataFrame:
+    """Per catalog owner: repositories, total stars, and the most-starred repository's share.
+
+    One owner may own a large part of the catalog; the aggregation reduces
+    each owner in every task before the shuffle. ``top_share`` is the top
+    repository's stars over the owner's total (NULL when the total is 0);
+    star ties go to the smaller id.
+    """
+    owned = catalog.select(
+        F.col("owner.id").alias("owner_id"), F.col("owner.login").alias("owner_login"), "id", "stargazers_count"
+    )
+    per_owner = owned.groupBy("owner_id").agg(
+        F.max("owner_login").alias("owner_login"),
+        F.count(F.lit(1)).alias("repos"),
+        F.sum("stargazers_count").cast("long").alias("total_stars"),
+        F.max(F.struct(F.col("stargazers_count"), (-F.col("id")).alias("neg_id"))).alias("_top"),
+    )
+    top_stars = F.col("_top.stargazers_count")
+    return per_owner.select(
+        "owner_id",
+        "owner_login",
+        "repos",
+        "total_stars",
+        (-F.col("_top.neg_id")).alias("top_repository_id"),
+        F.when(F.col("total_stars") > 0, top_stars / F.col("total_stars")).cast("double").alias("top_share"),
+    )
+
+
 # --- Reference SQL (DuckDB, over views named after the tables) ---------------
 
 
@@ -179,3 +207,9 @@ STATE_CATALOG_RECONCILIATION_SQL = """SELECT COALESCE(s.id, c.id) AS id,
        WHEN s.language IS NOT DISTINCT FROM c.language THEN 'same_language' ELSE 'language_differs' END AS status,
   s.language AS state_language, c.language AS catalog_language
 FROM repo_state s FULL OUTER JOIN repo_catalog c ON s.id = c.id"""
+
+OWNER_PORTFOLIO_SQL = """SELECT owner.id AS owner_id, max(owner.login) AS owner_login, count(*) AS repos,
+  CAST(sum(stargazers_count) AS BIGINT) AS total_stars,
+  arg_max(id, (stargazers_count, -id)) AS top_repository_id,
+  CASE WHEN sum(stargazers_count) > 0 THEN max(stargazers_count) / sum(stargazers_count) END AS top_share
+FROM repo_catalog GROUP BY owner.id"""

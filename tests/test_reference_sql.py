@@ -47,6 +47,7 @@ CASES = {
     "trending_churn": (jobs.trending_churn, catalog_analytics.TRENDING_CHURN_SQL),
     "snapshot_dedup": (jobs.snapshot_dedup, catalog_analytics.SNAPSHOTS_BY_DAY_SQL),
     "reconcile_state_catalog": (jobs.reconcile_state_catalog, catalog_analytics.STATE_CATALOG_RECONCILIATION_SQL),
+    "owner_portfolio": (jobs.owner_portfolio, catalog_analytics.OWNER_PORTFOLIO_SQL),
     "stream_ingest": (jobs.stream_ingest, stream_ingest.INGESTED_STATE_SQL),
     "stream_console": (jobs.stream_console, stream_ingest.ACCEPTED_RECORDS_SQL),
     "stream_top_languages": (jobs.stream_top_languages, stream_reports.STREAMED_TOP_LANGUAGES_SQL),
