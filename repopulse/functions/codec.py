@@ -16,7 +16,8 @@ def iso_utc_text(ts: Column) -> Column:
     Fractions of a second are dropped. A timestamp without zone is formatted
     as written, independent of the session time zone.
     """
-    return F.concat(F.date_format(ts, "yyyy-MM-dd'T'HH:mm:ss"), F.lit("+00:00"))
+    text = F.substring(ts.cast("timestamp_ntz").cast("string"), 1, 19)
+    return F.concat(F.regexp_replace(text, " ", "T"), F.lit("+00:00"))
 
 
 def encode_record(*fields: Column) -> Column:

@@ -30,13 +30,27 @@ def as_date(value) -> dt.date:
     return dt.date.fromisoformat(str(value))
 
 
+def wall_clock(value: dt.datetime) -> Column:
+    """A TIMESTAMP_NTZ literal holding the wall-clock value as written.
+
+    Built from text, so neither the Python process's nor the session's time
+    zone shifts it.
+    """
+    return F.lit(value.replace(tzinfo=None).isoformat(sep=" ")).cast("timestamp_ntz")
+
+
 def day_start(day: dt.date) -> Column:
     """Midnight at the start of ``day`` as a TIMESTAMP_NTZ literal.
 
     Comparing a timestamp column with this literal (instead of comparing its
     calendar date) keeps the predicate pushable to the Parquet scan.
     """
-    return F.lit(dt.datetime.combine(day, dt.time())).cast("timestamp_ntz")
+    return wall_clock(dt.datetime.combine(day, dt.time()))
+
+
+def hour_start(ts: Column) -> Column:
+    """A TIMESTAMP_NTZ truncated to the hour, computed on the wall clock (no time zone)."""
+    return F.make_timestamp_ntz(F.year(ts), F.month(ts), F.dayofmonth(ts), F.hour(ts), F.lit(0), F.lit(0))
 
 
 def creation_date(text: Column) -> Column:

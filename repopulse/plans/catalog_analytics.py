@@ -113,7 +113,9 @@ def trending_churn(snapshots: DataFrame, min_stars: int = 500, days: int = 30, k
 def snapshot_dedup(snapshots: DataFrame, path: str) -> DataFrame:
     """One row per (snapshot_date, id), written partitioned by snapshot_date; returns the written table."""
     daily = one_snapshot_per_day(snapshots.select(*SNAPSHOT_FIELDS)).select(*SNAPSHOT_FIELDS)
-    written = write_snapshot(daily.repartition("snapshot_date"), path, partition_by=["snapshot_date"])
+    # Rebalance by day: each day's rows go to few writers (few files per day),
+    # while adaptive execution splits a day too large for one task.
+    written = write_snapshot(daily.hint("rebalance", "snapshot_date"), path, partition_by=["snapshot_date"])
     return written.select(*SNAPSHOT_FIELDS)
 
 

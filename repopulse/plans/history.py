@@ -11,7 +11,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from repopulse.functions.dates import as_date
+from repopulse.functions.dates import as_date, day_start
 from repopulse.operators.ordered import DEFAULT_CHUNKS, previous_in_order
 from repopulse.operators.ranking import language_report_order
 from repopulse.operators.records import accepted, decode_messages
@@ -59,7 +59,7 @@ def top_languages_daily(topic: DataFrame, first_day, last_day, k: int = 10) -> D
     acc = accepted(decode_messages(topic, keep=("partition", "offset", "timestamp")))
     day = F.greatest(F.to_date("timestamp"), F.lit(first))
     per_day = (
-        acc.where(F.col("timestamp") < F.lit(dt.datetime.combine(last + dt.timedelta(days=1), dt.time())).cast("timestamp_ntz"))
+        acc.where(F.col("timestamp") < day_start(last + dt.timedelta(days=1)))
         .groupBy("id", day.alias("day"))
         .agg(F.max(F.struct(*ARRIVAL_ORDER, "language")).alias("_m"))
     )

@@ -5,9 +5,12 @@ message in arrival order (offset, then partition). Rejected messages are
 filtered out *before* the upsert, so they never replace a stored row.
 """
 
+import datetime as dt
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from repopulse.functions.dates import wall_clock
 from repopulse.operators.latest import latest_per_key
 from repopulse.operators.records import accepted, decode_messages, outcome
 from repopulse.schema import ARRIVAL_ORDER, RECORD_FIELDS
@@ -25,8 +28,10 @@ def rebuild_state(topic: DataFrame) -> DataFrame:
 
 def state_at_time(topic: DataFrame, cutoff) -> DataFrame:
     """The keyed table as it stood at producer time ``cutoff`` (messages strictly before it)."""
-    if not hasattr(cutoff, "_jc"):
-        cutoff = F.lit(cutoff).cast("timestamp_ntz")
+    if isinstance(cutoff, str):
+        cutoff = dt.datetime.fromisoformat(cutoff)
+    if isinstance(cutoff, dt.datetime):
+        cutoff = wall_clock(cutoff)
     return rebuild_state(topic.where(F.col("timestamp") < cutoff))
 
 

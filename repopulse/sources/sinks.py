@@ -5,6 +5,7 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from repopulse.functions.dates import wall_clock
 from repopulse.schema import DEFAULT_TOPIC, TOPIC_FIELDS
 
 
@@ -36,7 +37,7 @@ def append_to_topic(
         F.lit(topic).alias("topic"),
         F.pmod(F.hash("key"), F.lit(partitions)).cast("int").alias("partition"),
         (F.lit(base) + sequence).cast("long").alias("offset"),
-        F.lit(dt.datetime.now(dt.UTC).replace(tzinfo=None)).cast("timestamp_ntz").alias("timestamp"),
+        wall_clock(dt.datetime.now(dt.UTC)).alias("timestamp"),
         F.lit(0).alias("timestampType"),
     )
     (

@@ -59,7 +59,7 @@ def read_topic(spark: SparkSession, path: str, fmt: str = "parquet", **options)
     """
     if fmt == "kafka":
         opts = {"startingOffsets": "earliest", **options}
-        return spark.read.format("kafka").options(**opts).load().select(*[f.name for f in TOPIC_SCHEMA.fields])
+        return _as_topic_columns(spark.read.format("kafka").options(**opts).load())
     return spark.read.schema(TOPIC_SCHEMA).options(**options).format(fmt).load(path)
 
 
@@ -74,10 +74,19 @@ def read_topic_stream(
     """
     if fmt == "kafka":
         opts = {"startingOffsets": "earliest", **options}
-        return (
-            spark.readStream.format("kafka").options(**opts).load().select(*[f.name for f in TOPIC_SCHEMA.fields])
-        )
+        return _as_topic_columns(spark.readStream.format("kafka").options(**opts).load())
     reader = spark.readStream.schema(TOPIC_SCHEMA).format(fmt).options(**options)
     if glob:
         reader = reader.option("pathGlobFilter", glob)
     return reader.load(path)
+
+
+def _as_topic_columns(kafka: DataFrame) -> DataFrame:
+    """Kafka source rows in the message-log layout; the timestamp becomes UTC wall-clock time."""
+    utc = F.to_utc_timestamp(F.col("timestamp"), F.current_timezone())
+    return kafka.select(
+        *[
+            (utc.cast("timestamp_ntz") if f.name == "timestamp" else F.col(f.name)).alias(f.name)
+            for f in TOPIC_SCHEMA.fields
+        ]
+    )

@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from repopulse.functions.dates import creation_date, date_cutoff
+from repopulse.functions.dates import creation_date, date_cutoff, hour_start
 from repopulse.operators.latest import latest_per_key
 from repopulse.operators.ranking import language_report_order
 from repopulse.operators.records import decode_messages
@@ -196,7 +196,7 @@ def run_hourly_volume(
     acc = decode_messages(topic, keep=("timestamp",)).where(
         F.col("id").isNotNull() & F.col("language").isNotNull() & ~F.col("language").isin("Unknown", "null")
     )
-    hour = F.date_trunc("hour", F.col("timestamp")).cast("timestamp_ntz").alias("hour")
+    hour = hour_start(F.col("timestamp")).alias("hour")
     counts = acc.groupBy(hour, "language").agg(F.count(F.lit(1)).alias("messages"))
     _finish(_start(counts, report_path, checkpoint, "update", available_now), available_now)
     return merged_report(spark, report_path, "hour TIMESTAMP_NTZ, language STRING, messages BIGINT", ["hour", "language"])
