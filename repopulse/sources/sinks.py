@@ -75,7 +75,10 @@ def write_snapshot(df: DataFrame, path: str, partition_by: list[str] | None = No
 
 
 def console_sink(stream: DataFrame, rows: int = 20):
-    """Start printing a stream's new rows to the console (append mode, no checkpoint)."""
+    """A writer printing a stream's new rows to the console (append mode, no checkpoint).
+
+    Call ``.start()`` on the result, optionally after choosing a trigger.
+    """
     return stream.writeStream.outputMode("append").format("console").option("numRows", rows).option(
         "truncate", "false"
     )

@@ -17,6 +17,7 @@ from repopulse.operators.latest import latest_per_key
 from repopulse.operators.records import accepted, decode_messages
 from repopulse.plans.ingest import DECODED_MESSAGES_CTE, REBUILT_STATE_SQL
 from repopulse.schema import ARRIVAL_ORDER, RECORD_FIELDS
+from repopulse.sources.sinks import console_sink
 from repopulse.sources.tables import read_topic_stream
 
 LOG_COLUMNS_DDL = (
@@ -113,17 +114,10 @@ def run_console(
     Append mode, no checkpoint: the console shows progress and keeps no state.
     """
     topic = read_topic_stream(spark, topic_path, source_format, glob)
-    query = (
-        accepted_stream(topic)
-        .select(*RECORD_FIELDS)
-        .writeStream.outputMode("append")
-        .format("console")
-        .option("numRows", rows)
-        .option("truncate", "false")
-        .trigger(availableNow=True)
-        .start()
-    )
+    query = console_sink(accepted_stream(topic).select(*RECORD_FIELDS), rows).trigger(availableNow=True).start()
     query.awaitTermination()
+    if query.exception() is not None:
+        raise query.exception()
     return query
 
 
