@@ -10,7 +10,6 @@ upsert sees one write per key and batch.
 """
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from repopulse.operators.latest import latest_per_key

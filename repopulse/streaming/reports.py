@@ -27,7 +27,7 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 from repopulse.functions.dates import creation_date, date_cutoff, hour_start
 from repopulse.operators.latest import latest_per_key
 from repopulse.operators.ranking import language_report_order
-from repopulse.operators.records import decode_messages
+from repopulse.operators.records import decode_messages, is_accepted
 from repopulse.plans.ingest import DECODED_MESSAGES_CTE, OUTCOME_COUNTS_SQL, REBUILT_STATE_SQL, with_outcome
 from repopulse.sources.tables import read_topic_stream
 from repopulse.streaming.ingest import accepted_stream
@@ -193,9 +193,7 @@ def run_hourly_volume(
     report is the newest row per group.
     """
     topic = read_topic_stream(spark, topic_path, source_format, glob)
-    acc = decode_messages(topic, keep=("timestamp",)).where(
-        F.col("id").isNotNull() & F.col("language").isNotNull() & ~F.col("language").isin("Unknown", "null")
-    )
+    acc = decode_messages(topic, keep=("timestamp",)).where(is_accepted())
     hour = hour_start(F.col("timestamp")).alias("hour")
     counts = acc.groupBy(hour, "language").agg(F.count(F.lit(1)).alias("messages"))
     _finish(_start(counts, report_path, checkpoint, "update", available_now), available_now)
