@@ -301,6 +301,18 @@ def stream_ingest(spark: SparkSession, source_dir: str, out_dir: str | None = No
     return keyed_table(spark, table_path)
 
 
+def compact_state(spark: SparkSession, source_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Ingest the topic, fold the log into a keyed snapshot, and read the table through it."""
+    from repopulse.streaming.ingest import compact, keyed_table, run_ingest
+
+    work = out_dir or new_work_dir(spark, "compact-state")
+    table_path, snapshots = f"{work}/repositories", f"{work}/snapshots"
+    run_ingest(spark, source_dir, table_path, f"{work}/checkpoint", glob=_TOPIC_GLOB,
+               table=f"repositories_{work.rsplit('-', 1)[-1]}", namespace_location=f"{work}/namespace")
+    compact(spark, table_path, snapshots)
+    return keyed_table(spark, table_path, snapshots)
+
+
 def stream_console(spark: SparkSession, source_dir: str) -> DataFrame:
     """Print accepted records of the topic stream; returns the records the stream printed."""
     from repopulse.schema import RECORD_FIELDS

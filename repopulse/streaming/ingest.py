@@ -10,6 +10,7 @@ upsert sees one write per key and batch.
 """
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from repopulse.operators.latest import latest_per_key
@@ -24,6 +25,9 @@ LOG_COLUMNS_DDL = (
     "created_at STRING, updated_at STRING, url STRING"
 )
 LOG_COLUMNS = ["partition", "offset", *RECORD_FIELDS]
+# The stored log also carries the micro-batch time each row was written in,
+# which compaction uses as its watermark.
+STORED_LOG_DDL = LOG_COLUMNS_DDL + ", ingested_at TIMESTAMP"
 
 
 def accepted_stream(topic: DataFrame) -> DataFrame:
@@ -39,7 +43,7 @@ def ensure_keyed_table(spark: SparkSession, namespace: str, table: str, location
     """
     spark.sql(f"CREATE NAMESPACE IF NOT EXISTS `{namespace}` LOCATION '{namespace_location}'")
     name = f"`{namespace}`.`{table}`"
-    spark.sql(f"CREATE TABLE IF NOT EXISTS {name} ({LOG_COLUMNS_DDL}) USING parquet LOCATION '{location}'")
+    spark.sql(f"CREATE TABLE IF NOT EXISTS {name} ({STORED_LOG_DDL}) USING parquet LOCATION '{location}'")
     stored = [r for r in spark.sql(f"DESCRIBE TABLE EXTENDED {name}").collect() if r[0] == "Location"]
     if stored and stored[0][1].rstrip("/").replace("file:", "") != location.rstrip("/").replace("file:", ""):
         raise ValueError(f"table {name} already exists at {stored[0][1]}, not at {location}")
@@ -70,6 +74,9 @@ def start_ingest(
     """
     topic = read_topic_stream(spark, topic_path, source_format, glob, **(source_options or {}))
     stream = accepted_stream(topic)
+    if sink_format == "parquet":
+        # current_timestamp() is fixed per micro-batch: the batch's time.
+        stream = stream.withColumn("ingested_at", F.current_timestamp())
     writer = stream.writeStream.option("checkpointLocation", checkpoint).outputMode("append")
     writer = writer.trigger(availableNow=True) if available_now else writer
     if sink_format == "parquet":
@@ -97,12 +104,69 @@ def run_ingest(spark: SparkSession, topic_path: str, table_path: str, checkpoint
 
 def read_log(spark: SparkSession, table_path: str) -> DataFrame:
     """The append log of accepted messages, one row per stored message."""
-    return spark.read.schema(LOG_COLUMNS_DDL).parquet(table_path)
+    return _stored_log(spark, table_path).select(*LOG_COLUMNS)
+
+
+def _stored_log(spark: SparkSession, table_path: str) -> DataFrame:
+    return spark.read.schema(STORED_LOG_DDL).parquet(table_path)
+
 
+def _latest_snapshot(spark: SparkSession, snapshot_dir: str):
+    """(rows, watermark) of the newest compacted snapshot, or (None, None) if there is none."""
+    try:
+        snapshots = spark.read.schema(f"{LOG_COLUMNS_DDL}, upto BIGINT").parquet(snapshot_dir)
+        upto = snapshots.agg(F.max("upto")).first()[0]
+    except Exception as err:
+        if "PATH_NOT_FOUND" in str(err):
+            return None, None
+        raise
+    if upto is None:
+        return None, None
+    return snapshots.where(F.col("upto") == upto).select(*LOG_COLUMNS), upto
 
-def keyed_table(spark: SparkSession, table_path: str) -> DataFrame:
-    """The keyed table: one row per id, holding its last accepted message."""
-    return latest_per_key(read_log(spark, table_path), "id", ARRIVAL_ORDER, RECORD_FIELDS[1:]).select(*RECORD_FIELDS)
+
+def keyed_table(spark: SparkSession, table_path: str, snapshot_dir: str | None = None) -> DataFrame:
+    """The keyed table: one row per id, holding its last accepted message.
+
+    Without a snapshot folder the whole log goes through the upsert. With
+    one, the newest compacted snapshot is combined with the log rows written
+    after it, so the upsert only reads what compaction has not folded yet;
+    log files older than the snapshot are skipped by their Parquet statistics.
+    """
+    rows, upto = _latest_snapshot(spark, snapshot_dir) if snapshot_dir else (None, None)
+    log = _stored_log(spark, table_path)
+    if rows is not None:
+        newer = log.where(F.col("ingested_at") > F.timestamp_micros(F.lit(upto))).select(*LOG_COLUMNS)
+        source = rows.unionByName(newer)
+    else:
+        source = log.select(*LOG_COLUMNS)
+    return latest_per_key(source, "id", ARRIVAL_ORDER, RECORD_FIELDS[1:]).select(*RECORD_FIELDS)
+
+
+def compact(spark: SparkSession, table_path: str, snapshot_dir: str) -> str | None:
+    """Fold the log into a new keyed snapshot; returns its folder (None when the log is empty).
+
+    The snapshot holds one row per id with its partition and offset, so later
+    log rows still compete with it in arrival order. It is written as a new
+    folder ``upto=<micros>`` named after the newest batch time it covers;
+    earlier snapshots stay in place for readers that still use them.
+    """
+    log = _stored_log(spark, table_path)
+    newest = log.agg(F.max("ingested_at")).first()[0]
+    if newest is None:
+        return None
+    upto = log.select(F.unix_micros(F.lit(newest))).first()[0]
+    rows, previous = _latest_snapshot(spark, snapshot_dir)
+    if previous is not None and previous >= upto:
+        return f"{snapshot_dir.rstrip('/')}/upto={previous}"
+    fresh = log.where(F.col("ingested_at") <= F.timestamp_micros(F.lit(upto)))
+    if previous is not None:
+        fresh = fresh.where(F.col("ingested_at") > F.timestamp_micros(F.lit(previous)))
+    source = fresh.select(*LOG_COLUMNS) if rows is None else rows.unionByName(fresh.select(*LOG_COLUMNS))
+    folded = latest_per_key(source, "id", ARRIVAL_ORDER, ["partition", "offset", *RECORD_FIELDS[1:]])
+    path = f"{snapshot_dir.rstrip('/')}/upto={upto}"
+    folded.select(*LOG_COLUMNS).write.mode("errorifexists").parquet(path)
+    return path
 
 
 def run_console(

@@ -50,6 +50,7 @@ CASES = {
     "owner_portfolio": (jobs.owner_portfolio, catalog_analytics.OWNER_PORTFOLIO_SQL),
     "stream_ingest": (jobs.stream_ingest, stream_ingest.INGESTED_STATE_SQL),
     "stream_console": (jobs.stream_console, stream_ingest.ACCEPTED_RECORDS_SQL),
+    "compact_state": (jobs.compact_state, stream_ingest.INGESTED_STATE_SQL),
     "stream_top_languages": (jobs.stream_top_languages, stream_reports.STREAMED_TOP_LANGUAGES_SQL),
     "stream_language_trends": (jobs.stream_language_trends, stream_reports.STREAMED_LANGUAGE_TRENDS_SQL),
     "stream_rejected_counts": (jobs.stream_rejected_counts, stream_reports.STREAMED_OUTCOME_COUNTS_SQL),

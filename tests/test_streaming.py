@@ -75,3 +75,26 @@ def test_dedup_keeps_first_copy_across_batches(spark, data_root, scratch):
     assert out.count() == topic.select("key", "value").distinct().count()
     run_dedup(spark, f"{scratch}/topic", f"{scratch}/out", f"{scratch}/ckpt")
     assert spark.read.parquet(f"{scratch}/out").count() == out.count()
+
+
+def test_compaction_folds_the_log_and_keeps_later_rows(spark, data_root, scratch):
+    from repopulse.streaming.ingest import compact
+
+    source = f"{data_root}/odd"
+    topic = read_table(spark, source, "topic_messages")
+    args = (f"{scratch}/topic", f"{scratch}/table", f"{scratch}/ckpt")
+    kw = {"table": "t_compact", "namespace_location": f"{scratch}/ns"}
+    snapshots = f"{scratch}/snapshots"
+    topic.where("offset % 3 = 0").write.parquet(f"{scratch}/topic/part=1")
+    run_ingest(spark, *args, **kw)
+    first = compact(spark, f"{scratch}/table", snapshots)
+    assert first is not None
+    assert compact(spark, f"{scratch}/table", snapshots) == first
+    topic.where("offset % 3 <> 0").write.parquet(f"{scratch}/topic/part=2")
+    run_ingest(spark, *args, **kw)
+    want = sorted(ingest.rebuild_state(topic).collect())
+    assert sorted(keyed_table(spark, f"{scratch}/table", snapshots).collect()) == want
+    second = compact(spark, f"{scratch}/table", snapshots)
+    assert second != first
+    assert sorted(keyed_table(spark, f"{scratch}/table", snapshots).collect()) == want
+    assert sorted(keyed_table(spark, f"{scratch}/table").collect()) == want
