@@ -234,6 +234,11 @@ def top_languages_daily(spark: SparkSession, source_dir: str) -> DataFrame:
     return history.top_languages_daily(_topic(spark, source_dir), *PERIOD)
 
 
+def language_share_daily(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each language's share of the keyed table at the end of each day of the period."""
+    return history.language_share_daily(_topic(spark, source_dir), *PERIOD)
+
+
 # --- catalog analytics -------------------------------------------------------
 
 
@@ -278,6 +283,11 @@ def owner_portfolio(spark: SparkSession, source_dir: str) -> DataFrame:
     return catalog_analytics.owner_portfolio(_catalog(spark, source_dir))
 
 
+def snapshot_gaps(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Repositories missing from snapshot days between two appearances."""
+    return catalog_analytics.snapshot_gaps(_snapshots(spark, source_dir))
+
+
 def reconcile_state_catalog(spark: SparkSession, source_dir: str) -> DataFrame:
     """Repositories missing from, or disagreeing between, the keyed table and the catalog."""
     return catalog_analytics.reconcile_state_catalog(_state(spark, source_dir), _catalog(spark, source_dir))

@@ -2,7 +2,7 @@
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from repopulse.functions.dates import as_date, date_cutoff, day_start
@@ -119,6 +119,30 @@ def snapshot_dedup(snapshots: DataFrame, path: str) -> DataFrame:
     return written.select(*SNAPSHOT_FIELDS)
 
 
+def snapshot_gaps(snapshots: DataFrame) -> DataFrame:
+    """Repositories missing from snapshot days between two days on which they appear.
+
+    Snapshot days are numbered in order over the days that have any snapshot
+    rows (a table bounded by the number of days), so a day on which no
+    snapshot was taken is not a gap. One row per gap: the last day seen before
+    it, the next day seen, and how many snapshot days lie between.
+    """
+    seen = snapshots.select("id", "snapshot_date").distinct()
+    days = seen.select("snapshot_date").distinct()
+    numbered = days.withColumn("_n", F.row_number().over(Window.orderBy("snapshot_date")))
+    per_id = Window.partitionBy("id").orderBy("snapshot_date")
+    indexed = seen.join(numbered, "snapshot_date")
+    steps = indexed.select(
+        "id",
+        F.col("snapshot_date").alias("last_seen"),
+        F.lead("snapshot_date").over(per_id).alias("next_seen"),
+        (F.lead("_n").over(per_id) - F.col("_n") - 1).alias("missing_days"),
+    )
+    return steps.where(F.col("missing_days") > 0).select(
+        "id", "last_seen", "next_seen", F.col("missing_days").cast("int").alias("missing_days")
+    )
+
+
 def reconcile_state_catalog(state: DataFrame, catalog: DataFrame) -> DataFrame:
     """Match the keyed table and the catalog by id: missing on a side, or disagreeing on language."""
     s = state.select("id", F.col("language").alias("state_language"), F.lit(True).alias("_in_state"))
@@ -215,3 +239,12 @@ OWNER_PORTFOLIO_SQL = """SELECT owner.id AS owner_id, max(owner.login) AS owner_
   arg_max(id, (stargazers_count, -id)) AS top_repository_id,
   CASE WHEN sum(stargazers_count) > 0 THEN max(stargazers_count) / sum(stargazers_count) END AS top_share
 FROM repo_catalog GROUP BY owner.id"""
+
+SNAPSHOT_GAPS_SQL = """WITH seen AS (SELECT DISTINCT id, snapshot_date FROM repo_snapshots),
+days AS (SELECT snapshot_date, row_number() OVER (ORDER BY snapshot_date) AS n
+         FROM (SELECT DISTINCT snapshot_date FROM repo_snapshots)),
+steps AS (SELECT id, s.snapshot_date AS last_seen, lead(s.snapshot_date) OVER w AS next_seen,
+                 lead(n) OVER w - n - 1 AS missing_days
+          FROM seen s JOIN days USING (snapshot_date)
+          WINDOW w AS (PARTITION BY id ORDER BY s.snapshot_date))
+SELECT id, last_seen, next_seen, CAST(missing_days AS INTEGER) AS missing_days FROM steps WHERE missing_days > 0"""

@@ -39,8 +39,8 @@ def language_moves(topic: DataFrame, chunks: int = DEFAULT_CHUNKS) -> DataFrame:
     )
 
 
-def top_languages_daily(topic: DataFrame, first_day, last_day, k: int = 10) -> DataFrame:
-    """The top-k language report as it read at the end of each day of a period.
+def languages_by_day(topic: DataFrame, first_day, last_day) -> DataFrame:
+    """Repositories per language in the keyed table as it read at the end of each day of a period.
 
     At the end of day D the table holds, per id, the last accepted message
     (arrival order) with a producer time before D+1. The plan:
@@ -53,7 +53,9 @@ def top_languages_daily(topic: DataFrame, first_day, last_day, k: int = 10) -> D
        counts, spread over the days until the next change.
 
     Windows in step 2 hold at most one row per id and day, and step 3 works on
-    languages x days rows, so no task gets a dominant id's messages.
+    languages x days rows, so no task gets a dominant id's messages. Returns
+    ``day``, ``language`` and ``repo_count`` for every language with at least
+    one repository that day.
     """
     first, last = as_date(first_day), as_date(last_day)
     acc = accepted(decode_messages(topic, keep=("partition", "offset", "timestamp")))
@@ -85,15 +87,29 @@ def top_languages_daily(topic: DataFrame, first_day, last_day, k: int = 10) -> D
     running = per_language_day.withColumn(
         "repo_count", F.sum("delta").over(by_language.rowsBetween(Window.unboundedPreceding, 0))
     ).withColumn("_until", F.coalesce(F.date_sub(F.lead("day").over(by_language), 1), F.lit(last)))
-    spread = running.select(
-        F.explode(F.sequence(F.col("day"), F.col("_until"))).alias("day"), "language", "repo_count"
+    return running.select(
+        F.explode(F.sequence(F.col("day"), F.col("_until"))).alias("day"), "language", F.col("repo_count").cast("long")
     ).where(F.col("repo_count") > 0)
-    ranked = spread.withColumn(
+
+
+def top_languages_daily(topic: DataFrame, first_day, last_day, k: int = 10) -> DataFrame:
+    """The top-k language report as it read at the end of each day of a period."""
+    counts = languages_by_day(topic, first_day, last_day)
+    ranked = counts.withColumn(
         "position", F.row_number().over(Window.partitionBy("day").orderBy(*language_report_order())).cast("int")
     )
-    return ranked.where(F.col("position") <= k).select("day", "position", "language", F.col("repo_count").cast("long"))
+    return ranked.where(F.col("position") <= k).select("day", "position", "language", "repo_count")
 
 
+def language_share_daily(topic: DataFrame, first_day, last_day) -> DataFrame:
+    """Each language's share of the keyed table at the end of each day of a period.
+
+    The per-day window holds one row per language present that day.
+    """
+    counts = languages_by_day(topic, first_day, last_day)
+    total = F.sum("repo_count").over(Window.partitionBy("day"))
+    return counts.select("day", "language", "repo_count", (F.col("repo_count") / total).cast("double").alias("share"))
+
 # --- Reference SQL (DuckDB, over views named after the tables) ---------------
 
 
@@ -119,3 +135,12 @@ counts AS (SELECT day, language, count(*) AS repo_count FROM states GROUP BY 1,
 SELECT day, CAST(position AS INTEGER) AS position, language, repo_count FROM (
   SELECT *, row_number() OVER (PARTITION BY day ORDER BY repo_count DESC, language NULLS FIRST) AS position FROM counts)
 WHERE position <= 10"""
+
+# Brute force as well: each language's share of the rebuilt table at every midnight.
+DAILY_LANGUAGE_SHARE_SQL = f"""WITH {DECODED_MESSAGES_CTE},
+days AS (SELECT CAST(d AS DATE) AS day FROM range(DATE '2026-10-01', DATE '2026-11-30', INTERVAL 1 DAY) t(d)),
+states AS (
+  SELECT days.day, a.id, a.language FROM days JOIN accepted a ON a."timestamp" < days.day + 1
+  QUALIFY row_number() OVER (PARTITION BY days.day, a.id ORDER BY a."offset" DESC, a."partition" DESC) = 1),
+counts AS (SELECT day, language, count(*) AS repo_count FROM states GROUP BY 1, 2)
+SELECT day, language, repo_count, repo_count / sum(repo_count) OVER (PARTITION BY day) AS share FROM counts"""

@@ -23,7 +23,7 @@ BATCH_JOBS = [
     "late_messages", "stale_winners", "repository_log_summary", "approx_distinct_repositories_per_day",
     "approx_hot_repositories", "star_history_daily", "state_change_feed", "language_moves",
     "top_languages_daily", "daily_language_counts", "new_repositories_per_day", "date_anomalies",
-    "star_growth_top", "days_in_top10", "trending_churn", "reconcile_state_catalog", "owner_portfolio",
+    "star_growth_top", "days_in_top10", "trending_churn", "reconcile_state_catalog", "owner_portfolio", "snapshot_gaps", "language_share_daily",
 ]
 
 

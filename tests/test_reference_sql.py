@@ -48,6 +48,8 @@ CASES = {
     "snapshot_dedup": (jobs.snapshot_dedup, catalog_analytics.SNAPSHOTS_BY_DAY_SQL),
     "reconcile_state_catalog": (jobs.reconcile_state_catalog, catalog_analytics.STATE_CATALOG_RECONCILIATION_SQL),
     "owner_portfolio": (jobs.owner_portfolio, catalog_analytics.OWNER_PORTFOLIO_SQL),
+    "snapshot_gaps": (jobs.snapshot_gaps, catalog_analytics.SNAPSHOT_GAPS_SQL),
+    "language_share_daily": (jobs.language_share_daily, history.DAILY_LANGUAGE_SHARE_SQL),
     "stream_ingest": (jobs.stream_ingest, stream_ingest.INGESTED_STATE_SQL),
     "stream_console": (jobs.stream_console, stream_ingest.ACCEPTED_RECORDS_SQL),
     "compact_state": (jobs.compact_state, stream_ingest.INGESTED_STATE_SQL),
