@@ -9,6 +9,8 @@ each micro-batch reduced to its last accepted message per id, so the store's
 upsert sees one write per key and batch.
 """
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -112,17 +114,19 @@ def _stored_log(spark: SparkSession, table_path: str) -> DataFrame:
 
 
 def _latest_snapshot(spark: SparkSession, snapshot_dir: str):
-    """(rows, watermark) of the newest compacted snapshot, or (None, None) if there is none."""
+    """(rows, watermark, folder) of the newest compacted snapshot, or Nones if there is none."""
     try:
-        snapshots = spark.read.schema(f"{LOG_COLUMNS_DDL}, upto BIGINT").parquet(snapshot_dir)
-        upto = snapshots.agg(F.max("upto")).first()[0]
+        snapshots = spark.read.schema(f"{LOG_COLUMNS_DDL}, upto BIGINT, run STRING").parquet(snapshot_dir)
+        newest = snapshots.groupBy("upto").agg(F.max("run").alias("run")).orderBy(F.col("upto").desc()).first()
     except Exception as err:
         if "PATH_NOT_FOUND" in str(err):
-            return None, None
+            return None, None, None
         raise
-    if upto is None:
-        return None, None
-    return snapshots.where(F.col("upto") == upto).select(*LOG_COLUMNS), upto
+    if newest is None:
+        return None, None, None
+    upto, run = newest["upto"], newest["run"]
+    rows = snapshots.where((F.col("upto") == upto) & (F.col("run") == run)).select(*LOG_COLUMNS)
+    return rows, upto, f"{snapshot_dir.rstrip('/')}/upto={upto}/run={run}"
 
 
 def keyed_table(spark: SparkSession, table_path: str, snapshot_dir: str | None = None) -> DataFrame:
@@ -133,7 +137,7 @@ def keyed_table(spark: SparkSession, table_path: str, snapshot_dir: str | None =
     after it, so the upsert only reads what compaction has not folded yet;
     log files older than the snapshot are skipped by their Parquet statistics.
     """
-    rows, upto = _latest_snapshot(spark, snapshot_dir) if snapshot_dir else (None, None)
+    rows, upto, _ = _latest_snapshot(spark, snapshot_dir) if snapshot_dir else (None, None, None)
     log = _stored_log(spark, table_path)
     if rows is not None:
         newer = log.where(F.col("ingested_at") > F.timestamp_micros(F.lit(upto))).select(*LOG_COLUMNS)
@@ -148,23 +152,25 @@ def compact(spark: SparkSession, table_path: str, snapshot_dir: str) -> str | No
 
     The snapshot holds one row per id with its partition and offset, so later
     log rows still compete with it in arrival order. It is written as a new
-    folder ``upto=<micros>`` named after the newest batch time it covers;
-    earlier snapshots stay in place for readers that still use them.
+    folder ``upto=<micros>/run=<uuid>`` named after the newest batch time it
+    covers; nothing is overwritten, and earlier snapshots stay in place for
+    readers that still use them. Two runs covering the same time hold the
+    same rows, so readers may take either.
     """
     log = _stored_log(spark, table_path)
     newest = log.agg(F.max("ingested_at")).first()[0]
     if newest is None:
         return None
     upto = log.select(F.unix_micros(F.lit(newest))).first()[0]
-    rows, previous = _latest_snapshot(spark, snapshot_dir)
+    rows, previous, folder = _latest_snapshot(spark, snapshot_dir)
     if previous is not None and previous >= upto:
-        return f"{snapshot_dir.rstrip('/')}/upto={previous}"
+        return folder
     fresh = log.where(F.col("ingested_at") <= F.timestamp_micros(F.lit(upto)))
     if previous is not None:
         fresh = fresh.where(F.col("ingested_at") > F.timestamp_micros(F.lit(previous)))
     source = fresh.select(*LOG_COLUMNS) if rows is None else rows.unionByName(fresh.select(*LOG_COLUMNS))
     folded = latest_per_key(source, "id", ARRIVAL_ORDER, ["partition", "offset", *RECORD_FIELDS[1:]])
-    path = f"{snapshot_dir.rstrip('/')}/upto={upto}"
+    path = f"{snapshot_dir.rstrip('/')}/upto={upto}/run={uuid.uuid4().hex}"
     folded.select(*LOG_COLUMNS).write.mode("errorifexists").parquet(path)
     return path
 

@@ -9,11 +9,14 @@ one winner per id, so a dominant id costs one row of state and one
 comparison. Because the winner is the greatest (offset, partition), the
 result does not depend on how the topic is split into micro-batches.
 
-Each micro-batch writes the current report to ``<report_path>/batch=<id>``;
-a rerun of the same batch overwrites its own folder, so retries are safe.
+Each micro-batch writes the current report to a fresh folder
+``<report_path>/batch=<id>/attempt=<uuid>``. A batch that is run again after a
+failure writes another attempt with the same rows; readers take one attempt
+of the newest batch, and nothing is ever overwritten or deleted.
 """
 
 import sys
+import uuid
 from collections.abc import Iterator
 
 import pandas as pd
@@ -110,11 +113,19 @@ def language_count_stream(topic: DataFrame, counted: Column | None = None, bucke
 
 def _snapshot_writer(report_path: str):
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{report_path.rstrip('/')}/batch={batch_id}")
+        attempt = uuid.uuid4().hex
+        batch.write.mode("errorifexists").parquet(f"{report_path.rstrip('/')}/batch={batch_id}/attempt={attempt}")
 
     return write
 
 
+def _written_batches(spark: SparkSession, report_path: str, schema: str) -> DataFrame:
+    """Report rows of every batch, one attempt per batch (attempts of a batch hold the same rows)."""
+    written = spark.read.schema(f"{schema}, batch BIGINT, attempt STRING").parquet(report_path)
+    chosen = written.groupBy("batch").agg(F.max("attempt").alias("attempt"))
+    return written.join(chosen, ["batch", "attempt"], "left_semi").drop("attempt")
+
+
 def _start(stream: DataFrame, report_path: str, checkpoint: str, mode: str, available_now: bool) -> StreamingQuery:
     writer = stream.writeStream.outputMode(mode).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer
@@ -131,14 +142,14 @@ def _finish(query: StreamingQuery, available_now: bool) -> StreamingQuery:
 
 def latest_report(spark: SparkSession, report_path: str, schema: str) -> DataFrame:
     """The report written by the most recent micro-batch (complete-mode reports)."""
-    written = spark.read.schema(f"{schema}, batch BIGINT").parquet(report_path)
+    written = _written_batches(spark, report_path, schema)
     last = written.agg(F.max("batch")).scalar()
     return written.where(F.col("batch") == last).drop("batch")
 
 
 def merged_report(spark: SparkSession, report_path: str, schema: str, keys: list[str]) -> DataFrame:
     """The current report from update-mode batches: the newest row per key."""
-    written = spark.read.schema(f"{schema}, batch BIGINT").parquet(report_path)
+    written = _written_batches(spark, report_path, schema)
     values = [c.strip().split(" ")[0] for c in schema.split(",") if c.strip().split(" ")[0] not in keys]
     return latest_per_key(written, keys, ["batch"], values)
 
