@@ -50,7 +50,7 @@ def read_catalog_json(spark: SparkSession, path: str) -> DataFrame:
     )
 
 
-def read_topic(spark: SparkSession, path: str, fmt: str = "parquet", **options) -> DataFrame:
+def read_topic(spark: SparkSession, path: str | None, fmt: str = "parquet", **options) -> DataFrame:
     """Batch read of a message log.
 
     ``fmt="parquet"`` reads a folder or file with message-log columns;
@@ -64,7 +64,7 @@ def read_topic(spark: SparkSession, path: str, fmt: str = "parquet", **options)
 
 
 def read_topic_stream(
-    spark: SparkSession, path: str, fmt: str = "parquet", glob: str | None = None, **options
+    spark: SparkSession, path: str | None, fmt: str = "parquet", glob: str | None = None, **options
 ) -> DataFrame:
     """Streaming read of a message log from its earliest message.
 

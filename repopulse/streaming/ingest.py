@@ -54,7 +54,7 @@ def ensure_keyed_table(spark: SparkSession, namespace: str, table: str, location
 
 def start_ingest(
     spark: SparkSession,
-    topic_path: str,
+    topic_path: str | None,
     table_path: str,
     checkpoint: str,
     namespace: str = "repo_streams",
