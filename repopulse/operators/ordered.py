@@ -8,7 +8,8 @@ range instead:
 
 1. Chunk boundaries are approximate quantiles of ``offset`` over the input
    (one column-pruned aggregation with a bounded sketch), so every chunk
-   holds about ``1 / chunks`` of all rows whichever key they belong to.
+   holds about ``1 / chunks`` of all rows whichever key they belong to. A row
+   finds its chunk by binary search over the boundaries.
 2. The window runs per (key, chunk), so no task receives more than one chunk
    of one key.
 3. A small per-(key, chunk) summary carries each chunk's result over to the
@@ -34,10 +35,21 @@ def with_offset_chunks(df: DataFrame, bounds_from: DataFrame, chunks: int = DEFA
         return df.withColumn("_chunk", F.lit(0))
     fractions = [i / chunks for i in range(1, chunks)]
     bounds = bounds_from.agg(F.percentile_approx("offset", fractions, 10000)).scalar()
-    return (
-        df.withColumn("_bounds", bounds)
-        .withColumn("_chunk", F.size(F.filter("_bounds", lambda b: b <= F.col("offset"))))
-        .drop("_bounds")
+    chunk = _count_at_most(F.col("_bounds"), F.col("offset"), 0, chunks - 1)
+    return df.withColumn("_bounds", bounds).withColumn("_chunk", chunk).drop("_bounds")
+
+
+def _count_at_most(bounds, value, lo: int, hi: int):
+    """How many of the ascending ``bounds[lo:hi]`` are <= ``value``, as a binary search.
+
+    Nested conditionals make about log2(hi - lo) comparisons per row and stay
+    inside generated code.
+    """
+    if lo >= hi:
+        return F.lit(lo)
+    mid = (lo + hi) // 2
+    return F.when(bounds[mid] <= value, _count_at_most(bounds, value, mid + 1, hi)).otherwise(
+        _count_at_most(bounds, value, lo, mid)
     )
 
 
