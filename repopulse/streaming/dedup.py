@@ -10,8 +10,9 @@ sorted-array lookup, and passed on if new.
 
 Grouping by bucket instead of by digest keeps the number of Python calls
 per micro-batch at the number of buckets, not the number of messages. The
-state holds 32 bytes per distinct message; choose ``buckets`` so that one
-bucket's digests stay small (for example, distinct messages / 100,000).
+state holds 32 bytes per distinct message; choose ``buckets`` near distinct
+messages / 100,000 (at least 64) so one bucket's digests stay small, and
+keep it fixed for the life of a checkpoint.
 """
 
 import sys
@@ -55,7 +56,7 @@ def _first_of_each(key: tuple, batches: Iterator[pd.DataFrame], state: GroupStat
     yield firsts.loc[new, TOPIC_FIELDS]
 
 
-def dedup_stream(topic: DataFrame, buckets: int = 1024) -> DataFrame:
+def dedup_stream(topic: DataFrame, buckets: int = 256) -> DataFrame:
     """The topic stream with every repeated (key, value) after the first removed."""
     digest = message_digest(F.col("key"), F.col("value"))
     return (
@@ -68,7 +69,7 @@ def dedup_stream(topic: DataFrame, buckets: int = 1024) -> DataFrame:
 
 def run_dedup(
     spark: SparkSession, topic_path: str, out_topic: str, checkpoint: str, glob: str | None = None,
-    buckets: int = 1024, available_now: bool = True, source_format: str = "parquet",
+    buckets: int = 256, available_now: bool = True, source_format: str = "parquet",
 ) -> StreamingQuery:
     """Write the deduplicated topic to a new topic folder (append, checkpointed)."""
     topic = read_topic_stream(spark, topic_path, source_format, glob)

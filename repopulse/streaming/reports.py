@@ -88,14 +88,16 @@ def _winner_deltas(key: tuple, batches: Iterator[pd.DataFrame], state: GroupStat
         yield deltas.astype({"delta": "int64"})
 
 
-def language_count_stream(topic: DataFrame, counted: Column | None = None, buckets: int = 1024) -> DataFrame:
+def language_count_stream(topic: DataFrame, counted: Column | None = None, buckets: int = 256) -> DataFrame:
     """Streaming count of current winners per language.
 
     ``counted`` says whether a winner counts (all winners by default); it is
     evaluated on the winning message, never before choosing it. Ids are
     grouped into ``buckets`` hash buckets, so each micro-batch calls Python
-    once per bucket rather than once per id; pick ``buckets`` so one bucket's
-    winners table stays small (for example, ids / 100,000).
+    once per bucket rather than once per id. Each call costs a few
+    milliseconds of pandas work plus the bucket's winners table, so pick
+    ``buckets`` near ids / 10,000 (at least 64); keep it fixed for the life of
+    a checkpoint, since the state is stored per bucket.
     """
     acc = accepted_stream(topic).select(
         "id",
@@ -156,18 +158,19 @@ def merged_report(spark: SparkSession, report_path: str, schema: str, keys: list
 
 def run_top_languages(
     spark: SparkSession, topic_path: str, report_path: str, checkpoint: str, glob: str | None = None,
-    k: int = 10, available_now: bool = True, source_format: str = "parquet",
+    k: int = 10, available_now: bool = True, source_format: str = "parquet", buckets: int = 256,
 ) -> DataFrame:
     """Keep the top-k language report current over the topic stream; returns the current report."""
     topic = read_topic_stream(spark, topic_path, source_format, glob)
-    _finish(_start(language_count_stream(topic), report_path, checkpoint, "complete", available_now), available_now)
+    stream = language_count_stream(topic, buckets=buckets)
+    _finish(_start(stream, report_path, checkpoint, "complete", available_now), available_now)
     counts = latest_report(spark, report_path, "language STRING, repo_count BIGINT")
     return counts.where(F.col("repo_count") > 0).orderBy(*language_report_order()).limit(k)
 
 
 def run_language_trends(
     spark: SparkSession, topic_path: str, report_path: str, checkpoint: str, as_of=None, days: int = 30,
-    glob: str | None = None, available_now: bool = True, source_format: str = "parquet",
+    glob: str | None = None, available_now: bool = True, source_format: str = "parquet", buckets: int = 256,
 ) -> DataFrame:
     """Keep the recent-repositories language report current; returns the current report.
 
@@ -176,7 +179,7 @@ def run_language_trends(
     """
     topic = read_topic_stream(spark, topic_path, source_format, glob)
     is_recent = creation_date(F.col("created_at")) >= F.date_sub(date_cutoff(as_of), days)
-    stream = language_count_stream(topic, is_recent)
+    stream = language_count_stream(topic, is_recent, buckets)
     _finish(_start(stream, report_path, checkpoint, "complete", available_now), available_now)
     counts = latest_report(spark, report_path, "language STRING, repo_count BIGINT")
     return counts.where(F.col("repo_count") > 0).orderBy(*language_report_order())
