@@ -98,3 +98,19 @@ def test_compaction_folds_the_log_and_keeps_later_rows(spark, data_root, scratch
     assert second != first
     assert sorted(keyed_table(spark, f"{scratch}/table", snapshots).collect()) == want
     assert sorted(keyed_table(spark, f"{scratch}/table").collect()) == want
+
+
+def test_language_reports_resume_from_checkpoint(spark, data_root, scratch):
+    from repopulse.streaming.reports import run_language_trends
+
+    source = f"{data_root}/odd"
+    topic = read_table(spark, source, "topic_messages")
+    args = (f"{scratch}/topic", f"{scratch}/report", f"{scratch}/ckpt")
+    topic.where("offset % 2 = 0").write.parquet(f"{scratch}/topic/part=1")
+    first = run_top_languages(spark, *args, buckets=64).collect()
+    assert first == reports.top_languages(ingest.rebuild_state(topic.where("offset % 2 = 0"))).collect()
+    topic.where("offset % 2 = 1").write.parquet(f"{scratch}/topic/part=2")
+    resumed = run_top_languages(spark, *args, buckets=64).collect()
+    assert resumed == reports.top_languages(ingest.rebuild_state(topic)).collect()
+    trends = run_language_trends(spark, f"{scratch}/topic", f"{scratch}/trends", f"{scratch}/ckpt2", "2026-11-30").collect()
+    assert trends == reports.language_trends(ingest.rebuild_state(topic), "2026-11-30").collect()
