@@ -158,10 +158,9 @@ def compact(spark: SparkSession, table_path: str, snapshot_dir: str) -> str | No
     same rows, so readers may take either.
     """
     log = _stored_log(spark, table_path)
-    newest = log.agg(F.max("ingested_at")).first()[0]
-    if newest is None:
+    upto = log.agg(F.max(F.unix_micros("ingested_at"))).first()[0]
+    if upto is None:
         return None
-    upto = log.select(F.unix_micros(F.lit(newest))).first()[0]
     rows, previous, folder = _latest_snapshot(spark, snapshot_dir)
     if previous is not None and previous >= upto:
         return folder
