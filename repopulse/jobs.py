@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from repopulse.plans import catalog_analytics, history, ingest, log_audit, producer, reports
 from repopulse.sources.sinks import write_snapshot
 from repopulse.sources.tables import catalog_scan as _catalog_scan
-from repopulse.sources.tables import read_table
+from repopulse.sources.tables import read_table, spread
 from repopulse.sources.workspace import new_work_dir
 
 # The report date: the day after the last observed day of the tables.
@@ -37,7 +37,8 @@ def _snapshots(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def _topic(spark: SparkSession, source_dir: str) -> DataFrame:
-    return read_table(spark, source_dir, "topic_messages")
+    topic = read_table(spark, source_dir, "topic_messages")
+    return spread(topic, spark.sparkContext.defaultParallelism, ["partition", "offset"])
 
 
 def _state(spark: SparkSession, source_dir: str) -> DataFrame:

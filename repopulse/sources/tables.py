@@ -22,6 +22,20 @@ def read_table(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(source_dir, name))
 
 
+def spread(df: DataFrame, min_partitions: int, by: list[str]) -> DataFrame:
+    """Hash-repartition ``df`` by ``by`` when its scan has fewer partitions than ``min_partitions``.
+
+    A log stored as a few large row groups scans in a few tasks, and the JSON
+    decoding that follows is CPU-bound; spreading the rows first lets every
+    core decode. Inputs already split into at least ``min_partitions`` parts
+    (any large log) are returned unchanged, so no shuffle is added at scale.
+    The hash partitioning is deterministic, so a retried task sees the same rows.
+    """
+    if df.rdd.getNumPartitions() >= min_partitions:
+        return df
+    return df.repartition(min_partitions, *by)
+
+
 def catalog_scan(catalog: DataFrame) -> DataFrame:
     """The eight catalog attributes the producer uses, exactly as stored."""
     return catalog.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in CATALOG_SCHEMA.fields])
