@@ -124,3 +124,14 @@ def test_batch_reports_positions(spark):
         ("top_languages", 1, "A", 3),
         ("top_languages", 2, "B", 2),
     ]
+
+
+def test_trend_counts_sum_to_recent_rows(spark, data_root):
+    from repopulse import jobs
+
+    for folder in ("sf0.01", "odd"):
+        source = f"{data_root}/{folder}"
+        total = sum(r["repo_count"] for r in jobs.language_trends(spark, source).collect())
+        assert total == jobs.recent_repositories(spark, source).count()
+        reports_rows = jobs.batch_reports(spark, source).collect()
+        assert sum(r["repo_count"] for r in reports_rows if r["report"] == "language_trends") == total
