@@ -25,11 +25,14 @@ def append_to_topic(
     the highest offset already in the topic folder, so successive appends keep
     arrival order. The partition is a hash of the key, so all messages of one
     repository share a partition. ``fmt="kafka"`` sends key and value to a
-    Kafka topic instead (options carry ``kafka.bootstrap.servers``); the broker
-    then assigns offsets.
+    Kafka topic instead (options carry ``kafka.bootstrap.servers``), each key's
+    messages in publish order; the broker then assigns offsets.
     """
     if fmt == "kafka":
-        messages.select("key", "value").write.format("kafka").option("topic", topic).options(**options).save()
+        # One task sends all messages of a key, in publish order, so the broker
+        # keeps each repository's messages in that order.
+        ordered = messages.repartition("key").sortWithinPartitions(sequence)
+        ordered.select("key", "value").write.format("kafka").option("topic", topic).options(**options).save()
         return messages
     base = _next_offset(messages, path)
     published = messages.select(
