@@ -43,10 +43,12 @@ def append_to_topic(
         wall_clock(dt.datetime.now(dt.UTC)).alias("timestamp"),
         F.lit(0).alias("timestampType"),
     )
+    # Few files per topic partition, rows in offset order; adaptive execution
+    # splits a partition too large for one writer.
     (
         published.select(*TOPIC_FIELDS)
-        .repartition("partition")
-        .sortWithinPartitions("offset")
+        .hint("rebalance", "partition")
+        .sortWithinPartitions("partition", "offset")
         .write.mode("append")
         .format(fmt)
         .options(**options)
