@@ -21,20 +21,33 @@ Chunks are monotone in offset, so they respect (offset, partition) order.
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-DEFAULT_CHUNKS = 64
+DEFAULT_CHUNKS = None
+MIN_CHUNKS, MAX_CHUNKS = 64, 1024
 
 
-def with_offset_chunks(df: DataFrame, bounds_from: DataFrame, chunks: int = DEFAULT_CHUNKS) -> DataFrame:
+def chunks_for(bounds_from: DataFrame) -> int:
+    """Chunk count growing with the input: four per scan partition, from 64 to 1024.
+
+    A larger log has more scan partitions, so each (key, chunk) window keeps
+    to about a quarter of a scan partition's rows until the upper bound.
+    """
+    return max(MIN_CHUNKS, min(MAX_CHUNKS, 4 * bounds_from.rdd.getNumPartitions()))
+
+
+def with_offset_chunks(df: DataFrame, bounds_from: DataFrame, chunks: int | None = DEFAULT_CHUNKS) -> DataFrame:
     """Add ``_chunk``: the index of the offset quantile range each row falls in.
 
     ``bounds_from`` supplies the offsets the quantiles are computed over; pass
     the raw message log so the boundaries need no decoding. The quantile
-    array is a scalar subquery, evaluated once per query.
+    array is a scalar subquery, evaluated once per query. ``chunks=None``
+    picks the count from the size of ``bounds_from`` (``chunks_for``).
     """
+    if chunks is None:
+        chunks = chunks_for(bounds_from)
     if chunks <= 1:
         return df.withColumn("_chunk", F.lit(0))
     fractions = [i / chunks for i in range(1, chunks)]
-    bounds = bounds_from.agg(F.percentile_approx("offset", fractions, 10000)).scalar()
+    bounds = bounds_from.agg(F.percentile_approx("offset", fractions, max(10000, 10 * chunks))).scalar()
     chunk = _count_at_most(F.col("_bounds"), F.col("offset"), 0, chunks - 1)
     return df.withColumn("_bounds", bounds).withColumn("_chunk", chunk).drop("_bounds")
 
@@ -59,7 +72,7 @@ def previous_in_order(
     value: str,
     order: list[str],
     bounds_from: DataFrame,
-    chunks: int = DEFAULT_CHUNKS,
+    chunks: int | None = DEFAULT_CHUNKS,
     out: str = "previous",
 ) -> DataFrame:
     """Add ``out``: ``value`` of the previous row of the same ``key`` in ``order``.
@@ -94,7 +107,7 @@ def max_before_in_order(
     key: str,
     value: str,
     bounds_from: DataFrame,
-    chunks: int = DEFAULT_CHUNKS,
+    chunks: int | None = DEFAULT_CHUNKS,
     out: str = "max_before",
 ) -> DataFrame:
     """Add ``out``: the greatest ``value`` among rows of the same ``key`` with a lower offset.

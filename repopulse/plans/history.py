@@ -19,7 +19,7 @@ from repopulse.plans.ingest import DECODED_MESSAGES_CTE
 from repopulse.schema import ARRIVAL_ORDER
 
 
-def state_change_feed(topic: DataFrame, chunks: int = DEFAULT_CHUNKS) -> DataFrame:
+def state_change_feed(topic: DataFrame, chunks: int | None = DEFAULT_CHUNKS) -> DataFrame:
     """Each accepted message labelled ``insert``, ``update`` or ``language_change``."""
     acc = accepted(decode_messages(topic)).select("partition", "offset", "id", "language")
     with_prev = previous_in_order(acc, "id", "language", ARRIVAL_ORDER, topic.select("offset"), chunks, "previous_language")
@@ -31,7 +31,7 @@ def state_change_feed(topic: DataFrame, chunks: int = DEFAULT_CHUNKS) -> DataFra
     return with_prev.select("partition", "offset", "id", change.alias("change"), "previous_language", "language")
 
 
-def language_moves(topic: DataFrame, chunks: int = DEFAULT_CHUNKS) -> DataFrame:
+def language_moves(topic: DataFrame, chunks: int | None = DEFAULT_CHUNKS) -> DataFrame:
     """How often repositories moved from one language to another, per (from, to) pair."""
     feed = state_change_feed(topic, chunks).where(F.col("change") == "language_change")
     return feed.groupBy(F.col("previous_language").alias("from_language"), F.col("language").alias("to_language")).agg(

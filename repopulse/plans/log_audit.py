@@ -60,7 +60,7 @@ def decode_audit(topic: DataFrame) -> DataFrame:
     return counts.selectExpr(f"stack({len(RECORD_FIELDS)}, {stacked}) AS (field, null_count)", "readable")
 
 
-def late_messages(topic: DataFrame, chunks: int = DEFAULT_CHUNKS) -> DataFrame:
+def late_messages(topic: DataFrame, chunks: int | None = DEFAULT_CHUNKS) -> DataFrame:
     """Messages whose producer time is earlier than that of a message before them in their partition.
 
     ``lateness_ms`` is the latest timestamp among lower offsets of the

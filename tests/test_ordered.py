@@ -42,7 +42,7 @@ def _brute_max_before(rows):
     return out
 
 
-@pytest.mark.parametrize("chunks", [1, 4, 64])
+@pytest.mark.parametrize("chunks", [1, 4, 64, 1024])
 def test_previous_in_order(spark, chunks):
     rows = _rows()
     df = spark.createDataFrame(rows, "id long, offset long, partition int, language string, v long")
