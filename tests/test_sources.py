@@ -58,3 +58,15 @@ def test_snapshot_dedup_is_stored_by_day(spark, data_root, scratch):
     folders = [d for d in os.listdir(f"{scratch}/by-day") if d.startswith("snapshot_date=")]
     assert len(folders) == snapshots.select("snapshot_date").distinct().count()
     assert written.count() == snapshots.select("snapshot_date", "id").distinct().count()
+
+
+def test_publish_writes_a_topic_in_rank_order(spark, data_root, scratch):
+    from repopulse import jobs
+    from repopulse.schema import TOPIC_FIELDS
+
+    published = jobs.publish_trending(spark, f"{data_root}/sf0.01", out_dir=f"{scratch}/topic")
+    ranked = [bytes(r["key"]) for r in published.orderBy("rank").collect()]
+    written = spark.read.parquet(f"{scratch}/topic")
+    assert written.columns == TOPIC_FIELDS
+    assert [bytes(r["key"]) for r in written.orderBy("offset").collect()] == ranked
+    assert sorted(bytes(r["value"]) for r in written.collect()) == sorted(bytes(r["value"]) for r in published.collect())
