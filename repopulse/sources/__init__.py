@@ -7,6 +7,7 @@ from repopulse.sources.tables import (
     read_table,
     read_topic,
     read_topic_stream,
+    spread,
     table_path,
 )
 from repopulse.sources.workspace import new_work_dir, work_root
@@ -20,6 +21,7 @@ __all__ = [
     "read_table",
     "read_topic",
     "read_topic_stream",
+    "spread",
     "table_path",
     "work_root",
     "write_snapshot",
