@@ -79,3 +79,48 @@ def test_upsert_matches_replay_in_order(spark, msgs, seed):
     assert sorted(again.select(*RECORD_FIELDS).collect()) == sorted(state.collect())
     counts = {r["language"]: r["repo_count"] for r in reports.count_by_language(state).collect()}
     assert sum(counts.values()) == len(got)
+
+
+day_messages = st.lists(
+    st.tuples(
+        st.integers(min_value=1, max_value=5),
+        st.sampled_from(["Go", "Rust", "C", "Unknown", None]),
+        st.integers(min_value=-2, max_value=9),
+        st.integers(min_value=0, max_value=23),
+    ),
+    min_size=1,
+    max_size=40,
+)
+
+
+@settings(max_examples=12, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(msgs=day_messages)
+def test_daily_top_languages_match_replay(spark, msgs):
+    from repopulse.plans import history
+
+    first, last, k = dt.date(2026, 10, 1), dt.date(2026, 10, 7), 2
+    rows = []
+    for offset, (id_, language, day, hour) in enumerate(msgs):
+        lang = "null" if language is None else f'"{language}"'
+        ts = dt.datetime.combine(first + dt.timedelta(days=day), dt.time(hour))
+        rows.append((0, offset, ts, bytearray(f'{{"id":{id_},"language":{lang}}}'.encode())))
+    topic = spark.createDataFrame(rows, "partition int, offset long, timestamp timestamp_ntz, value binary")
+    got = sorted(tuple(r) for r in history.top_languages_daily(topic, first, last, k).collect())
+    want = []
+    for d in range(7):
+        day = first + dt.timedelta(days=d)
+        cutoff = dt.datetime.combine(day + dt.timedelta(days=1), dt.time())
+        state = {}
+        for _, offset, ts, value in sorted(rows, key=lambda r: r[1]):
+            body = bytes(value).decode()
+            id_ = int(body.split('"id":')[1].split(",")[0])
+            language = body.split('"language":')[1].rstrip("}")
+            language = None if language == "null" else language.strip('"')
+            if ts < cutoff and language is not None and language not in ("Unknown", "null"):
+                state[id_] = language
+        counts = {}
+        for language in state.values():
+            counts[language] = counts.get(language, 0) + 1
+        ranked = sorted(counts.items(), key=lambda kv: (-kv[1], kv[0]))[:k]
+        want += [(day, i + 1, language, n) for i, (language, n) in enumerate(ranked)]
+    assert got == sorted(want)
