@@ -67,3 +67,14 @@ def test_upsert_is_an_aggregation_not_a_window(spark, data_root):
     text = plan(jobs.state_at_time(spark, f"{data_root}/sf0.001"))
     assert "Window" not in text
     assert "PushedFilters: [IsNotNull(timestamp), LessThan(timestamp," in text
+
+
+def test_change_feed_decodes_the_log_once(spark, data_root):
+    df = jobs.state_change_feed(spark, f"{data_root}/sf0.01")
+    df.collect()
+    out = io.StringIO()
+    with contextlib.redirect_stdout(out):
+        df.explain()
+    text = out.getvalue()
+    assert "isFinalPlan=true" in text
+    assert "ReusedExchange" in text
