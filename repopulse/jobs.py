@@ -301,13 +301,18 @@ def reconcile_state_catalog(spark: SparkSession, source_dir: str) -> DataFrame:
 _TOPIC_GLOB = "topic_messages.parquet"
 
 
+def _cores(spark: SparkSession) -> int:
+    """Tasks the cluster runs at once; streams over a coarser topic are spread to this."""
+    return spark.sparkContext.defaultParallelism
+
+
 def stream_ingest(spark: SparkSession, source_dir: str, out_dir: str | None = None) -> DataFrame:
     """Stream the topic into the keyed table; returns the keyed table after the run."""
     from repopulse.streaming.ingest import keyed_table, run_ingest
 
     work = out_dir or new_work_dir(spark, "stream-ingest")
     table_path = f"{work}/repositories"
-    run_ingest(spark, source_dir, table_path, f"{work}/checkpoint", glob=_TOPIC_GLOB,
+    run_ingest(spark, source_dir, table_path, f"{work}/checkpoint", glob=_TOPIC_GLOB, min_partitions=_cores(spark),
                table=f"repositories_{work.rsplit('-', 1)[-1]}", namespace_location=f"{work}/namespace")
     return keyed_table(spark, table_path)
 
@@ -318,7 +323,7 @@ def compact_state(spark: SparkSession, source_dir: str, out_dir: str | None = No
 
     work = out_dir or new_work_dir(spark, "compact-state")
     table_path, snapshots = f"{work}/repositories", f"{work}/snapshots"
-    run_ingest(spark, source_dir, table_path, f"{work}/checkpoint", glob=_TOPIC_GLOB,
+    run_ingest(spark, source_dir, table_path, f"{work}/checkpoint", glob=_TOPIC_GLOB, min_partitions=_cores(spark),
                table=f"repositories_{work.rsplit('-', 1)[-1]}", namespace_location=f"{work}/namespace")
     compact(spark, table_path, snapshots)
     return keyed_table(spark, table_path, snapshots)
@@ -329,7 +334,7 @@ def stream_console(spark: SparkSession, source_dir: str) -> DataFrame:
     from repopulse.schema import RECORD_FIELDS
     from repopulse.streaming.ingest import accepted_stream, run_console
 
-    run_console(spark, source_dir, glob=_TOPIC_GLOB)
+    run_console(spark, source_dir, glob=_TOPIC_GLOB, min_partitions=_cores(spark))
     return accepted_stream(_topic(spark, source_dir)).select(*RECORD_FIELDS)
 
 
@@ -338,7 +343,9 @@ def stream_top_languages(spark: SparkSession, source_dir: str, out_dir: str | No
     from repopulse.streaming.reports import run_top_languages
 
     work = out_dir or new_work_dir(spark, "stream-top-languages")
-    return run_top_languages(spark, source_dir, f"{work}/report", f"{work}/checkpoint", glob=_TOPIC_GLOB)
+    return run_top_languages(
+        spark, source_dir, f"{work}/report", f"{work}/checkpoint", glob=_TOPIC_GLOB, min_partitions=_cores(spark)
+    )
 
 
 def stream_language_trends(spark: SparkSession, source_dir: str, out_dir: str | None = None,
@@ -347,7 +354,9 @@ def stream_language_trends(spark: SparkSession, source_dir: str, out_dir: str |
     from repopulse.streaming.reports import run_language_trends
 
     work = out_dir or new_work_dir(spark, "stream-language-trends")
-    return run_language_trends(spark, source_dir, f"{work}/report", f"{work}/checkpoint", as_of, glob=_TOPIC_GLOB)
+    return run_language_trends(
+        spark, source_dir, f"{work}/report", f"{work}/checkpoint", as_of, glob=_TOPIC_GLOB, min_partitions=_cores(spark)
+    )
 
 
 def stream_rejected_counts(spark: SparkSession, source_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -355,7 +364,9 @@ def stream_rejected_counts(spark: SparkSession, source_dir: str, out_dir: str |
     from repopulse.streaming.reports import run_outcome_counts
 
     work = out_dir or new_work_dir(spark, "stream-outcomes")
-    return run_outcome_counts(spark, source_dir, f"{work}/report", f"{work}/checkpoint", glob=_TOPIC_GLOB)
+    return run_outcome_counts(
+        spark, source_dir, f"{work}/report", f"{work}/checkpoint", glob=_TOPIC_GLOB, min_partitions=_cores(spark)
+    )
 
 
 def stream_hourly_volume(spark: SparkSession, source_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -363,7 +374,9 @@ def stream_hourly_volume(spark: SparkSession, source_dir: str, out_dir: str | No
     from repopulse.streaming.reports import run_hourly_volume
 
     work = out_dir or new_work_dir(spark, "stream-hourly")
-    return run_hourly_volume(spark, source_dir, f"{work}/report", f"{work}/checkpoint", glob=_TOPIC_GLOB)
+    return run_hourly_volume(
+        spark, source_dir, f"{work}/report", f"{work}/checkpoint", glob=_TOPIC_GLOB, min_partitions=_cores(spark)
+    )
 
 
 def stream_dedup_retries(spark: SparkSession, source_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -371,7 +384,7 @@ def stream_dedup_retries(spark: SparkSession, source_dir: str, out_dir: str | No
     from repopulse.streaming.dedup import run_dedup
 
     work = out_dir or new_work_dir(spark, "stream-dedup")
-    run_dedup(spark, source_dir, f"{work}/topic", f"{work}/checkpoint", glob=_TOPIC_GLOB)
+    run_dedup(spark, source_dir, f"{work}/topic", f"{work}/checkpoint", glob=_TOPIC_GLOB, min_partitions=_cores(spark))
     return spark.read.parquet(f"{work}/topic").select("partition", "offset", "key", "value", "timestamp")
 
 

@@ -78,13 +78,24 @@ def read_topic(spark: SparkSession, path: str | None, fmt: str = "parquet", **op
 
 
 def read_topic_stream(
-    spark: SparkSession, path: str | None, fmt: str = "parquet", glob: str | None = None, **options
+    spark: SparkSession,
+    path: str | None,
+    fmt: str = "parquet",
+    glob: str | None = None,
+    min_partitions: int | None = None,
+    **options,
 ) -> DataFrame:
     """Streaming read of a message log from its earliest message.
 
     File topics are folders; ``glob`` restricts which files of the folder
     belong to the topic. Rate limits pass through ``options``
-    (``maxFilesPerTrigger`` for files, ``maxOffsetsPerTrigger`` for Kafka).
+    (``maxFilesPerTrigger`` for files, ``maxOffsetsPerTrigger`` for Kafka;
+    Kafka's ``minPartitions`` splits offset ranges across tasks).
+
+    ``min_partitions``: for file topics whose existing files scan in fewer
+    tasks than this (a few large row groups), each micro-batch is spread by
+    a hash of (partition, offset) before decoding. The choice is made once,
+    from the files present at start, and holds for the life of the query.
     """
     if fmt == "kafka":
         opts = {"startingOffsets": "earliest", **options}
@@ -92,7 +103,23 @@ def read_topic_stream(
     reader = spark.readStream.schema(TOPIC_SCHEMA).format(fmt).options(**options)
     if glob:
         reader = reader.option("pathGlobFilter", glob)
-    return reader.load(path)
+    stream = reader.load(path)
+    if min_partitions and _scan_partitions(spark, path, fmt, glob) < min_partitions:
+        stream = stream.repartition(min_partitions, "partition", "offset")
+    return stream
+
+
+def _scan_partitions(spark: SparkSession, path: str, fmt: str, glob: str | None) -> int:
+    """How many tasks a batch scan of the topic's current files uses (large when unknown)."""
+    reader = spark.read.schema(TOPIC_SCHEMA).format(fmt)
+    if glob:
+        reader = reader.option("pathGlobFilter", glob)
+    try:
+        return reader.load(path).rdd.getNumPartitions()
+    except Exception as err:
+        if "PATH_NOT_FOUND" in str(err) or "UNABLE_TO_INFER_SCHEMA" in str(err):
+            return 1 << 30
+        raise
 
 
 def _as_topic_columns(kafka: DataFrame) -> DataFrame:

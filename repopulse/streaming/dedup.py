@@ -70,9 +70,10 @@ def dedup_stream(topic: DataFrame, buckets: int = 256) -> DataFrame:
 def run_dedup(
     spark: SparkSession, topic_path: str, out_topic: str, checkpoint: str, glob: str | None = None,
     buckets: int = 256, available_now: bool = True, source_format: str = "parquet",
+    min_partitions: int | None = None,
 ) -> StreamingQuery:
     """Write the deduplicated topic to a new topic folder (append, checkpointed)."""
-    topic = read_topic_stream(spark, topic_path, source_format, glob)
+    topic = read_topic_stream(spark, topic_path, source_format, glob, min_partitions)
     writer = (
         dedup_stream(topic, buckets)
         .writeStream.format("parquet")

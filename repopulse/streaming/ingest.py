@@ -66,6 +66,7 @@ def start_ingest(
     sink_format: str = "parquet",
     sink_options: dict | None = None,
     available_now: bool = True,
+    min_partitions: int | None = None,
 ) -> StreamingQuery:
     """Start the ingest stream: topic -> decode -> accept -> keyed table.
 
@@ -74,7 +75,7 @@ def start_ingest(
     ``sink_format`` (a keyed store), every micro-batch is reduced to one row
     per id before it is written with ``sink_options``.
     """
-    topic = read_topic_stream(spark, topic_path, source_format, glob, **(source_options or {}))
+    topic = read_topic_stream(spark, topic_path, source_format, glob, min_partitions, **(source_options or {}))
     stream = accepted_stream(topic)
     if sink_format == "parquet":
         # current_timestamp() is fixed per micro-batch: the batch's time.
@@ -175,13 +176,14 @@ def compact(spark: SparkSession, table_path: str, snapshot_dir: str) -> str | No
 
 
 def run_console(
-    spark: SparkSession, topic_path: str, glob: str | None = None, rows: int = 20, source_format: str = "parquet"
+    spark: SparkSession, topic_path: str, glob: str | None = None, rows: int = 20, source_format: str = "parquet",
+    min_partitions: int | None = None,
 ) -> StreamingQuery:
     """Print decoded, accepted records of the topic to the console as they arrive.
 
     Append mode, no checkpoint: the console shows progress and keeps no state.
     """
-    topic = read_topic_stream(spark, topic_path, source_format, glob)
+    topic = read_topic_stream(spark, topic_path, source_format, glob, min_partitions)
     query = console_sink(accepted_stream(topic).select(*RECORD_FIELDS), rows).trigger(availableNow=True).start()
     query.awaitTermination()
     if query.exception() is not None:

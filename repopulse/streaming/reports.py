@@ -159,9 +159,10 @@ def merged_report(spark: SparkSession, report_path: str, schema: str, keys: list
 def run_top_languages(
     spark: SparkSession, topic_path: str, report_path: str, checkpoint: str, glob: str | None = None,
     k: int = 10, available_now: bool = True, source_format: str = "parquet", buckets: int = 256,
+    min_partitions: int | None = None,
 ) -> DataFrame:
     """Keep the top-k language report current over the topic stream; returns the current report."""
-    topic = read_topic_stream(spark, topic_path, source_format, glob)
+    topic = read_topic_stream(spark, topic_path, source_format, glob, min_partitions)
     stream = language_count_stream(topic, buckets=buckets)
     _finish(_start(stream, report_path, checkpoint, "complete", available_now), available_now)
     counts = latest_report(spark, report_path, "language STRING, repo_count BIGINT")
@@ -171,13 +172,14 @@ def run_top_languages(
 def run_language_trends(
     spark: SparkSession, topic_path: str, report_path: str, checkpoint: str, as_of=None, days: int = 30,
     glob: str | None = None, available_now: bool = True, source_format: str = "parquet", buckets: int = 256,
+    min_partitions: int | None = None,
 ) -> DataFrame:
     """Keep the recent-repositories language report current; returns the current report.
 
     Recency is a property of the winning message (its creation date against
     ``as_of - days``), so a winner that stops being recent leaves its group.
     """
-    topic = read_topic_stream(spark, topic_path, source_format, glob)
+    topic = read_topic_stream(spark, topic_path, source_format, glob, min_partitions)
     is_recent = creation_date(F.col("created_at")) >= F.date_sub(date_cutoff(as_of), days)
     stream = language_count_stream(topic, is_recent, buckets)
     _finish(_start(stream, report_path, checkpoint, "complete", available_now), available_now)
@@ -187,10 +189,10 @@ def run_language_trends(
 
 def run_outcome_counts(
     spark: SparkSession, topic_path: str, report_path: str, checkpoint: str, glob: str | None = None,
-    available_now: bool = True, source_format: str = "parquet",
+    available_now: bool = True, source_format: str = "parquet", min_partitions: int | None = None,
 ) -> DataFrame:
     """Running counts of ingest outcomes (accepted, or the rejection reason)."""
-    topic = read_topic_stream(spark, topic_path, source_format, glob)
+    topic = read_topic_stream(spark, topic_path, source_format, glob, min_partitions)
     counts = with_outcome(topic, keep=()).groupBy("outcome").agg(F.count(F.lit(1)).alias("messages"))
     _finish(_start(counts, report_path, checkpoint, "complete", available_now), available_now)
     return latest_report(spark, report_path, "outcome STRING, messages BIGINT")
@@ -198,7 +200,7 @@ def run_outcome_counts(
 
 def run_hourly_volume(
     spark: SparkSession, topic_path: str, report_path: str, checkpoint: str, glob: str | None = None,
-    available_now: bool = True, source_format: str = "parquet",
+    available_now: bool = True, source_format: str = "parquet", min_partitions: int | None = None,
 ) -> DataFrame:
     """Accepted messages per producer hour and language, late messages included.
 
@@ -206,7 +208,7 @@ def run_hourly_volume(
     writes only the (hour, language) groups a batch changed; the current
     report is the newest row per group.
     """
-    topic = read_topic_stream(spark, topic_path, source_format, glob)
+    topic = read_topic_stream(spark, topic_path, source_format, glob, min_partitions)
     acc = decode_messages(topic, keep=("timestamp",)).where(is_accepted())
     hour = hour_start(F.col("timestamp")).alias("hour")
     counts = acc.groupBy(hour, "language").agg(F.count(F.lit(1)).alias("messages"))
