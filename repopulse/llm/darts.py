@@ -17,7 +17,7 @@ from repopulse.llm.texts import mixed
 #: Chance of at most n darts in a cell of width and height one.
 _AT_MOST = np.cumsum([math.exp(-1) / math.factorial(n) for n in range(18)])
 #: Cells looked at together.
-_CELLS = 1 << 19
+_CELLS = 1 << 17
 _U = np.uint64
 
 

@@ -11,10 +11,10 @@ from itertools import chain
 
 from tokenizers import Tokenizer
 
-#: Pieces a worker keeps before it starts the table afresh; about 80 MB.
-MAX_PIECES = 300_000
+#: Pieces a worker keeps before it starts the table afresh; about 40 MB.
+MAX_PIECES = 180_000
 #: Longer pieces are encoded but not kept, so odd texts can't fill the memory.
-MAX_KEPT_CHARS = 60
+MAX_KEPT_CHARS = 40
 
 _PIECES = re.compile(r"\s*\S+|\s+").findall
 #: White space on whose extent regex engines disagree: texts that hold any are encoded in one piece.
@@ -46,6 +46,7 @@ class PieceEncoder:
         self._known: dict[str, list[int]] = {}
         self._letters = _byte_letters()
         self._model = self.tokenizer.model
+        self._ids = list(range(self.tokenizer.get_vocab_size()))  # one object per id, shared by all pieces
         whole = lambda text: self._whole([text])[0]
         self._drops_space = whole(" a\n b ") == whole("a b") == whole("a") + whole("b")
         self._lowers = whole("AB") == whole("ab")
@@ -61,7 +62,7 @@ class PieceEncoder:
             word = word.strip()
         if self._lowers:
             word = word.lower()
-        return [t.id for t in self._model.tokenize(word.encode().decode("latin-1").translate(self._letters))]
+        return [self._ids[t.id] for t in self._model.tokenize(word.encode().decode("latin-1").translate(self._letters))]
 
     def _split(self, text: str) -> list[str]:
         if _UNUSUAL_SPACE(text):

@@ -46,7 +46,7 @@ class SeverityModel:
 
         ``bearing`` remembers the features of words between calls.
         """
-        if len(bearing) > 500_000:
+        if len(bearing) > 150_000:
             bearing.clear()
         scores = np.zeros(len(texts))
         for i, text in enumerate(texts):
