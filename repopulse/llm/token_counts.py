@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from repopulse.llm.encoding import encoder
+from repopulse.llm.storage import saved
 from repopulse.llm.texts import slices
 
 CACHE_SCHEMA = "content binary, n_tokens bigint, tokenizer string"
@@ -59,4 +60,6 @@ def count_tokens(
         .write.mode("append").partitionBy("tokenizer").parquet(cache)
     )
     counted = docs.select("id", "content", F.octet_length("text").cast("long").alias("n_bytes"))
-    return counted.join(_stored(cache, docs, version), "content").select(F.col("id").alias(id_column), "n_bytes", "n_tokens")
+    # As a table of its own, so that Spark can split the many documents that share one text.
+    stored = saved(_stored(cache, docs, version), "stored-counts")
+    return counted.join(stored, "content").select(F.col("id").alias(id_column), "n_bytes", "n_tokens")
