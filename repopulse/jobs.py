@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from repopulse.plans import catalog_analytics, history, ingest, log_audit, producer, reports
 from repopulse.sources.sinks import write_snapshot
 from repopulse.sources.tables import catalog_scan as _catalog_scan
-from repopulse.sources.tables import read_table, spread
+from repopulse.sources.tables import read_table
 from repopulse.sources.workspace import new_work_dir
 
 # The report date: the day after the last observed day of the tables.
@@ -37,8 +37,7 @@ def _snapshots(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def _topic(spark: SparkSession, source_dir: str) -> DataFrame:
-    topic = read_table(spark, source_dir, "topic_messages")
-    return spread(topic, spark.sparkContext.defaultParallelism, ["partition", "offset"])
+    return read_table(spark, source_dir, "topic_messages")
 
 
 def _state(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -301,18 +300,13 @@ def reconcile_state_catalog(spark: SparkSession, source_dir: str) -> DataFrame:
 _TOPIC_GLOB = "topic_messages.parquet"
 
 
-def _cores(spark: SparkSession) -> int:
-    """Tasks the cluster runs at once; streams over a coarser topic are spread to this."""
-    return spark.sparkContext.defaultParallelism
-
-
 def stream_ingest(spark: SparkSession, source_dir: str, out_dir: str | None = None) -> DataFrame:
     """Stream the topic into the keyed table; returns the keyed table after the run."""
     from repopulse.streaming.ingest import keyed_table, run_ingest
 
     work = out_dir or new_work_dir(spark, "stream-ingest")
     table_path = f"{work}/repositories"
-    run_ingest(spark, source_dir, table_path, f"{work}/checkpoint", glob=_TOPIC_GLOB, min_partitions=_cores(spark),
+    run_ingest(spark, source_dir, table_path, f"{work}/checkpoint", glob=_TOPIC_GLOB,
                table=f"repositories_{work.rsplit('-', 1)[-1]}", namespace_location=f"{work}/namespace")
     return keyed_table(spark, table_path)
 
@@ -323,19 +317,17 @@ def compact_state(spark: SparkSession, source_dir: str, out_dir: str | None = No
 
     work = out_dir or new_work_dir(spark, "compact-state")
     table_path, snapshots = f"{work}/repositories", f"{work}/snapshots"
-    run_ingest(spark, source_dir, table_path, f"{work}/checkpoint", glob=_TOPIC_GLOB, min_partitions=_cores(spark),
+    run_ingest(spark, source_dir, table_path, f"{work}/checkpoint", glob=_TOPIC_GLOB,
                table=f"repositories_{work.rsplit('-', 1)[-1]}", namespace_location=f"{work}/namespace")
     compact(spark, table_path, snapshots)
     return keyed_table(spark, table_path, snapshots)
 
 
-def stream_console(spark: SparkSession, source_dir: str) -> DataFrame:
+def stream_console(spark: SparkSession, source_dir: str, out_dir: str | None = None) -> DataFrame:
     """Print accepted records of the topic stream; returns the records the stream printed."""
-    from repopulse.schema import RECORD_FIELDS
-    from repopulse.streaming.ingest import accepted_stream, run_console
+    from repopulse.streaming.ingest import run_console
 
-    run_console(spark, source_dir, glob=_TOPIC_GLOB, min_partitions=_cores(spark))
-    return accepted_stream(_topic(spark, source_dir)).select(*RECORD_FIELDS)
+    return run_console(spark, source_dir, out_dir or new_work_dir(spark, "stream-console"), glob=_TOPIC_GLOB)
 
 
 def stream_top_languages(spark: SparkSession, source_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -344,7 +336,7 @@ def stream_top_languages(spark: SparkSession, source_dir: str, out_dir: str | No
 
     work = out_dir or new_work_dir(spark, "stream-top-languages")
     return run_top_languages(
-        spark, source_dir, f"{work}/report", f"{work}/checkpoint", glob=_TOPIC_GLOB, min_partitions=_cores(spark)
+        spark, source_dir, f"{work}/report", f"{work}/checkpoint", glob=_TOPIC_GLOB
     )
 
 
@@ -355,7 +347,7 @@ def stream_language_trends(spark: SparkSession, source_dir: str, out_dir: str |
 
     work = out_dir or new_work_dir(spark, "stream-language-trends")
     return run_language_trends(
-        spark, source_dir, f"{work}/report", f"{work}/checkpoint", as_of, glob=_TOPIC_GLOB, min_partitions=_cores(spark)
+        spark, source_dir, f"{work}/report", f"{work}/checkpoint", as_of, glob=_TOPIC_GLOB
     )
 
 
@@ -365,7 +357,7 @@ def stream_rejected_counts(spark: SparkSession, source_dir: str, out_dir: str |
 
     work = out_dir or new_work_dir(spark, "stream-outcomes")
     return run_outcome_counts(
-        spark, source_dir, f"{work}/report", f"{work}/checkpoint", glob=_TOPIC_GLOB, min_partitions=_cores(spark)
+        spark, source_dir, f"{work}/report", f"{work}/checkpoint", glob=_TOPIC_GLOB
     )
 
 
@@ -375,7 +367,7 @@ def stream_hourly_volume(spark: SparkSession, source_dir: str, out_dir: str | No
 
     work = out_dir or new_work_dir(spark, "stream-hourly")
     return run_hourly_volume(
-        spark, source_dir, f"{work}/report", f"{work}/checkpoint", glob=_TOPIC_GLOB, min_partitions=_cores(spark)
+        spark, source_dir, f"{work}/report", f"{work}/checkpoint", glob=_TOPIC_GLOB
     )
 
 
@@ -384,7 +376,7 @@ def stream_dedup_retries(spark: SparkSession, source_dir: str, out_dir: str | No
     from repopulse.streaming.dedup import run_dedup
 
     work = out_dir or new_work_dir(spark, "stream-dedup")
-    run_dedup(spark, source_dir, f"{work}/topic", f"{work}/checkpoint", glob=_TOPIC_GLOB, min_partitions=_cores(spark))
+    run_dedup(spark, source_dir, f"{work}/topic", f"{work}/checkpoint", glob=_TOPIC_GLOB)
     return spark.read.parquet(f"{work}/topic").select("partition", "offset", "key", "value", "timestamp")
 
 

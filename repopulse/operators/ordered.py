@@ -6,10 +6,8 @@ messages, and one topic partition can hold far more than a task can sort.
 These operators split each ordered sequence into *chunks* of the offset
 range instead:
 
-1. Chunk boundaries are approximate quantiles of ``offset`` over the input
-   (one column-pruned aggregation with a bounded sketch), so every chunk
-   holds about ``1 / chunks`` of all rows whichever key they belong to. A row
-   finds its chunk by binary search over the boundaries.
+1. A chunk spans ``chunk_rows`` offsets, so it holds at most that many rows of
+   one topic partition, whatever the size of the log.
 2. The window runs per (key, chunk), so no task receives more than one chunk
    of one key.
 3. A small per-(key, chunk) summary carries each chunk's result over to the
@@ -21,49 +19,12 @@ Chunks are monotone in offset, so they respect (offset, partition) order.
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-DEFAULT_CHUNKS = None
-MIN_CHUNKS, MAX_CHUNKS = 64, 1024
+CHUNK_ROWS = 1_000_000
 
 
-def chunks_for(bounds_from: DataFrame) -> int:
-    """Chunk count growing with the input: four per scan partition, from 64 to 1024.
-
-    A larger log has more scan partitions, so each (key, chunk) window keeps
-    to about a quarter of a scan partition's rows until the upper bound.
-    """
-    return max(MIN_CHUNKS, min(MAX_CHUNKS, 4 * bounds_from.rdd.getNumPartitions()))
-
-
-def with_offset_chunks(df: DataFrame, bounds_from: DataFrame, chunks: int | None = DEFAULT_CHUNKS) -> DataFrame:
-    """Add ``_chunk``: the index of the offset quantile range each row falls in.
-
-    ``bounds_from`` supplies the offsets the quantiles are computed over; pass
-    the raw message log so the boundaries need no decoding. The quantile
-    array is a scalar subquery, evaluated once per query. ``chunks=None``
-    picks the count from the size of ``bounds_from`` (``chunks_for``).
-    """
-    if chunks is None:
-        chunks = chunks_for(bounds_from)
-    if chunks <= 1:
-        return df.withColumn("_chunk", F.lit(0))
-    fractions = [i / chunks for i in range(1, chunks)]
-    bounds = bounds_from.agg(F.percentile_approx("offset", fractions, max(10000, 10 * chunks))).scalar()
-    chunk = _count_at_most(F.col("_bounds"), F.col("offset"), 0, chunks - 1)
-    return df.withColumn("_bounds", bounds).withColumn("_chunk", chunk).drop("_bounds")
-
-
-def _count_at_most(bounds, value, lo: int, hi: int):
-    """How many of the ascending ``bounds[lo:hi]`` are <= ``value``, as a binary search.
-
-    Nested conditionals make about log2(hi - lo) comparisons per row and stay
-    inside generated code.
-    """
-    if lo >= hi:
-        return F.lit(lo)
-    mid = (lo + hi) // 2
-    return F.when(bounds[mid] <= value, _count_at_most(bounds, value, mid + 1, hi)).otherwise(
-        _count_at_most(bounds, value, lo, mid)
-    )
+def with_offset_chunks(df: DataFrame, chunk_rows: int = CHUNK_ROWS) -> DataFrame:
+    """Add ``_chunk``: which stretch of ``chunk_rows`` offsets each row falls in."""
+    return df.withColumn("_chunk", F.floor(F.col("offset") / F.lit(chunk_rows)))
 
 
 def previous_in_order(
@@ -71,8 +32,7 @@ def previous_in_order(
     key: str,
     value: str,
     order: list[str],
-    bounds_from: DataFrame,
-    chunks: int | None = DEFAULT_CHUNKS,
+    chunk_rows: int = CHUNK_ROWS,
     out: str = "previous",
 ) -> DataFrame:
     """Add ``out``: ``value`` of the previous row of the same ``key`` in ``order``.
@@ -80,7 +40,7 @@ def previous_in_order(
     ``order`` must start with ``offset``. The first row of a key gets NULL;
     ``value`` itself must not be NULL (so a NULL means "first").
     """
-    chunked = with_offset_chunks(df, bounds_from, chunks)
+    chunked = with_offset_chunks(df, chunk_rows)
     local_w = Window.partitionBy(key, "_chunk").orderBy(*order)
     whole_chunk = local_w.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     # One Window operator computes the local lag and each chunk's last value, so
@@ -106,8 +66,7 @@ def max_before_in_order(
     df: DataFrame,
     key: str,
     value: str,
-    bounds_from: DataFrame,
-    chunks: int | None = DEFAULT_CHUNKS,
+    chunk_rows: int = CHUNK_ROWS,
     out: str = "max_before",
 ) -> DataFrame:
     """Add ``out``: the greatest ``value`` among rows of the same ``key`` with a lower offset.
@@ -115,7 +74,7 @@ def max_before_in_order(
     Rows are ordered by ``offset`` within ``key`` (offsets are unique within a
     key, as in a topic partition). NULL for each key's first row.
     """
-    chunked = with_offset_chunks(df, bounds_from, chunks)
+    chunked = with_offset_chunks(df, chunk_rows)
     ordered_w = Window.partitionBy(key, "_chunk").orderBy("offset")
     local = (
         chunked.withColumn("_local_max", F.max(value).over(ordered_w.rowsBetween(Window.unboundedPreceding, -1)))

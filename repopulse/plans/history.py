@@ -12,17 +12,17 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from repopulse.functions.dates import as_date, day_start
-from repopulse.operators.ordered import DEFAULT_CHUNKS, previous_in_order
+from repopulse.operators.ordered import CHUNK_ROWS, previous_in_order
 from repopulse.operators.ranking import language_report_order
 from repopulse.operators.records import accepted, decode_messages
 from repopulse.plans.ingest import DECODED_MESSAGES_CTE
 from repopulse.schema import ARRIVAL_ORDER
 
 
-def state_change_feed(topic: DataFrame, chunks: int | None = DEFAULT_CHUNKS) -> DataFrame:
+def state_change_feed(topic: DataFrame, chunk_rows: int = CHUNK_ROWS) -> DataFrame:
     """Each accepted message labelled ``insert``, ``update`` or ``language_change``."""
     acc = accepted(decode_messages(topic)).select("partition", "offset", "id", "language")
-    with_prev = previous_in_order(acc, "id", "language", ARRIVAL_ORDER, topic.select("offset"), chunks, "previous_language")
+    with_prev = previous_in_order(acc, "id", "language", ARRIVAL_ORDER, chunk_rows, "previous_language")
     change = (
         F.when(F.col("previous_language").isNull(), "insert")
         .when(F.col("previous_language") != F.col("language"), "language_change")
@@ -31,9 +31,9 @@ def state_change_feed(topic: DataFrame, chunks: int | None = DEFAULT_CHUNKS) ->
     return with_prev.select("partition", "offset", "id", change.alias("change"), "previous_language", "language")
 
 
-def language_moves(topic: DataFrame, chunks: int | None = DEFAULT_CHUNKS) -> DataFrame:
+def language_moves(topic: DataFrame, chunk_rows: int = CHUNK_ROWS) -> DataFrame:
     """How often repositories moved from one language to another, per (from, to) pair."""
-    feed = state_change_feed(topic, chunks).where(F.col("change") == "language_change")
+    feed = state_change_feed(topic, chunk_rows).where(F.col("change") == "language_change")
     return feed.groupBy(F.col("previous_language").alias("from_language"), F.col("language").alias("to_language")).agg(
         F.count(F.lit(1)).alias("moves")
     )

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from repopulse.functions.dates import text_instant
-from repopulse.operators.ordered import DEFAULT_CHUNKS, max_before_in_order
+from repopulse.operators.ordered import CHUNK_ROWS, max_before_in_order
 from repopulse.operators.records import accepted, decode_messages, is_accepted, readable
 from repopulse.plans.ingest import DECODED_MESSAGES_CTE
 from repopulse.schema import ARRIVAL_ORDER, RECORD_FIELDS
@@ -60,14 +60,14 @@ def decode_audit(topic: DataFrame) -> DataFrame:
     return counts.selectExpr(f"stack({len(RECORD_FIELDS)}, {stacked}) AS (field, null_count)", "readable")
 
 
-def late_messages(topic: DataFrame, chunks: int | None = DEFAULT_CHUNKS) -> DataFrame:
+def late_messages(topic: DataFrame, chunk_rows: int = CHUNK_ROWS) -> DataFrame:
     """Messages whose producer time is earlier than that of a message before them in their partition.
 
     ``lateness_ms`` is the latest timestamp among lower offsets of the
     partition minus the message's own, in whole milliseconds.
     """
     meta = topic.select("partition", "offset", "timestamp")
-    scanned = max_before_in_order(meta, "partition", "timestamp", topic.select("offset"), chunks, "_before")
+    scanned = max_before_in_order(meta, "partition", "timestamp", chunk_rows, "_before")
     return scanned.where(F.col("_before") > F.col("timestamp")).select(
         "partition",
         "offset",

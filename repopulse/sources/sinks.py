@@ -79,11 +79,11 @@ def write_snapshot(df: DataFrame, path: str, partition_by: list[str] | None = No
     return df.sparkSession.read.format(fmt).load(path)
 
 
-def console_sink(stream: DataFrame, rows: int = 20):
-    """A writer printing a stream's new rows to the console (append mode, no checkpoint).
+def print_rows(df: DataFrame) -> None:
+    """Print every row, each by the task that holds it; nothing passes through the driver."""
 
-    Call ``.start()`` on the result, optionally after choosing a trigger.
-    """
-    return stream.writeStream.outputMode("append").format("console").option("numRows", rows).option(
-        "truncate", "false"
-    )
+    def show(rows) -> None:
+        for row in rows:
+            print(row, flush=True)
+
+    df.foreachPartition(show)

@@ -1,93 +1,62 @@
 """Stream the topic onward with producer retries removed.
 
 Two messages are repeats when their key bytes and value bytes are identical
-(NULL equals NULL). Each message gets a SHA-256 digest of its exact bytes;
-the stream is grouped by a hash *bucket* of the digest, and a stateful
-operator keeps, per bucket, the sorted digests already passed. Per
-micro-batch and bucket, the first copy of each digest in (offset, partition)
-order is found with pandas, checked against the bucket's digests with a
-sorted-array lookup, and passed on if new.
-
-Grouping by bucket instead of by digest keeps the number of Python calls
-per micro-batch at the number of buckets, not the number of messages. The
-state holds 32 bytes per distinct message; choose ``buckets`` near distinct
-messages / 100,000 (at least 64) so one bucket's digests stay small, and
-keep it fixed for the life of a checkpoint.
+(NULL equals NULL). A streaming aggregation keeps, for the digest of each
+distinct message, the first position in (offset, partition) order that has been
+seen; every micro-batch writes the positions it changed. Reduced to the smallest
+position per digest, they say which messages pass on, however the topic was split
+into batches.
 """
 
-import sys
-from collections.abc import Iterator
+import uuid
 
-import numpy as np
-import pandas as pd
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from repopulse.functions.codec import message_digest
-from repopulse.schema import TOPIC_FIELDS, TOPIC_SCHEMA
-from repopulse.sources.tables import read_topic_stream
+from repopulse.schema import TOPIC_FIELDS
+from repopulse.sources.tables import read_topic, read_topic_stream
 
-# The per-group function below runs in Python workers; ship it by value so
-# workers need not have this package installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-_OUT_SCHEMA = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in TOPIC_SCHEMA.fields)
-_DIGEST_BYTES = 32
+def start_dedup(
+    spark: SparkSession, topic_path: str | None, positions_path: str, checkpoint: str, glob: str | None = None,
+    available_now: bool = False, source_format: str = "parquet", source_options: dict | None = None,
+) -> StreamingQuery:
+    """Keep the first position of every distinct message current under ``positions_path``."""
+    topic = read_topic_stream(spark, topic_path, source_format, glob, **(source_options or {}))
+    firsts = topic.groupBy(message_digest(F.col("key"), F.col("value")).alias("digest")).agg(
+        F.min(F.struct("offset", "partition")).alias("first")
+    )
 
+    def keep(batch: DataFrame, batch_id: int) -> None:
+        # A repeated attempt writes the same positions again, which changes nothing.
+        batch.write.parquet(f"{positions_path}/batch={batch_id}/attempt={uuid.uuid4().hex}")
 
-def _first_of_each(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Pass the first copy of every digest not seen before in this bucket."""
-    parts = [b for b in batches if not b.empty]
-    if not parts:
-        return
-    rows = pd.concat(parts, ignore_index=True)
-    if rows.empty:
-        return
-    firsts = rows.sort_values(["offset", "partition"], kind="stable").drop_duplicates("_digest", keep="first")
-    digests = np.array(firsts["_digest"].map(bytes).tolist(), dtype=f"S{_DIGEST_BYTES}")
-    seen = np.frombuffer(state.get[0], dtype=f"S{_DIGEST_BYTES}") if state.exists else np.array([], f"S{_DIGEST_BYTES}")
-    new = ~np.isin(digests, seen)
-    if not new.any():
-        return
-    state.update((np.union1d(seen, digests[new]).tobytes(),))
-    yield firsts.loc[new, TOPIC_FIELDS]
+    writer = firsts.writeStream.outputMode("update").option("checkpointLocation", checkpoint).foreachBatch(keep)
+    return (writer.trigger(availableNow=True) if available_now else writer).start()
 
 
-def dedup_stream(topic: DataFrame, buckets: int = 256) -> DataFrame:
-    """The topic stream with every repeated (key, value) after the first removed."""
-    digest = message_digest(F.col("key"), F.col("value"))
-    return (
-        topic.withColumn("_digest", F.unhex(digest))
-        .withColumn("_bucket", F.pmod(F.xxhash64("_digest"), F.lit(buckets)))
-        .groupBy("_bucket")
-        .applyInPandasWithState(_first_of_each, _OUT_SCHEMA, "digests BINARY", "append", GroupStateTimeout.NoTimeout)
-    )
+def first_copies(spark: SparkSession, topic: DataFrame, positions_path: str) -> DataFrame:
+    """The messages of ``topic`` at the positions kept so far: each distinct message once."""
+    changes = spark.read.schema("digest STRING, first STRUCT<offset: BIGINT, partition: INT>").option("recursiveFileLookup", "true")
+    firsts = changes.parquet(positions_path).groupBy("digest").agg(F.min("first").alias("first")).select("first.*")
+    return topic.join(firsts, ["partition", "offset"], "left_semi").select(*TOPIC_FIELDS)
 
 
 def run_dedup(
     spark: SparkSession, topic_path: str, out_topic: str, checkpoint: str, glob: str | None = None,
-    buckets: int = 256, available_now: bool = True, source_format: str = "parquet",
-    min_partitions: int | None = None,
-) -> StreamingQuery:
-    """Write the deduplicated topic to a new topic folder (append, checkpointed)."""
-    topic = read_topic_stream(spark, topic_path, source_format, glob, min_partitions)
-    writer = (
-        dedup_stream(topic, buckets)
-        .writeStream.format("parquet")
-        .option("path", out_topic)
-        .option("checkpointLocation", checkpoint)
-        .outputMode("append")
-    )
-    writer = writer.trigger(availableNow=True) if available_now else writer
-    query = writer.start()
-    if available_now:
-        query.awaitTermination()
-        if query.exception() is not None:
-            raise query.exception()
-    return query
+    source_format: str = "parquet", source_options: dict | None = None,
+) -> DataFrame:
+    """Write each distinct message that the topic holds now to a new topic folder, and return these messages."""
+    positions = f"{checkpoint.rstrip('/')}-positions"
+    query = start_dedup(spark, topic_path, positions, checkpoint, glob, True, source_format, source_options)
+    query.awaitTermination()
+    if query.exception() is not None:
+        raise query.exception()
+    options = dict(source_options or {}) | ({"pathGlobFilter": glob} if glob else {})
+    first_copies(spark, read_topic(spark, topic_path, source_format, **options), positions).write.parquet(out_topic)
+    return read_topic(spark, out_topic)
 
 
 # --- Reference SQL (DuckDB, over views named after the tables) ---------------

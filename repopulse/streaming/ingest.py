@@ -18,8 +18,8 @@ from pyspark.sql.streaming import StreamingQuery
 from repopulse.operators.latest import latest_per_key
 from repopulse.operators.records import accepted, decode_messages
 from repopulse.plans.ingest import DECODED_MESSAGES_CTE, REBUILT_STATE_SQL
-from repopulse.schema import ARRIVAL_ORDER, RECORD_FIELDS
-from repopulse.sources.sinks import console_sink
+from repopulse.schema import ARRIVAL_ORDER, RECORD_FIELDS, TOPIC_SCHEMA
+from repopulse.sources.sinks import print_rows
 from repopulse.sources.tables import read_topic_stream
 
 LOG_COLUMNS_DDL = (
@@ -27,8 +27,7 @@ LOG_COLUMNS_DDL = (
     "created_at STRING, updated_at STRING, url STRING"
 )
 LOG_COLUMNS = ["partition", "offset", *RECORD_FIELDS]
-# The stored log also carries the micro-batch time each row was written in,
-# which compaction uses as its watermark.
+# The stored log also carries the time of the micro-batch that wrote each row.
 STORED_LOG_DDL = LOG_COLUMNS_DDL + ", ingested_at TIMESTAMP"
 
 
@@ -66,7 +65,6 @@ def start_ingest(
     sink_format: str = "parquet",
     sink_options: dict | None = None,
     available_now: bool = True,
-    min_partitions: int | None = None,
 ) -> StreamingQuery:
     """Start the ingest stream: topic -> decode -> accept -> keyed table.
 
@@ -75,7 +73,7 @@ def start_ingest(
     ``sink_format`` (a keyed store), every micro-batch is reduced to one row
     per id before it is written with ``sink_options``.
     """
-    topic = read_topic_stream(spark, topic_path, source_format, glob, min_partitions, **(source_options or {}))
+    topic = read_topic_stream(spark, topic_path, source_format, glob, **(source_options or {}))
     stream = accepted_stream(topic)
     if sink_format == "parquet":
         # current_timestamp() is fixed per micro-batch: the batch's time.
@@ -114,83 +112,95 @@ def _stored_log(spark: SparkSession, table_path: str) -> DataFrame:
     return spark.read.schema(STORED_LOG_DDL).parquet(table_path)
 
 
-def _latest_snapshot(spark: SparkSession, snapshot_dir: str):
-    """(rows, watermark, folder) of the newest compacted snapshot, or Nones if there is none."""
+def _latest_snapshot(spark: SparkSession, snapshot_dir: str | None) -> tuple[str | None, set[str]]:
+    """Folder of the snapshot that covers most log files, and these files."""
+    if snapshot_dir is None:
+        return None, set()
     try:
-        snapshots = spark.read.schema(f"{LOG_COLUMNS_DDL}, upto BIGINT, run STRING").parquet(snapshot_dir)
-        newest = snapshots.groupBy("upto").agg(F.max("run").alias("run")).orderBy(F.col("upto").desc()).first()
+        runs = spark.read.schema("file STRING, files BIGINT, run STRING").parquet(f"{snapshot_dir}/covered")
     except Exception as err:
         if "PATH_NOT_FOUND" in str(err):
-            return None, None, None
+            return None, set()
         raise
-    if newest is None:
-        return None, None, None
-    upto, run = newest["upto"], newest["run"]
-    rows = snapshots.where((F.col("upto") == upto) & (F.col("run") == run)).select(*LOG_COLUMNS)
-    return rows, upto, f"{snapshot_dir.rstrip('/')}/upto={upto}/run={run}"
+    newest = runs.select("files", "run").distinct().orderBy(F.desc("files"), "run").first()
+    covered = runs.where((F.col("files") == newest["files"]) & (F.col("run") == newest["run"]))
+    return f"{snapshot_dir.rstrip('/')}/rows/run={newest['run']}", {r["file"] for r in covered.select("file").collect()}
+
+
+def _uncovered(spark: SparkSession, table_path: str, snapshot_dir: str | None) -> tuple[DataFrame, set[str], set[str]]:
+    """Snapshot rows plus the rows of all log files it doesn't cover; the covered and the further files."""
+    folder, covered = _latest_snapshot(spark, snapshot_dir)
+    log = _stored_log(spark, table_path)
+    if folder is None:
+        return log.select(*LOG_COLUMNS), set(), set(log.inputFiles())
+    rows = spark.read.schema(LOG_COLUMNS_DDL).parquet(folder)
+    further = set(log.inputFiles()) - covered
+    if further:
+        rows = rows.unionByName(spark.read.schema(STORED_LOG_DDL).parquet(*sorted(further)).select(*LOG_COLUMNS))
+    return rows, covered, further
 
 
 def keyed_table(spark: SparkSession, table_path: str, snapshot_dir: str | None = None) -> DataFrame:
     """The keyed table: one row per id, holding its last accepted message.
 
     Without a snapshot folder the whole log goes through the upsert. With
-    one, the newest compacted snapshot is combined with the log rows written
-    after it, so the upsert only reads what compaction has not folded yet;
-    log files older than the snapshot are skipped by their Parquet statistics.
+    one, the newest compacted snapshot is combined with the log files it
+    doesn't cover, so the upsert only reads what compaction has not folded yet.
     """
-    rows, upto, _ = _latest_snapshot(spark, snapshot_dir) if snapshot_dir else (None, None, None)
-    log = _stored_log(spark, table_path)
-    if rows is not None:
-        newer = log.where(F.col("ingested_at") > F.timestamp_micros(F.lit(upto))).select(*LOG_COLUMNS)
-        source = rows.unionByName(newer)
-    else:
-        source = log.select(*LOG_COLUMNS)
+    source, _, _ = _uncovered(spark, table_path, snapshot_dir)
     return latest_per_key(source, "id", ARRIVAL_ORDER, RECORD_FIELDS[1:]).select(*RECORD_FIELDS)
 
 
 def compact(spark: SparkSession, table_path: str, snapshot_dir: str) -> str | None:
-    """Fold the log into a new keyed snapshot; returns its folder (None when the log is empty).
-
-    The snapshot holds one row per id with its partition and offset, so later
-    log rows still compete with it in arrival order. It is written as a new
-    folder ``upto=<micros>/run=<uuid>`` named after the newest batch time it
-    covers; nothing is overwritten, and earlier snapshots stay in place for
-    readers that still use them. Two runs covering the same time hold the
-    same rows, so readers may take either.
+    """Fold the log into a new keyed snapshot; returns its folder (the last one's if nothing is new, None for an empty log).
+
+    The snapshot holds one row per id with its partition and offset, so other
+    log rows still compete with it in arrival order. The log files it covers
+    are listed beside it, and written last: a snapshot counts once its list is
+    there. Nothing is overwritten, and earlier snapshots stay for their readers.
     """
-    log = _stored_log(spark, table_path)
-    upto = log.agg(F.max(F.unix_micros("ingested_at"))).first()[0]
-    if upto is None:
-        return None
-    rows, previous, folder = _latest_snapshot(spark, snapshot_dir)
-    if previous is not None and previous >= upto:
-        return folder
-    fresh = log.where(F.col("ingested_at") <= F.timestamp_micros(F.lit(upto)))
-    if previous is not None:
-        fresh = fresh.where(F.col("ingested_at") > F.timestamp_micros(F.lit(previous)))
-    source = fresh.select(*LOG_COLUMNS) if rows is None else rows.unionByName(fresh.select(*LOG_COLUMNS))
+    source, covered, further = _uncovered(spark, table_path, snapshot_dir)
+    if not further:
+        return _latest_snapshot(spark, snapshot_dir)[0]
+    run = uuid.uuid4().hex
+    path = f"{snapshot_dir.rstrip('/')}/rows/run={run}"
     folded = latest_per_key(source, "id", ARRIVAL_ORDER, ["partition", "offset", *RECORD_FIELDS[1:]])
-    path = f"{snapshot_dir.rstrip('/')}/upto={upto}/run={uuid.uuid4().hex}"
-    folded.select(*LOG_COLUMNS).write.mode("errorifexists").parquet(path)
+    folded.select(*LOG_COLUMNS).write.parquet(path)
+    files = covered | further
+    listed = spark.createDataFrame([(f,) for f in sorted(files)], "file STRING")
+    listed.coalesce(1).write.parquet(f"{snapshot_dir.rstrip('/')}/covered/files={len(files)}/run={run}")
     return path
 
 
-def run_console(
-    spark: SparkSession, topic_path: str, glob: str | None = None, rows: int = 20, source_format: str = "parquet",
-    min_partitions: int | None = None,
+def start_console(
+    spark: SparkSession, topic_path: str | None, out_path: str, glob: str | None = None, source_format: str = "parquet",
+    source_options: dict | None = None, available_now: bool = False,
 ) -> StreamingQuery:
-    """Print decoded, accepted records of the topic to the console as they arrive.
+    """Print every decoded, accepted record of the topic as it arrives.
 
-    Append mode, no checkpoint: the console shows progress and keeps no state.
+    Each micro-batch is kept in a folder of its own under ``out_path`` and
+    printed from there by the tasks that read it. Without a checkpoint, a new
+    start prints the topic from its beginning.
     """
-    topic = read_topic_stream(spark, topic_path, source_format, glob, min_partitions)
-    query = console_sink(accepted_stream(topic).select(*RECORD_FIELDS), rows).trigger(availableNow=True).start()
+    topic = read_topic_stream(spark, topic_path, source_format, glob, **(source_options or {}))
+
+    def show(batch: DataFrame, batch_id: int) -> None:
+        path = f"{out_path}/batch={batch_id}"
+        batch.write.parquet(path)
+        print_rows(batch.sparkSession.read.parquet(path))
+
+    writer = accepted_stream(topic).select(*RECORD_FIELDS).writeStream.outputMode("append").foreachBatch(show)
+    return (writer.trigger(availableNow=True) if available_now else writer).start()
+
+
+def run_console(spark: SparkSession, topic_path: str, out_path: str, **kwargs) -> DataFrame:
+    """Print what the topic holds now and return the printed records."""
+    query = start_console(spark, topic_path, out_path, available_now=True, **kwargs)
     query.awaitTermination()
     if query.exception() is not None:
         raise query.exception()
-    return query
-
-
+    schema = accepted_stream(spark.createDataFrame([], TOPIC_SCHEMA)).select(*RECORD_FIELDS).schema
+    return spark.read.schema(schema).option("recursiveFileLookup", "true").parquet(out_path)
 
 
 # --- Reference SQL (DuckDB, over views named after the tables) ---------------

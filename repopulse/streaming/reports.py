@@ -1,219 +1,132 @@
 """Reports kept current while the topic streams in.
 
-Language reports need the *current* winner of every id, and a winner can
-change language. A stateful operator (``applyInPandasWithState``, keyed by a
-hash bucket of the id) keeps each id's winner and emits a -1 for the language
-it leaves and a +1 for the one it joins; a streaming aggregation sums those
-deltas per language. Within a bucket, each micro-batch is first reduced to
-one winner per id, so a dominant id costs one row of state and one
-comparison. Because the winner is the greatest (offset, partition), the
-result does not depend on how the topic is split into micro-batches.
-
-Each micro-batch writes the current report to a fresh folder
+Every report is a built-in streaming aggregation in update mode: each task reduces
+its rows before the shuffle, so a dominant repository costs one row per task. The
+language reports need the *current* winner of every id, hence the aggregation keeps
+the last accepted message per id and the languages are counted when the report is
+read. The result does not depend on how the topic is split into micro-batches.
+
+Each micro-batch writes the groups it changed to a fresh folder
 ``<report_path>/batch=<id>/attempt=<uuid>``. A batch that is run again after a
-failure writes another attempt with the same rows; readers take one attempt
-of the newest batch, and nothing is ever overwritten or deleted.
+failure writes another attempt with the same rows; readers take one attempt per
+batch and the newest row per group, and nothing is ever overwritten or deleted.
+
+``start_report`` starts a report and returns its query, to run until it is stopped;
+the functions named after a report read its current state at any time after the
+first batch. ``run_*`` process what the topic holds now and return the report.
 """
 
-import sys
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable
 
-import pandas as pd
-import pyarrow as pa
-from pyspark import cloudpickle
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from repopulse.functions.dates import creation_date, date_cutoff, hour_start
+from repopulse.functions.dates import hour_start
 from repopulse.operators.latest import latest_per_key
-from repopulse.operators.ranking import language_report_order
 from repopulse.operators.records import decode_messages, is_accepted
+from repopulse.plans import reports
 from repopulse.plans.ingest import DECODED_MESSAGES_CTE, OUTCOME_COUNTS_SQL, REBUILT_STATE_SQL, with_outcome
 from repopulse.sources.tables import read_topic_stream
 from repopulse.streaming.ingest import accepted_stream
 
-# The per-group functions below run in Python workers; ship them by value so
-# workers need not have this package installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-_DELTA_SCHEMA = "language STRING, delta BIGINT"
-_WINNERS_STATE = "winners BINARY"
-_WINNER_COLUMNS = ["id", "offset", "partition", "language", "counted"]
+def winner_stream(topic: DataFrame) -> DataFrame:
+    """The last accepted message of every id, by (offset, partition)."""
+    last = F.max(F.struct("offset", "partition", "language", "created_at")).alias("last")
+    return accepted_stream(topic).groupBy("id").agg(last)
 
 
-def _winner_deltas(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Per bucket of ids: update the stored winners and emit language count deltas.
+def outcome_stream(topic: DataFrame) -> DataFrame:
+    """Messages per ingest outcome: accepted, or the rejection reason."""
+    return with_outcome(topic, keep=()).groupBy("outcome").agg(F.count(F.lit(1)).alias("messages"))
 
-    The state is the bucket's winners table (one row per id: offset,
-    partition, language, counted), stored as Arrow IPC bytes.
-    """
-    parts = [b for b in batches if not b.empty]
-    if not parts:
-        return
-    rows = pd.concat(parts, ignore_index=True)
-    incoming = rows.sort_values(["offset", "partition"], kind="stable").drop_duplicates("id", keep="last")
-    if state.exists:
-        old = pa.ipc.open_stream(state.get[0]).read_all().to_pandas()
-    else:
-        old = pd.DataFrame({c: pd.Series(dtype=incoming[c].dtype) for c in _WINNER_COLUMNS})
-    both = incoming.merge(old, on="id", how="left", suffixes=("", "_old"), indicator=True)
-    had = (both["_merge"] == "both").to_numpy()
-    newer = ~had | (
-        (both["offset"] > both["offset_old"])
-        | ((both["offset"] == both["offset_old"]) & (both["partition"] > both["partition_old"]))
-    ).to_numpy()
-    changed = both[newer]
-    if changed.empty:
-        return
-    leaving = changed[(changed["_merge"] == "both") & changed["counted_old"].astype(bool)]
-    joining = changed[changed["counted"].astype(bool)]
-    deltas = pd.concat(
-        [
-            pd.DataFrame({"language": leaving["language_old"], "delta": -1}),
-            pd.DataFrame({"language": joining["language"], "delta": 1}),
-        ],
-        ignore_index=True,
-    )
-    kept = old[~old["id"].isin(changed["id"])]
-    winners = pd.concat([kept, changed[_WINNER_COLUMNS]], ignore_index=True)
-    sink = pa.BufferOutputStream()
-    table = pa.Table.from_pandas(winners[_WINNER_COLUMNS], preserve_index=False)
-    with pa.ipc.new_stream(sink, table.schema) as writer:
-        writer.write_table(table)
-    state.update((sink.getvalue().to_pybytes(),))
-    if not deltas.empty:
-        yield deltas.astype({"delta": "int64"})
-
-
-def language_count_stream(topic: DataFrame, counted: Column | None = None, buckets: int = 256) -> DataFrame:
-    """Streaming count of current winners per language.
-
-    ``counted`` says whether a winner counts (all winners by default); it is
-    evaluated on the winning message, never before choosing it. Ids are
-    grouped into ``buckets`` hash buckets, so each micro-batch calls Python
-    once per bucket rather than once per id. Each call costs a few
-    milliseconds of pandas work plus the bucket's winners table, so pick
-    ``buckets`` near ids / 10,000 (at least 64); keep it fixed for the life of
-    a checkpoint, since the state is stored per bucket.
+
+def hourly_stream(topic: DataFrame) -> DataFrame:
+    """Accepted messages per producer hour and language.
+
+    No watermark: a late message still counts in its own hour.
     """
-    acc = accepted_stream(topic).select(
-        "id",
-        "offset",
-        "partition",
-        "language",
-        (F.lit(True) if counted is None else F.coalesce(counted, F.lit(False))).alias("counted"),
-    )
-    bucketed = acc.withColumn("_bucket", F.pmod(F.xxhash64("id"), F.lit(buckets)))
-    deltas = bucketed.groupBy("_bucket").applyInPandasWithState(
-        _winner_deltas, _DELTA_SCHEMA, _WINNERS_STATE, "append", GroupStateTimeout.NoTimeout
-    )
-    return deltas.groupBy("language").agg(F.sum("delta").alias("repo_count"))
-
-
-def _snapshot_writer(report_path: str):
+    acc = decode_messages(topic, keep=("timestamp",)).where(is_accepted())
+    return acc.groupBy(hour_start(F.col("timestamp")).alias("hour"), "language").agg(F.count(F.lit(1)).alias("messages"))
+
+
+def start_report(
+    spark: SparkSession, stream_of: Callable[[DataFrame], DataFrame], topic_path: str | None, report_path: str, checkpoint: str,
+    glob: str | None = None, source_format: str = "parquet", source_options: dict | None = None, available_now: bool = False,
+) -> StreamingQuery:
+    """Start keeping the report ``stream_of`` (one of the streams above) current under ``report_path``."""
+    topic = read_topic_stream(spark, topic_path, source_format, glob, **(source_options or {}))
+
     def write(batch: DataFrame, batch_id: int) -> None:
-        attempt = uuid.uuid4().hex
-        batch.write.mode("errorifexists").parquet(f"{report_path.rstrip('/')}/batch={batch_id}/attempt={attempt}")
+        batch.write.parquet(f"{report_path.rstrip('/')}/batch={batch_id}/attempt={uuid.uuid4().hex}")
+
+    writer = stream_of(topic).writeStream.outputMode("update").option("checkpointLocation", checkpoint).foreachBatch(write)
+    return (writer.trigger(availableNow=True) if available_now else writer).start()
+
 
-    return write
+def _run(spark: SparkSession, stream_of: Callable[[DataFrame], DataFrame], *args, **kwargs) -> None:
+    query = start_report(spark, stream_of, *args, available_now=True, **kwargs)
+    query.awaitTermination()
+    if query.exception() is not None:
+        raise query.exception()
 
 
-def _written_batches(spark: SparkSession, report_path: str, schema: str) -> DataFrame:
-    """Report rows of every batch, one attempt per batch (attempts of a batch hold the same rows)."""
+def _current(spark: SparkSession, report_path: str, schema: str, keys: list[str], values: list[str]) -> DataFrame:
+    """The newest row per group, from one attempt of each batch (attempts of a batch hold the same rows)."""
     written = spark.read.schema(f"{schema}, batch BIGINT, attempt STRING").parquet(report_path)
     chosen = written.groupBy("batch").agg(F.max("attempt").alias("attempt"))
-    return written.join(chosen, ["batch", "attempt"], "left_semi").drop("attempt")
+    return latest_per_key(written.join(chosen, ["batch", "attempt"], "left_semi"), keys, ["batch"], values)
 
 
-def _start(stream: DataFrame, report_path: str, checkpoint: str, mode: str, available_now: bool) -> StreamingQuery:
-    writer = stream.writeStream.outputMode(mode).option("checkpointLocation", checkpoint)
-    writer = writer.trigger(availableNow=True) if available_now else writer
-    return writer.foreachBatch(_snapshot_writer(report_path)).start()
+def winners(spark: SparkSession, report_path: str) -> DataFrame:
+    """Language and creation date of each repository's last accepted message so far."""
+    last = "STRUCT<`offset`: BIGINT, `partition`: INT, language: STRING, created_at: STRING>"
+    return _current(spark, report_path, f"id BIGINT, last {last}", ["id"], ["last"]).select("id", "last.language", "last.created_at")
 
 
-def _finish(query: StreamingQuery, available_now: bool) -> StreamingQuery:
-    if available_now:
-        query.awaitTermination()
-        if query.exception() is not None:
-            raise query.exception()
-    return query
+def top_languages(spark: SparkSession, report_path: str, k: int = 10) -> DataFrame:
+    """The languages with the most repositories so far."""
+    return reports.top_languages(winners(spark, report_path), k)
 
 
-def latest_report(spark: SparkSession, report_path: str, schema: str) -> DataFrame:
-    """The report written by the most recent micro-batch (complete-mode reports)."""
-    written = _written_batches(spark, report_path, schema)
-    last = written.agg(F.max("batch")).scalar()
-    return written.where(F.col("batch") == last).drop("batch")
+def language_trends(spark: SparkSession, report_path: str, as_of=None, days: int = 30) -> DataFrame:
+    """Recently created repositories per language so far, judged by each repository's last message."""
+    return reports.language_trends(winners(spark, report_path), as_of, days)
 
 
-def merged_report(spark: SparkSession, report_path: str, schema: str, keys: list[str]) -> DataFrame:
-    """The current report from update-mode batches: the newest row per key."""
-    written = _written_batches(spark, report_path, schema)
-    values = [c.strip().split(" ")[0] for c in schema.split(",") if c.strip().split(" ")[0] not in keys]
-    return latest_per_key(written, keys, ["batch"], values)
+def outcome_counts(spark: SparkSession, report_path: str) -> DataFrame:
+    """Messages per ingest outcome so far."""
+    return _current(spark, report_path, "outcome STRING, messages BIGINT", ["outcome"], ["messages"])
 
 
-def run_top_languages(
-    spark: SparkSession, topic_path: str, report_path: str, checkpoint: str, glob: str | None = None,
-    k: int = 10, available_now: bool = True, source_format: str = "parquet", buckets: int = 256,
-    min_partitions: int | None = None,
-) -> DataFrame:
-    """Keep the top-k language report current over the topic stream; returns the current report."""
-    topic = read_topic_stream(spark, topic_path, source_format, glob, min_partitions)
-    stream = language_count_stream(topic, buckets=buckets)
-    _finish(_start(stream, report_path, checkpoint, "complete", available_now), available_now)
-    counts = latest_report(spark, report_path, "language STRING, repo_count BIGINT")
-    return counts.where(F.col("repo_count") > 0).orderBy(*language_report_order()).limit(k)
+def hourly_volume(spark: SparkSession, report_path: str) -> DataFrame:
+    """Accepted messages per producer hour and language so far."""
+    schema = "hour TIMESTAMP_NTZ, language STRING, messages BIGINT"
+    return _current(spark, report_path, schema, ["hour", "language"], ["messages"])
 
 
-def run_language_trends(
-    spark: SparkSession, topic_path: str, report_path: str, checkpoint: str, as_of=None, days: int = 30,
-    glob: str | None = None, available_now: bool = True, source_format: str = "parquet", buckets: int = 256,
-    min_partitions: int | None = None,
-) -> DataFrame:
-    """Keep the recent-repositories language report current; returns the current report.
-
-    Recency is a property of the winning message (its creation date against
-    ``as_of - days``), so a winner that stops being recent leaves its group.
-    """
-    topic = read_topic_stream(spark, topic_path, source_format, glob, min_partitions)
-    is_recent = creation_date(F.col("created_at")) >= F.date_sub(date_cutoff(as_of), days)
-    stream = language_count_stream(topic, is_recent, buckets)
-    _finish(_start(stream, report_path, checkpoint, "complete", available_now), available_now)
-    counts = latest_report(spark, report_path, "language STRING, repo_count BIGINT")
-    return counts.where(F.col("repo_count") > 0).orderBy(*language_report_order())
+def run_top_languages(spark: SparkSession, topic_path: str, report_path: str, checkpoint: str, k: int = 10, **kwargs) -> DataFrame:
+    _run(spark, winner_stream, topic_path, report_path, checkpoint, **kwargs)
+    return top_languages(spark, report_path, k)
 
 
-def run_outcome_counts(
-    spark: SparkSession, topic_path: str, report_path: str, checkpoint: str, glob: str | None = None,
-    available_now: bool = True, source_format: str = "parquet", min_partitions: int | None = None,
+def run_language_trends(
+    spark: SparkSession, topic_path: str, report_path: str, checkpoint: str, as_of=None, days: int = 30, **kwargs
 ) -> DataFrame:
-    """Running counts of ingest outcomes (accepted, or the rejection reason)."""
-    topic = read_topic_stream(spark, topic_path, source_format, glob, min_partitions)
-    counts = with_outcome(topic, keep=()).groupBy("outcome").agg(F.count(F.lit(1)).alias("messages"))
-    _finish(_start(counts, report_path, checkpoint, "complete", available_now), available_now)
-    return latest_report(spark, report_path, "outcome STRING, messages BIGINT")
+    _run(spark, winner_stream, topic_path, report_path, checkpoint, **kwargs)
+    return language_trends(spark, report_path, as_of, days)
 
 
-def run_hourly_volume(
-    spark: SparkSession, topic_path: str, report_path: str, checkpoint: str, glob: str | None = None,
-    available_now: bool = True, source_format: str = "parquet", min_partitions: int | None = None,
-) -> DataFrame:
-    """Accepted messages per producer hour and language, late messages included.
+def run_outcome_counts(spark: SparkSession, topic_path: str, report_path: str, checkpoint: str, **kwargs) -> DataFrame:
+    _run(spark, outcome_stream, topic_path, report_path, checkpoint, **kwargs)
+    return outcome_counts(spark, report_path)
 
-    No watermark: a late message still counts in its own hour. Update mode
-    writes only the (hour, language) groups a batch changed; the current
-    report is the newest row per group.
-    """
-    topic = read_topic_stream(spark, topic_path, source_format, glob, min_partitions)
-    acc = decode_messages(topic, keep=("timestamp",)).where(is_accepted())
-    hour = hour_start(F.col("timestamp")).alias("hour")
-    counts = acc.groupBy(hour, "language").agg(F.count(F.lit(1)).alias("messages"))
-    _finish(_start(counts, report_path, checkpoint, "update", available_now), available_now)
-    return merged_report(spark, report_path, "hour TIMESTAMP_NTZ, language STRING, messages BIGINT", ["hour", "language"])
+
+def run_hourly_volume(spark: SparkSession, topic_path: str, report_path: str, checkpoint: str, **kwargs) -> DataFrame:
+    _run(spark, hourly_stream, topic_path, report_path, checkpoint, **kwargs)
+    return hourly_volume(spark, report_path)
 
 
 # --- Reference SQL (DuckDB, over views named after the tables) ---------------

@@ -42,20 +42,20 @@ def _brute_max_before(rows):
     return out
 
 
-@pytest.mark.parametrize("chunks", [1, 4, 64, 1024])
-def test_previous_in_order(spark, chunks):
+@pytest.mark.parametrize("chunk_rows", [1, 40, 1000, 10**6])
+def test_previous_in_order(spark, chunk_rows):
     rows = _rows()
     df = spark.createDataFrame(rows, "id long, offset long, partition int, language string, v long")
-    got = previous_in_order(df, "id", "language", ["offset", "partition"], df.select("offset"), chunks)
+    got = previous_in_order(df, "id", "language", ["offset", "partition"], chunk_rows)
     result = {(r["partition"], r["offset"]): r["previous"] for r in got.collect()}
     assert result == _brute_previous(rows)
 
 
-@pytest.mark.parametrize("chunks", [1, 5, 64])
-def test_max_before_in_order(spark, chunks):
+@pytest.mark.parametrize("chunk_rows", [7, 1000, 10**6])
+def test_max_before_in_order(spark, chunk_rows):
     rows = _rows(11)
     df = spark.createDataFrame(rows, "id long, offset long, partition int, language string, v long")
-    got = max_before_in_order(df, "id", "v", df.select("offset"), chunks)
+    got = max_before_in_order(df, "id", "v", chunk_rows)
     result = {r["offset"]: r["max_before"] for r in got.collect()}
     assert result == _brute_max_before(rows)
 
@@ -65,6 +65,6 @@ def test_chunks_split_the_dominant_key(spark):
 
     rows = _rows()
     df = spark.createDataFrame(rows, "id long, offset long, partition int, language string, v long")
-    sizes = with_offset_chunks(df, df.select("offset"), 16).where(F.col("id") == 1).groupBy("_chunk").count().collect()
-    assert len(sizes) >= 12
-    assert max(r["count"] for r in sizes) < 0.15 * len(rows)
+    sizes = with_offset_chunks(df, 100).where(F.col("id") == 1).groupBy("_chunk").count().collect()
+    assert len(sizes) > 100
+    assert max(r["count"] for r in sizes) <= 100

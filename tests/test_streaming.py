@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from repopulse.plans import ingest, reports
 from repopulse.sources.tables import read_table
 from repopulse.streaming.dedup import run_dedup
-from repopulse.streaming.ingest import keyed_table, read_log, run_ingest
+from repopulse.streaming.ingest import accepted_stream, compact, keyed_table, read_log, run_console, run_ingest
 from repopulse.streaming.reports import run_top_languages
 
 
@@ -70,16 +70,47 @@ def test_stream_report_same_for_any_split(spark, data_root, scratch):
 def test_dedup_keeps_first_copy_across_batches(spark, data_root, scratch):
     source = f"{data_root}/odd"
     topic = _split_topic(spark, source, f"{scratch}/topic", 3)
-    run_dedup(spark, f"{scratch}/topic", f"{scratch}/out", f"{scratch}/ckpt")
-    out = spark.read.parquet(f"{scratch}/out")
-    assert out.count() == topic.select("key", "value").distinct().count()
-    run_dedup(spark, f"{scratch}/topic", f"{scratch}/out", f"{scratch}/ckpt")
-    assert spark.read.parquet(f"{scratch}/out").count() == out.count()
+    out = run_dedup(spark, f"{scratch}/topic", f"{scratch}/out", f"{scratch}/ckpt")
+    want = {}
+    for row in topic.collect():
+        key = (row["key"], row["value"])
+        want[key] = min(row, want.get(key, row), key=lambda r: (r["offset"], r["partition"]))
+    assert sorted(map(str, out.collect())) == sorted(map(str, want.values()))
+    assert run_dedup(spark, f"{scratch}/topic", f"{scratch}/again", f"{scratch}/ckpt").count() == len(want)
+
+
+def test_an_earlier_copy_that_arrives_later_wins(spark, data_root, scratch):
+    message = read_table(spark, f"{data_root}/odd", "topic_messages").limit(1)
+    at = lambda partition, offset: message.withColumn("partition", F.lit(partition)).withColumn("offset", F.lit(offset).cast("long"))
+    at(1, 5).write.parquet(f"{scratch}/topic/part=1")
+    first = run_dedup(spark, f"{scratch}/topic", f"{scratch}/out1", f"{scratch}/ckpt")
+    assert [(r["partition"], r["offset"]) for r in first.collect()] == [(1, 5)]
+    at(0, 3).write.parquet(f"{scratch}/topic/part=2")
+    both = run_dedup(spark, f"{scratch}/topic", f"{scratch}/out2", f"{scratch}/ckpt")
+    assert [(r["partition"], r["offset"]) for r in both.collect()] == [(0, 3)]
+
+
+def test_console_prints_and_returns_every_accepted_record(spark, data_root, scratch):
+    topic = _split_topic(spark, f"{data_root}/odd", f"{scratch}/topic", 3)
+    shown = run_console(spark, f"{scratch}/topic", f"{scratch}/shown", source_options={"maxFilesPerTrigger": 1})
+    want = accepted_stream(topic).select(*shown.columns)
+    assert want.count() > 100
+    assert sorted(map(str, shown.collect())) == sorted(map(str, want.collect()))
+
+
+def test_a_log_row_stamped_before_the_snapshot_still_counts(spark, scratch):
+    """A machine whose clock is behind writes after compaction; arrival order decides, not the clock."""
+    row = lambda offset, language, time: spark.sql(
+        f"SELECT 0 AS `partition`, {offset}L AS `offset`, 1L AS id, 'a/b' AS name, 1 AS stars, 1 AS forks, '{language}' AS language, "
+        f"'' AS created_at, '' AS updated_at, '' AS url, TIMESTAMP '{time}' AS ingested_at"
+    )
+    row(1, "Go", "2026-11-01 00:00:02").write.parquet(f"{scratch}/log")
+    compact(spark, f"{scratch}/log", f"{scratch}/snapshots")
+    row(2, "Rust", "2026-11-01 00:00:00").write.mode("append").parquet(f"{scratch}/log")
+    assert [r["language"] for r in keyed_table(spark, f"{scratch}/log", f"{scratch}/snapshots").collect()] == ["Rust"]
 
 
 def test_compaction_folds_the_log_and_keeps_later_rows(spark, data_root, scratch):
-    from repopulse.streaming.ingest import compact
-
     source = f"{data_root}/odd"
     topic = read_table(spark, source, "topic_messages")
     args = (f"{scratch}/topic", f"{scratch}/table", f"{scratch}/ckpt")
@@ -107,10 +138,23 @@ def test_language_reports_resume_from_checkpoint(spark, data_root, scratch):
     topic = read_table(spark, source, "topic_messages")
     args = (f"{scratch}/topic", f"{scratch}/report", f"{scratch}/ckpt")
     topic.where("offset % 2 = 0").write.parquet(f"{scratch}/topic/part=1")
-    first = run_top_languages(spark, *args, buckets=64).collect()
+    first = run_top_languages(spark, *args).collect()
     assert first == reports.top_languages(ingest.rebuild_state(topic.where("offset % 2 = 0"))).collect()
     topic.where("offset % 2 = 1").write.parquet(f"{scratch}/topic/part=2")
-    resumed = run_top_languages(spark, *args, buckets=64).collect()
+    resumed = run_top_languages(spark, *args).collect()
     assert resumed == reports.top_languages(ingest.rebuild_state(topic)).collect()
     trends = run_language_trends(spark, f"{scratch}/topic", f"{scratch}/trends", f"{scratch}/ckpt2", "2026-11-30").collect()
     assert trends == reports.language_trends(ingest.rebuild_state(topic), "2026-11-30").collect()
+
+
+def test_reports_run_until_stopped(spark, data_root, scratch):
+    from repopulse.streaming import reports as live
+
+    topic = _split_topic(spark, f"{data_root}/odd", f"{scratch}/topic", 2)
+    query = live.start_report(
+        spark, live.outcome_stream, f"{scratch}/topic", f"{scratch}/report", f"{scratch}/ckpt", source_options={"maxFilesPerTrigger": 1}
+    )
+    query.processAllAvailable()
+    assert query.isActive
+    assert sum(r["messages"] for r in live.outcome_counts(spark, f"{scratch}/report").collect()) == topic.count()
+    query.stop()
