@@ -122,23 +122,30 @@ def near_duplicate_classes(
     candidates = members.select(F.col("node").alias("id")).distinct()
     sets = saved(_shingled(docs.join(candidates, "id", "left_semi"), weighted), "shingles")
 
-    links = saved(_similar(members.where("node > low").select(F.col("low").alias("a"), F.col("node").alias("b")), sets, similarity), "links")
-    classes = saved(connected_components(links), "classes")
-
-    def mixed_groups() -> DataFrame:
-        """Members of band groups that still span several classes."""
-        labelled = members.join(classes, "node", "left").withColumn("component", F.coalesce("component", "node"))
-        mixed = labelled.groupBy("band").agg(F.min("component").alias("x"), F.max("component").alias("y")).where("x < y").select("band")
-        return saved(labelled.join(mixed, "band", "left_semi"), "mixed-groups")
-
-    # Another member to compare with settles most of what the first one left open.
-    open_groups = mixed_groups()
-    links = saved(links.unionByName(_similar(open_groups.where("node < high").select(F.col("high").alias("a"), F.col("node").alias("b")), sets, similarity)), "links")
-    classes = saved(connected_components(links), "classes")
-    open_groups = mixed_groups()
-    x, y = open_groups.select("band", F.col("node").alias("a"), F.col("component").alias("p")), open_groups.select("band", F.col("node").alias("b"), F.col("component").alias("q"))
-    links = saved(links.unionByName(_similar(x.join(y, "band").where("p < q").select("a", "b"), sets, similarity)), "links")
-    classes = saved(connected_components(links), "classes")
+    def compared(pairs: DataFrame, links: DataFrame | None = None) -> tuple[DataFrame, DataFrame]:
+        """All links with those among ``pairs`` added, and the classes they make."""
+        found = _similar(pairs, sets, similarity)
+        links = saved(found if links is None else links.unionByName(found), "links")
+        return links, saved(connected_components(links), "classes")
+
+    def open_groups() -> DataFrame:
+        """Members of band groups that still span several classes, with their class and the group's first and last member."""
+        labelled = members.select("band", "node").join(classes, "node", "left").withColumn("component", F.coalesce("component", "node"))
+        member = F.struct("node", "component")
+        ends = labelled.groupBy("band").agg(
+            F.min("component").alias("x"), F.max("component").alias("y"), F.min(member).alias("low"), F.max(member).alias("high")
+        )
+        return saved(labelled.join(ends.where("x < y").drop("x", "y"), "band"), "open-groups")
+
+    # One comparison per document settles most: with the smallest member of any of its groups.
+    links, classes = compared(members.where("low < node").groupBy("node").agg(F.min("low").alias("a")).select("a", F.col("node").alias("b")))
+    # Then only across classes: each group's members with its first, with its last, and with all others.
+    for end in ("low", "high"):
+        pairs = open_groups().where(F.col("component") != F.col(f"{end}.component"))
+        links, classes = compared(pairs.select(F.col(f"{end}.node").alias("a"), F.col("node").alias("b")), links)
+    left = open_groups().select("band", "node", "component")
+    right = left.select("band", F.col("node").alias("b"), F.col("component").alias("q"))
+    links, classes = compared(left.join(right, "band").where("component < q").select(F.col("node").alias("a"), "b"), links)
 
     texts = copies.join(classes, "node", "left").select("digest", F.coalesce("component", "node").alias("class_id"))
     return marked.select("id", "digest").join(texts, "digest").select(F.col("id").alias(id_column), "class_id")
