@@ -2,8 +2,9 @@
 
 Documents become sets of shingles, sets become dart signatures, and signatures
 are cut into bands. Documents that share a band are candidates. In each band's
-group they are compared with one member, not with each other; what then remains
-in different classes is compared in full, so no link between groups is lost.
+group they are compared with one member, not with each other. Of what then
+remains in different classes, only pairs whose rarest shingles or sizes allow the
+wanted similarity are compared, so no link between groups is lost.
 """
 
 import hashlib
@@ -23,6 +24,8 @@ SHINGLE_WORDS = 5
 SIMILARITY = 0.8
 #: A pair at 0.8 agrees on some band of 7 in all but 0.03 % of cases; one at 0.4 in 5 %.
 BANDS, BAND_VALUES = 36, 7
+#: A shingle in more texts than this is common. Sharing it alone makes no pair; see ``_possible_pairs``.
+FEW_TEXTS = 32
 
 
 def shingles(words: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -100,6 +103,42 @@ def _similar(pairs: DataFrame, sets: DataFrame, similarity: float) -> DataFrame:
     )
 
 
+def _possible_pairs(groups: DataFrame, sets: DataFrame, similarity: float) -> DataFrame:
+    """Pairs (a, b) of different classes in band ``groups`` (band, node, component), without those that can't be similar.
+
+    With each text's shingles ordered from rare to common, two similar texts share
+    one among the first ``1 - similarity`` of both. Either it is in few texts, and
+    the pair is found by it. Or all that the two share is common: then both need
+    enough common shingles for the overlap that their sizes ask for.
+    """
+    members = groups.select("node", "component").distinct().join(sets, "node")
+    shingle = members.select("node", "component", F.explode("shingles").alias("shingle"))
+    texts = shingle.groupBy("shingle").agg(F.count("*").alias("texts"))
+    ordered = shingle.join(texts, "shingle").groupBy("node", "component").agg(F.array_sort(F.collect_list(F.struct("texts", "shingle"))).alias("found"))
+    size = F.size("found")
+    first = F.slice("found", 1, (size - F.ceil(size * similarity - 1e-6) + 1).cast("int"))
+    common = F.size(F.filter("found", lambda x: x["texts"] > FEW_TEXTS))
+    ordered = saved(
+        ordered.select(
+            "node", "component", size.alias("size"),
+            F.filter(first, lambda x: x["texts"].between(2, FEW_TEXTS))["shingle"].alias("rare"),
+            (common * (1 + similarity) / similarity - size + 1e-6).alias("reach"),  # the largest partner that common shingles suffice for
+        ),
+        "ordered-texts",
+    )
+
+    def other(side: DataFrame) -> DataFrame:
+        return side.withColumnsRenamed({"node": "b", "component": "q", "size": "other_size", "reach": "other_reach"})
+
+    rare = ordered.select("node", "component", F.explode("rare").alias("shingle"))
+    by_rare = rare.join(other(rare), "shingle").where("component < q")
+    common = groups.select("band", "node").join(ordered.drop("rare"), "node")
+    smallest = common.groupBy("band").agg(F.min("size").alias("smallest"))
+    common = common.join(smallest, "band").where("reach >= smallest").drop("smallest")
+    by_common = common.join(other(common), "band").where("component < q and other_size <= reach and size <= other_reach")
+    return by_rare.select(F.col("node").alias("a"), "b").unionByName(by_common.select(F.col("node").alias("a"), "b"))
+
+
 def near_duplicate_classes(
     docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", similarity: float = SIMILARITY, weighted: bool = False
 ) -> DataFrame:
@@ -139,13 +178,12 @@ def near_duplicate_classes(
 
     # One comparison per document settles most: with the smallest member of any of its groups.
     links, classes = compared(members.where("low < node").groupBy("node").agg(F.min("low").alias("a")).select("a", F.col("node").alias("b")))
-    # Then only across classes: each group's members with its first, with its last, and with all others.
+    # Then only across classes: each group's members with its first, with its last, and with all others that may be similar.
     for end in ("low", "high"):
         pairs = open_groups().where(F.col("component") != F.col(f"{end}.component"))
         links, classes = compared(pairs.select(F.col(f"{end}.node").alias("a"), F.col("node").alias("b")), links)
-    left = open_groups().select("band", "node", "component")
-    right = left.select("band", F.col("node").alias("b"), F.col("component").alias("q"))
-    links, classes = compared(left.join(right, "band").where("component < q").select(F.col("node").alias("a"), "b"), links)
+    groups = open_groups().select("band", "node", "component")
+    links, classes = compared(_possible_pairs(groups, sets, similarity), links)
 
     texts = copies.join(classes, "node", "left").select("digest", F.coalesce("component", "node").alias("class_id"))
     return marked.select("id", "digest").join(texts, "digest").select(F.col("id").alias(id_column), "class_id")

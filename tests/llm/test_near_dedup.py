@@ -6,7 +6,7 @@ import numpy as np
 
 from repopulse.llm.components import connected_components
 from repopulse.llm.darts import dart_signatures
-from repopulse.llm.near_dedup import near_duplicate_classes
+from repopulse.llm.near_dedup import _possible_pairs, near_duplicate_classes
 
 
 def test_signatures_estimate_weighted_similarity():
@@ -72,3 +72,22 @@ def test_odd_rows(spark):
     rows = sorted(map(tuple, near_duplicate_classes(docs).collect()), key=str)
     assert rows == sorted([(3, 3), (3, 3), (None, 3), (None, None), (1, 1), (2, 2)], key=str)
     assert near_duplicate_classes(docs.limit(0)).count() == 0
+
+
+def test_possible_pairs_hold_every_similar_pair(spark):
+    """Texts that share a long common passage: some pairs are similar through it alone, some through rare shingles too."""
+    rnd = random.Random(3)
+    fresh = iter(range(1000, 10**6))
+    passage = list(range(60))
+    sets = {}
+    for i in range(90):  # around the threshold with the passage as the shared part
+        sets[i] = passage[: rnd.randint(52, 60)] + [next(fresh) for _ in range(rnd.randint(1, 25))]
+    for i in range(90, 130, 2):
+        shared = passage[:20] + [next(fresh) for _ in range(40)]
+        sets[i], sets[i + 1] = shared + [next(fresh) for _ in range(5)], shared + [next(fresh) for _ in range(rnd.randint(1, 12))]
+    groups = spark.createDataFrame([(7, i, i) for i in sets], "band bigint, node bigint, component bigint")
+    table = spark.createDataFrame(list(sets.items()), "node bigint, shingles array<bigint>")
+    found = {tuple(sorted(r)) for r in _possible_pairs(groups, table, 0.8).collect()}
+    similar = {(a, b) for a in sets for b in sets if a < b and len({*sets[a]} & {*sets[b]}) >= 0.8 * len({*sets[a]} | {*sets[b]})}
+    assert len(similar) > 100 and similar <= found
+    assert len(found) < len(sets) * (len(sets) - 1) / 4
