@@ -73,7 +73,8 @@ def judged(pages: DataFrame, rules: list[Rule], id_column: str = "page_id", url_
         "rule string, action string, pattern string, words array<string>, rank int",
     )
     filed = book.select("*", F.explode("words").alias("word")).drop("words")
-    seen = placed.select(F.explode("words").alias("word")).join(filed.select("word").distinct(), "word", "left_semi").groupBy("word").count()
+    # The rules came as a list, so a broadcast holds no more than the caller did; words that most addresses have aren't shuffled.
+    seen = placed.select(F.explode("words").alias("word")).join(F.broadcast(filed.select("word").distinct()), "word", "left_semi").groupBy("word").count()
     index = saved(
         filed.join(seen, "word", "left")
         .groupBy("rule", "action", "pattern", "rank")
@@ -82,7 +83,7 @@ def judged(pages: DataFrame, rules: list[Rule], id_column: str = "page_id", url_
     )
     matches = (
         placed.select("host", "path", F.explode("words").alias("word"))
-        .join(index, "word")
+        .join(F.broadcast(index), "word")
         .where(F.expr("concat(host, path) RLIKE pattern"))
         .groupBy("host", "path")
         .agg(F.max(F.struct("rank", "action", "rule")).alias("best"))
