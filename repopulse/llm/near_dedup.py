@@ -91,7 +91,7 @@ def _shingled(docs: DataFrame, weighted: bool) -> DataFrame:
 
 
 def _similar(pairs: DataFrame, sets: DataFrame, similarity: float) -> DataFrame:
-    """The pairs (a, b) whose sets have at least the given Jaccard similarity."""
+    """The classes (p, q) of those pairs (a, b) whose sets have at least the given Jaccard similarity."""
     left = sets.select(F.col("node").alias("b"), F.col("shingles").alias("y"))
     right = sets.select(F.col("node").alias("a"), F.col("shingles").alias("x"))
     shared = F.size(F.array_intersect("x", "y"))
@@ -99,12 +99,12 @@ def _similar(pairs: DataFrame, sets: DataFrame, similarity: float) -> DataFrame:
     return (
         pairs.distinct().join(left, "b").join(right, "a")
         .where(shared >= F.lit(similarity) * (F.size("x") + F.size("y") - shared))
-        .select("a", "b")
+        .select(F.col("p").alias("a"), F.col("q").alias("b"))
     )
 
 
 def _possible_pairs(groups: DataFrame, sets: DataFrame, similarity: float) -> DataFrame:
-    """Pairs (a, b) of different classes in band ``groups`` (band, node, component), without those that can't be similar.
+    """Pairs (a, b) of different classes (p, q) in band ``groups`` (band, node, component), without those that can't be similar.
 
     With each text's shingles ordered from rare to common, two similar texts share
     one among the first ``1 - similarity`` of both. Either it is in few texts, and
@@ -136,7 +136,8 @@ def _possible_pairs(groups: DataFrame, sets: DataFrame, similarity: float) -> Da
     smallest = common.groupBy("band").agg(F.min("size").alias("smallest"))
     common = common.join(smallest, "band").where("reach >= smallest").drop("smallest")
     by_common = common.join(other(common), "band").where("component < q and other_size <= reach and size <= other_reach")
-    return by_rare.select(F.col("node").alias("a"), "b").unionByName(by_common.select(F.col("node").alias("a"), "b"))
+    pair = [F.col("node").alias("a"), F.col("b"), F.col("component").alias("p"), F.col("q")]
+    return by_rare.select(*pair).unionByName(by_common.select(*pair))
 
 
 def near_duplicate_classes(
@@ -158,18 +159,17 @@ def near_duplicate_classes(
     shared = entries.groupBy("band").agg(F.min("node").alias("low"), F.max("node").alias("high")).where("low < high")
     members = saved(entries.join(shared, "band"), "band-members")
 
-    candidates = members.select(F.col("node").alias("id")).distinct()
-    sets = saved(_shingled(docs.join(candidates, "id", "left_semi"), weighted), "shingles")
+    classes = saved(members.select("node").distinct().select("node", F.col("node").alias("component")), "classes")
+    sets = saved(_shingled(docs.join(classes.select(F.col("node").alias("id")), "id", "left_semi"), weighted), "shingles")
 
-    def compared(pairs: DataFrame, links: DataFrame | None = None) -> tuple[DataFrame, DataFrame]:
-        """All links with those among ``pairs`` added, and the classes they make."""
-        found = _similar(pairs, sets, similarity)
-        links = saved(found if links is None else links.unionByName(found), "links")
-        return links, saved(connected_components(links), "classes")
+    def compared(pairs: DataFrame) -> DataFrame:
+        """The classes, with those united that ``pairs`` show to hold similar texts."""
+        united = connected_components(_similar(pairs, sets, similarity)).select(F.col("node").alias("component"), F.col("component").alias("into"))
+        return saved(classes.join(united, "component", "left").select("node", F.coalesce("into", "component").alias("component")), "classes")
 
     def open_groups() -> DataFrame:
         """Members of band groups that still span several classes, with their class and the group's first and last member."""
-        labelled = members.select("band", "node").join(classes, "node", "left").withColumn("component", F.coalesce("component", "node"))
+        labelled = members.select("band", "node").join(classes, "node")
         member = F.struct("node", "component")
         ends = labelled.groupBy("band").agg(
             F.min("component").alias("x"), F.max("component").alias("y"), F.min(member).alias("low"), F.max(member).alias("high")
@@ -177,13 +177,13 @@ def near_duplicate_classes(
         return saved(labelled.join(ends.where("x < y").drop("x", "y"), "band"), "open-groups")
 
     # One comparison per document settles most: with the smallest member of any of its groups.
-    links, classes = compared(members.where("low < node").groupBy("node").agg(F.min("low").alias("a")).select("a", F.col("node").alias("b")))
+    first = members.where("low < node").groupBy("node").agg(F.min("low").alias("a"))
+    classes = compared(first.select("a", F.col("node").alias("b"), F.col("a").alias("p"), F.col("node").alias("q")))
     # Then only across classes: each group's members with its first, with its last, and with all others that may be similar.
     for end in ("low", "high"):
         pairs = open_groups().where(F.col("component") != F.col(f"{end}.component"))
-        links, classes = compared(pairs.select(F.col(f"{end}.node").alias("a"), F.col("node").alias("b")), links)
-    groups = open_groups().select("band", "node", "component")
-    links, classes = compared(_possible_pairs(groups, sets, similarity), links)
+        classes = compared(pairs.select(F.col(f"{end}.node").alias("a"), F.col("node").alias("b"), F.col(f"{end}.component").alias("p"), F.col("component").alias("q")))
+    classes = compared(_possible_pairs(open_groups().select("band", "node", "component"), sets, similarity))
 
     texts = copies.join(classes, "node", "left").select("digest", F.coalesce("component", "node").alias("class_id"))
     return marked.select("id", "digest").join(texts, "digest").select(F.col("id").alias(id_column), "class_id")

@@ -87,7 +87,7 @@ def test_possible_pairs_hold_every_similar_pair(spark):
         sets[i], sets[i + 1] = shared + [next(fresh) for _ in range(5)], shared + [next(fresh) for _ in range(rnd.randint(1, 12))]
     groups = spark.createDataFrame([(7, i, i) for i in sets], "band bigint, node bigint, component bigint")
     table = spark.createDataFrame(list(sets.items()), "node bigint, shingles array<bigint>")
-    found = {tuple(sorted(r)) for r in _possible_pairs(groups, table, 0.8).collect()}
+    found = {tuple(sorted(r)) for r in _possible_pairs(groups, table, 0.8).select("a", "b").collect()}
     similar = {(a, b) for a in sets for b in sets if a < b and len({*sets[a]} & {*sets[b]}) >= 0.8 * len({*sets[a]} | {*sets[b]})}
     assert len(similar) > 100 and similar <= found
     assert len(found) < len(sets) * (len(sets) - 1) / 4
