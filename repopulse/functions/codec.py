@@ -39,14 +39,25 @@ def decode_value(value: Column) -> Column:
 
     The value must be valid UTF-8 holding a JSON object. Members are matched
     by exact, case-sensitive name; a missing, null or mistyped member is NULL,
-    a number given for a text member becomes its text, and other members are
-    ignored. A NULL, empty, invalid UTF-8, truncated or non-object value
-    yields NULL for every field.
+    and other members are ignored. Text members take any value as its text; see
+    ``text_member``. A NULL, empty, invalid UTF-8, truncated or non-object
+    value yields NULL for every field.
     """
     text = value.cast("string")
     return F.when(F.is_valid_utf8(text), F.from_json(text, RECORD_SCHEMA))
 
 
+def text_member(name: str, decoded: Column, text: Column) -> Column:
+    """``decoded``, or NULL where member ``name`` of the JSON ``text`` is a boolean, object or array.
+
+    Numbers stay as their text. Only where the decoded text looks like one of the
+    other types is the JSON parsed again to learn which it is.
+    """
+    doubtful = decoded.isin("true", "false") | decoded.startswith("{") | decoded.startswith("[")
+    member = F.try_variant_get(F.try_parse_json(text), f"$.{name}", "variant")
+    return F.when(~doubtful | (F.schema_of_variant(member) == "STRING"), decoded)
+
+
 def message_digest(key: Column, value: Column) -> Column:
     """SHA-256 digest identifying the exact bytes of a (key, value) pair.
 

@@ -58,9 +58,9 @@ def one_snapshot_per_day(snapshots: DataFrame) -> DataFrame:
     Among the versions of one pair the latest ``updated_at`` wins, then the
     highest star count, then the rest of ``SNAPSHOT_VERSION_ORDER``.
     """
-    value_cols = ["full_name", "stargazers_count", "forks_count", "language", "created_at", "updated_at", "html_url"]
+    values = ["full_name", "stargazers_count", "forks_count", "language", "created_at", "updated_at", "html_url"]
     return (
         snapshots.groupBy("snapshot_date", "id")
-        .agg(F.max(F.struct(*SNAPSHOT_VERSION_ORDER, *[F.col(c).alias(f"_v_{c}") for c in value_cols])).alias("_best"))
-        .select("snapshot_date", "id", *[F.col(f"_best._v_{c}").alias(c) for c in value_cols])
+        .agg(F.max(F.struct(*SNAPSHOT_VERSION_ORDER)).alias("_best"))
+        .select("snapshot_date", "id", *[F.col(f"_best.{c}").alias(c) for c in values])
     )

@@ -76,14 +76,11 @@ def max_before_in_order(
     """
     chunked = with_offset_chunks(df, chunk_rows)
     ordered_w = Window.partitionBy(key, "_chunk").orderBy("offset")
-    local = (
-        chunked.withColumn("_local_max", F.max(value).over(ordered_w.rowsBetween(Window.unboundedPreceding, -1)))
-        .withColumn("_chunk_max", F.max(value).over(ordered_w.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)))
-        .withColumn("_pos", F.row_number().over(ordered_w))
-    )
-    # Greatest value over all earlier chunks of the key. The carry table holds one
-    # row per (key, chunk): at most keys x chunks rows.
-    carry = local.where(F.col("_pos") == 1).select(
+    local = chunked.withColumn("_local_max", F.max(value).over(ordered_w.rowsBetween(Window.unboundedPreceding, -1)))
+    # Greatest value over all earlier chunks of the key. Chunk maxima come from an
+    # aggregation, so the rows are sorted once; the carry table holds one row per
+    # (key, chunk).
+    carry = chunked.groupBy(key, "_chunk").agg(F.max(value).alias("_chunk_max")).select(
         key,
         "_chunk",
         F.max("_chunk_max")
@@ -93,5 +90,5 @@ def max_before_in_order(
     return (
         local.join(carry, [key, "_chunk"], "left")
         .withColumn(out, F.greatest(F.col("_local_max"), F.col("_carry")))
-        .drop("_local_max", "_carry", "_chunk", "_chunk_max", "_pos")
+        .drop("_local_max", "_carry", "_chunk")
     )

@@ -2,9 +2,10 @@
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
-from repopulse.functions.codec import decode_value, encode_record, id_key, iso_utc_text
-from repopulse.schema import RECORD_FIELDS, REJECTED_LANGUAGES
+from repopulse.functions.codec import decode_value, encode_record, id_key, iso_utc_text, text_member
+from repopulse.schema import RECORD_FIELDS, RECORD_SCHEMA, REJECTED_LANGUAGES
 
 
 def format_records(catalog: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
@@ -48,9 +49,15 @@ def decode_messages(topic: DataFrame, keep: tuple[str, ...] = ("partition", "off
     array), so each value is parsed once: Catalyst cannot push later filters
     beneath a generator's output, which would otherwise re-parse the JSON for
     every field a predicate reads. An unreadable value still yields its row,
-    with every field NULL.
+    with every field NULL. A boolean, object or array in a text field is NULL.
     """
-    return topic.select(*keep, F.inline(F.array(decode_value(F.col("value")))))
+    text = F.col("value").cast("string").alias("_text")
+    parsed = topic.select(*keep, text, F.inline(F.array(decode_value(F.col("value")))))
+    fields = [
+        text_member(f.name, F.col(f.name), F.col("_text")).alias(f.name) if isinstance(f.dataType, StringType) else F.col(f.name)
+        for f in RECORD_SCHEMA.fields
+    ]
+    return parsed.select(*keep, *fields)
 
 
 def is_accepted(language: Column = None, id_col: Column = None) -> Column:

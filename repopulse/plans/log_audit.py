@@ -32,18 +32,10 @@ def partition_summary(topic: DataFrame) -> DataFrame:
 def repeated_messages(topic: DataFrame) -> DataFrame:
     """Groups of messages with identical key and value bytes, with their number of copies.
 
-    A 64-bit hash of (key, value) finds candidate groups first, so only
-    messages whose hash repeats are shuffled with their payload; the exact
-    grouping on the bytes then removes hash collisions. NULL matches only NULL.
+    One read and one shuffle; copies are counted before it, so a message
+    repeated very often does not gather in one task. NULL matches only NULL.
     """
-    hashed = topic.select("key", "value", F.xxhash64("key", "value").alias("_h"))
-    repeated_hashes = hashed.groupBy("_h").count().where(F.col("count") > 1).select("_h")
-    candidates = hashed.join(repeated_hashes, "_h", "left_semi")
-    return (
-        candidates.groupBy("key", "value")
-        .agg(F.count(F.lit(1)).alias("copies"))
-        .where(F.col("copies") > 1)
-    )
+    return topic.groupBy("key", "value").agg(F.count(F.lit(1)).alias("copies")).where(F.col("copies") > 1)
 
 
 def decode_audit(topic: DataFrame) -> DataFrame:

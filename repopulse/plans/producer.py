@@ -59,11 +59,11 @@ def publish_trending(
 ) -> DataFrame:
     """Publish the top ``k`` popular new repositories as keyed messages, in rank order.
 
-    Returns ``rank``, ``key`` and ``value`` of the published messages.
+    Returns ``rank``, ``key`` and ``value`` of the published messages, read from the topic.
     """
     messages = trending_messages(trending_top_k(catalog, as_of, min_stars, days, k))
-    append_to_topic(messages, topic_path, F.col("rank") - 1, topic, partitions, fmt, **options)
-    return messages.select("rank", "key", "value")
+    published = append_to_topic(messages, topic_path, F.col("rank") - 1, topic, partitions, fmt, **options)
+    return published.select((F.col("sequence") + 1).cast("int").alias("rank"), "key", "value")
 
 
 def publish_trending_daily(
@@ -80,12 +80,14 @@ def publish_trending_daily(
     """Replay the producer over every snapshot day, appending in (day, rank) order.
 
     The publish sequence is computed per row (days since 1970 times k plus
-    rank), so ordering the whole replay needs no global sort.
+    rank), so ordering the whole replay needs no global sort. Day and rank of
+    the returned messages are read back from it.
     """
     messages = trending_messages(trending_per_snapshot(snapshots, min_stars, days, k))
     sequence = F.datediff(F.col("snapshot_date"), F.lit("1970-01-01").cast("date")).cast("long") * k + F.col("rank") - 1
-    append_to_topic(messages, topic_path, sequence, topic, partitions, fmt, **options)
-    return messages.select("snapshot_date", "rank", "key", "value")
+    published = append_to_topic(messages, topic_path, sequence, topic, partitions, fmt, **options)
+    day = F.date_add(F.lit("1970-01-01").cast("date"), F.floor(F.col("sequence") / k).cast("int"))
+    return published.select(day.alias("snapshot_date"), (F.col("sequence") % k + 1).cast("int").alias("rank"), "key", "value")
 
 
 # --- Reference SQL (DuckDB, over views named after the tables) ---------------

@@ -18,7 +18,7 @@ def append_to_topic(
     fmt: str = "parquet",
     **options,
 ) -> DataFrame:
-    """Append keyed messages to a topic and return them with their offsets.
+    """Append keyed messages to a topic and return what was written, with its ``sequence``.
 
     ``messages`` carries ``key`` and ``value`` (binary); ``sequence`` is a
     non-negative BIGINT that grows in publish order. Offsets continue after
@@ -33,14 +33,14 @@ def append_to_topic(
         # keeps each repository's messages in that order.
         ordered = messages.repartition("key").sortWithinPartitions(sequence)
         ordered.select("key", "value").write.format("kafka").option("topic", topic).options(**options).save()
-        return messages
-    base = _next_offset(messages, path)
+        return messages.withColumn("sequence", sequence)
+    base, now = _next_offset(messages, path, fmt), dt.datetime.now(dt.UTC)
     published = messages.select(
         "*",
         F.lit(topic).alias("topic"),
         F.pmod(F.hash("key"), F.lit(partitions)).cast("int").alias("partition"),
         (F.lit(base) + sequence).cast("long").alias("offset"),
-        wall_clock(dt.datetime.now(dt.UTC)).alias("timestamp"),
+        wall_clock(now).alias("timestamp"),
         F.lit(0).alias("timestampType"),
     )
     # Few files per topic partition, rows in offset order; adaptive execution
@@ -54,14 +54,18 @@ def append_to_topic(
         .options(**options)
         .save(path)
     )
-    return published
+    # Later appends start at a higher offset and carry another time.
+    written = messages.sparkSession.read.schema(published.select(*TOPIC_FIELDS).schema).format(fmt).load(path)
+    return written.where((F.col("offset") >= base) & (F.col("timestamp") == wall_clock(now))).withColumn(
+        "sequence", F.col("offset") - base
+    )
 
 
-def _next_offset(messages: DataFrame, path: str) -> int:
+def _next_offset(messages: DataFrame, path: str, fmt: str) -> int:
     """First free offset of a file topic (0 for a new topic)."""
     spark = messages.sparkSession
     try:
-        existing = spark.read.parquet(path)
+        existing = spark.read.format(fmt).load(path)
     except Exception as err:
         if "PATH_NOT_FOUND" in str(err) or "UNABLE_TO_INFER_SCHEMA" in str(err):
             return 0
