@@ -3,13 +3,16 @@
 A ``LineIndex`` knows for every line key which documents hold it. It consists of
 
 * ``references``: one row per document and distinct key, the exact record;
-* ``counts``: per key the exact number of references, and first and last document;
-* ``filters``: cuckoo filters over the keys, one set per shard.
+* ``keys``: per key the exact number of references, first and last document, and the
+  batch of documents that brought it;
+* ``filters``: cuckoo filters over the keys, one per shard and batch.
 
 When documents come in, the filters tell which of their lines are new for certain;
-only the others are looked up in the counts. When documents leave, their
-references go, the affected keys are counted again, and keys without a reference
-leave the filters. Both return a new index and leave the old one as it was.
+only the others are looked up among the keys. All that prove new enter the batch's
+own filters, also those that an older filter took for another key. When documents
+leave, their references go, the affected keys are counted again, and keys without a
+reference leave the filter of their batch. Both return a new index and leave the old
+one as it was.
 """
 
 import hashlib
@@ -63,8 +66,10 @@ def _counted(references: DataFrame) -> DataFrame:
     return references.groupBy("key").agg(F.count("*").alias("n"), F.min("doc").alias("first"), F.max("doc").alias("last"))
 
 
-def _summed(counts: DataFrame) -> DataFrame:
-    return counts.groupBy("key").agg(F.sum("n").alias("n"), F.min("first").alias("first"), F.max("last").alias("last"))
+def _summed(keys: DataFrame) -> DataFrame:
+    return keys.groupBy("key").agg(
+        F.sum("n").alias("n"), F.min("first").alias("first"), F.max("last").alias("last"), F.min("batch").alias("batch")
+    )
 
 
 def _hashes(keys: pd.Series) -> np.ndarray:
@@ -75,37 +80,39 @@ def _table(filter: bytes) -> np.ndarray:
     return np.frombuffer(filter, np.uint16).reshape(-1, cuckoo.SLOTS)
 
 
-def _probe(keys: pd.DataFrame, filters: pd.DataFrame) -> pd.DataFrame:
-    """The keys of one shard, each with whether a filter may hold it, and a new filter of those that none holds."""
-    if keys.empty:
-        return pd.DataFrame(columns=["shard", "key", "n", "first", "last", "known", "filter"])
+def _probed(keys: pd.DataFrame, filters: pd.DataFrame) -> pd.DataFrame:
+    """The keys of one shard, each with whether a filter may hold it."""
     hashes = _hashes(keys["key"])
     known = np.zeros(len(keys), bool)
     for table in filters["filter"]:
         known |= cuckoo.contains(_table(table), hashes)
-    shard = keys["shard"].iloc[0]
-    new = {"shard": [shard], "filter": [cuckoo.build(hashes[~known]).tobytes()]}
-    return pd.concat([keys.assign(known=known, filter=None), pd.DataFrame(new)], ignore_index=True).astype(
-        {"n": "Int64", "first": "Int64", "last": "Int64", "known": "boolean"}
-    )
+    return keys.drop(columns="shard").assign(known=known)
+
+
+def _built(keys: pd.DataFrame) -> pd.DataFrame:
+    """The filter of one shard's keys of one batch."""
+    return keys[["shard", "batch"]].head(1).assign(filter=cuckoo.build(_hashes(keys["key"])).tobytes())
 
 
 def _removed(filters: pd.DataFrame, keys: pd.DataFrame) -> pd.DataFrame:
-    """One shard's filters without the given keys."""
-    hashes, out = _hashes(keys["key"]), []
-    for filter in filters["filter"]:
-        table = _table(filter).copy()
-        hashes = hashes[~cuckoo.remove(table, hashes)]
-        out.append(table.tobytes())
-    return pd.DataFrame({"shard": filters["shard"], "filter": out})
+    """The filter of one shard and batch without the given keys, which it holds."""
+    table = _table(filters["filter"].iloc[0]).copy()
+    cuckoo.remove(table, _hashes(keys["key"]))
+    return filters.assign(filter=table.tobytes())
 
 
 @dataclass(frozen=True)
 class LineIndex:
     references: DataFrame  # doc bigint, key binary
-    counts: DataFrame  # key binary, n bigint, first bigint, last bigint
-    filters: DataFrame  # shard int, filter binary; several filters per shard
+    keys: DataFrame  # key binary, n bigint, first bigint, last bigint, batch int
+    filters: DataFrame  # shard int, batch int, filter binary
     shards: int
+    batches: int = 0  # inserted so far
+
+    @property
+    def counts(self) -> DataFrame:
+        """Per key the number of documents that hold it, the first and the last of them."""
+        return self.keys.drop("batch")
 
     @classmethod
     def empty(cls, docs: DataFrame, shards: int | None = None) -> "LineIndex":
@@ -115,8 +122,8 @@ class LineIndex:
         table = lambda schema: spark.createDataFrame([], schema)
         return cls(
             table("doc bigint, key binary"),
-            table("key binary, n bigint, first bigint, last bigint"),
-            table("shard int, filter binary"),
+            table("key binary, n bigint, first bigint, last bigint, batch int"),
+            table("shard int, batch int, filter binary"),
             shards or int(spark.conf.get("spark.sql.shuffle.partitions")),
         )
 
@@ -127,25 +134,31 @@ class LineIndex:
         """The index with the lines of ``docs`` added; documents without an id add nothing."""
         docs = docs.select(F.col(id_column).cast("bigint").alias("doc"), F.col(text_column).alias("text"))
         added = saved(_references(docs), "line-references")
-        batch = _counted(added)
-        # Each shard's new keys go through its filters; what they don't hold is new.
+        # Each shard's keys go through its filters; what they don't hold is new.
         probed = saved(
-            batch.select(self._shard(), "key", "n", "first", "last")
+            _counted(added).select(self._shard(), "key", "n", "first", "last")
             .groupBy("shard")
             .cogroup(self.filters.groupBy("shard"))
-            .applyInPandas(_probe, "shard int, key binary, n bigint, first bigint, last bigint, known boolean, filter binary"),
-            "line-filters",
+            .applyInPandas(_probed, "key binary, n bigint, first bigint, last bigint, known boolean"),
+            "line-probes",
+        )
+        batch = F.lit(self.batches)
+        new = probed.where("NOT known").drop("known").withColumn("batch", batch)
+        known = probed.where("known").drop("known").withColumn("batch", F.lit(None).cast("int"))
+        merged = _summed(known.unionByName(self.keys.join(known.select("key"), "key", "left_semi")))
+        merged = merged.withColumn("batch", F.coalesce("batch", batch))  # without one, a filter was mistaken
+        untouched = self.keys.join(known.select("key"), "key", "left_anti")
+        keys = saved(new.unionByName(merged).unionByName(untouched), "line-counts")
+        filters = (
+            keys.where(F.col("batch") == batch).select(self._shard(), "batch", "key")
+            .groupBy("shard", "batch").applyInPandas(_built, "shard int, batch int, filter binary")
         )
-        keys = probed.where("filter IS NULL")
-        known = keys.where("known").select("key", "n", "first", "last")
-        merged = _summed(known.unionByName(self.counts.join(known.select("key"), "key", "left_semi")))
-        untouched = self.counts.join(known.select("key"), "key", "left_anti")
-        counts = keys.where("NOT known").select("key", "n", "first", "last").unionByName(merged).unionByName(untouched)
         return LineIndex(
             self.references.unionByName(added),
-            saved(counts, "line-counts"),
-            self.filters.unionByName(probed.where("filter IS NOT NULL").select("shard", "filter")),
+            keys,
+            self.filters.unionByName(saved(filters, "line-filters")),
             self.shards,
+            self.batches + 1,
         )
 
     def delete(self, doc_ids: DataFrame) -> "LineIndex":
@@ -153,13 +166,15 @@ class LineIndex:
         gone = doc_ids.select(F.col(doc_ids.columns[0]).cast("bigint").alias("doc")).distinct()
         affected = saved(self.references.join(gone, "doc", "left_semi").select("key").distinct(), "line-keys")
         references = saved(self.references.join(gone, "doc", "left_anti"), "line-references")
-        again = saved(_counted(references.join(affected, "key", "left_semi")), "line-counts")
-        unused = affected.join(again, "key", "left_anti").select(self._shard(), "key")
+        batches = self.keys.select("key", "batch")
+        again = saved(_counted(references.join(affected, "key", "left_semi")).join(batches, "key"), "line-counts")
+        unused = batches.join(affected.join(again, "key", "left_anti"), "key").select(self._shard(), "batch", "key")
         filters = (
-            self.filters.groupBy("shard").cogroup(unused.groupBy("shard")).applyInPandas(_removed, "shard int, filter binary")
+            self.filters.groupBy("shard", "batch").cogroup(unused.groupBy("shard", "batch"))
+            .applyInPandas(_removed, "shard int, batch int, filter binary")
         )
-        counts = self.counts.join(affected, "key", "left_anti").unionByName(again)
-        return LineIndex(references, saved(counts, "line-counts"), saved(filters, "line-filters"), self.shards)
+        keys = self.keys.join(affected, "key", "left_anti").unionByName(again)
+        return LineIndex(references, saved(keys, "line-counts"), saved(filters, "line-filters"), self.shards, self.batches)
 
     def deduplicate(self, docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
         """``docs`` with the lines removed that an indexed document of smaller id holds too.

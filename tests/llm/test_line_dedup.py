@@ -1,9 +1,11 @@
 """Line removal against a plain search, and insertion and deletion against a fresh index."""
 
+import hashlib
 import random
 import re
 
 import numpy as np
+import pytest
 
 from repopulse.llm import cuckoo
 from repopulse.llm.line_dedup import LineIndex
@@ -65,6 +67,21 @@ def test_documents_come_and_go(spark):
     assert rows(index.deduplicate(df)) == searched(docs)
 
 
+@pytest.mark.parametrize("gone", [1, 2])
+def test_lines_that_a_filter_confuses(spark, gone):
+    made_up = [f"made-up line {i}" for i in range(300_000)]
+    hashes = np.array([int.from_bytes(hashlib.md5(x.encode()).digest()[:8], "little") for x in made_up], np.uint64)
+    alike = np.flatnonzero(cuckoo.contains(cuckoo.build(hashes[:1]), hashes))[:2]
+    lines = {i + 1: made_up[at] for i, at in enumerate(alike)}
+    assert len(lines) == 2
+    left = 3 - gone
+    docs = [(1, lines[1], "x", 1), (2, lines[2], "x", 1), (3, lines[left], "x", 1)]
+    one = lambda i: spark.createDataFrame([docs[i - 1]], SCHEMA)
+    index = LineIndex.empty(one(1), shards=1).insert(one(1)).insert(one(2)).delete(one(gone)).insert(one(3))
+    assert [tuple(r)[1:] for r in index.counts.collect()] == [(2, left, 3)]
+    assert rows(index.deduplicate(one(left).union(one(3)))) == [(left, lines[left], 1, 0), (3, "", 1, 1)]
+
+
 def test_cuckoo_filters():
     keys = np.random.default_rng(1).integers(0, 2**63, 60_000).astype(np.uint64)
     table = cuckoo.build(keys[:50_000])
