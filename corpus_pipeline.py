@@ -27,9 +27,17 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, folder: str) -> Da
 
 
 def keep_one_of_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """One document of each class of near copies: the one with the smallest id. Rows without an id stay."""
-    others = near_dedup.near_duplicate_classes(docs).where("doc_id <> class_id").select("doc_id")
-    return docs.join(others, "doc_id", "left_anti")
+    """One document of each class of near copies: the one with the smallest id. Rows without an id stay.
+
+    Each row is a document of its own, also where several share an id.
+    """
+    # The numbers are written down, as another read of the documents could number them differently.
+    rows = saved(docs.withColumn("__row", F.monotonically_increasing_id()), "numbered-documents")
+    named = rows.where("doc_id IS NOT NULL")
+    classes = near_dedup.near_duplicate_classes(named, "__row").join(named.select("__row", "doc_id"), "__row")
+    first = classes.groupBy("class_id").agg(F.min(F.struct("doc_id", "__row")).alias("first")).select("first.__row")
+    kept = first.unionByName(rows.where("doc_id IS NULL").select("__row"))
+    return rows.join(kept, "__row", "left_semi").select(*docs.columns)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
