@@ -3,7 +3,8 @@
 Every rule is a pattern plus the words that any address it matches must contain.
 The rule is filed under the one of them that is rarest among the addresses at
 hand. The words of an address then fetch the few rules that might match, and only
-those run their pattern.
+those run their pattern. Rules without words are filed under the empty word, which
+every address has, and run on all.
 """
 
 import re
@@ -64,12 +65,12 @@ def judged(pages: DataFrame, rules: list[Rule], id_column: str = "page_id", url_
     host, path = host_and_path(F.col(url_column))
     pages = pages.select(F.col(id_column).alias("id"), host.alias("host"), path.alias("path"))
     places = pages.where("host != ''").select("host", "path").distinct()
-    words = F.array_distinct(F.split(F.lower(F.concat("host", "path")), "[^a-z0-9]+"))
+    words = F.array_union(F.split(F.lower(F.concat("host", "path")), "[^a-z0-9]+"), F.array(F.lit("")))
     placed = saved(places.select("host", "path", words.alias("words")), "page-places")
 
     spark = pages.sparkSession
     book = spark.createDataFrame(
-        [(r.name, r.action, r.pattern, list(r.words), r.rank) for r in rules],
+        [(r.name, r.action, r.pattern, list(r.words) or [""], r.rank) for r in rules],
         "rule string, action string, pattern string, words array<string>, rank int",
     )
     filed = book.select("*", F.explode("words").alias("word")).drop("words")

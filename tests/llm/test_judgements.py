@@ -85,3 +85,11 @@ def test_url_rules(spark):
     }
     assert url_filter.judged(pages, []).where("verdict = 'allow'").count() == 10
     assert url_filter.judged(pages.limit(0), rules).count() == 0
+
+
+def test_url_rules_without_words(spark):
+    urls = ["http://a.example.com/~b", "http://a.example.com/b", "http://shop.пример.рф/x", "http://пример.com/x"]
+    pages = spark.createDataFrame(list(enumerate(urls)), "page_id bigint, url string")
+    rules = [url_filter.Rule("home pages", "block", "/~", (), 1), url_filter.site_rule("block", "пример.рф/"), url_filter.word_rule("casino")]
+    found = {r["page_id"]: r["rule"] for r in url_filter.judged(pages, rules).collect()}
+    assert found == {0: "home pages", 1: None, 2: "пример.рф/", 3: None}
