@@ -10,7 +10,9 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from repopulse.llm import bpe, chat, decontamination, line_dedup, near_dedup, quality_rules, site_quality, toxicity, url_filter
+from repopulse.llm import (
+    bpe, chat, decontamination, infilling, line_dedup, near_dedup, quality_rules, repetition, simhash, site_quality, toxicity, url_filter,
+)
 from repopulse.llm import token_counts as counts
 from repopulse.sources.workspace import new_work_dir
 
@@ -112,3 +114,32 @@ def document_tokens(spark: SparkSession, folder: str) -> DataFrame:
     cache = new_work_dir(spark, "token-counts")
     out = counts.count_tokens(_table(spark, folder, "documents"), vocabulary("byte_bpe_50k.json"), cache)
     return out.withColumn("over_limit", F.col("n_tokens") > MAX_TOKENS)
+
+
+def similar_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
+    """Fingerprint of every document, and the group of documents with fingerprints close to it."""
+    out = simhash.fingerprint_components(_table(spark, folder, "documents"))
+    return out.withColumn("fingerprint", F.lpad(F.lower(F.hex("fingerprint")), 16, "0"))
+
+
+def infilling_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Documents rearranged for fill-in-the-middle training: cuts, and digests of the result and of the text rebuilt from it."""
+    out = infilling.fill_in_middle(_table(spark, folder, "documents"))
+    return out.select(
+        "doc_id", F.col("lines").alias("n"), "form", "prefix_chars", "middle_chars",
+        _sha256(F.col("output")).alias("output_sha256"), _sha256(infilling.restored(F.col("form"), F.col("output"))).alias("restored_sha256"),
+    )
+
+
+def repeated_passages(docs: DataFrame) -> DataFrame:
+    """Periodic runs of words per document, the longest one, and a digest of the text without the repetition."""
+    out = repetition.periodic_runs(docs)
+    longest = F.array_max(F.transform("runs", lambda r: F.struct(r["length"].alias("length"), (-r["start"]).alias("first"), (-r["period"]).alias("finest"), r["start"].alias("start"), r["period"].alias("period"))))
+    out = out.withColumn("longest", longest)
+    length, start, period = (F.col("longest")[c] for c in ("length", "start", "period"))
+    listed = F.transform("runs", lambda r: F.concat(r["start"].cast("string"), F.lit(","), r["length"].cast("string"), F.lit(","), r["period"].cast("string"), F.lit("\n")))
+    return out.select(
+        "doc_id", F.size("runs").cast("long").alias("n_runs"), start.alias("start"), length.alias("length"), period.alias("period"),
+        F.expr("1000 * longest.length div longest.period").alias("exponent_milli"),
+        _sha256(F.array_join(listed, "")).alias("runs_sha256"), _sha256(F.col("collapsed")).alias("collapsed_sha256"),
+    )
