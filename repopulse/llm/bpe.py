@@ -81,17 +81,13 @@ def encode_documents(
     def encode_whole(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known = encoder(vocabulary)
         for batch in slices(batches, "text"):
-            ids = known.encode_batch(batch.column("text").to_pylist())
-            yield pa.record_batch(
-                [batch.column("id"), pa.array(ids, pa.list_(pa.int32())), pa.array(known.decode_batch(ids), pa.string())],
-                ["id", "token_ids", "decoded"],
-            )
+            ids = known.encode_column(batch.column("text"))
+            yield pa.record_batch([batch.column("id"), ids, known.decode_column(ids)], ["id", "token_ids", "decoded"])
 
     def encode_leaves(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known = encoder(vocabulary)
         for batch in slices(batches, "text"):
-            ids = known.encode_batch(batch.column("text").to_pylist())
-            yield batch.append_column("token_ids", pa.array(ids, pa.list_(pa.int32())))
+            yield batch.append_column("token_ids", known.encode_column(batch.column("text")))
 
     def join_document(rows: pd.DataFrame) -> pd.DataFrame:
         known = encoder(vocabulary)

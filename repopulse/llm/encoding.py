@@ -5,10 +5,15 @@ so a text splits there into pieces that encode independently. Words repeat, henc
 a bounded table of encoded pieces replaces most of the encoding work.
 """
 
+import json
 import re
-from functools import lru_cache
-from itertools import chain
+from functools import lru_cache, reduce
+from itertools import chain, islice
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+import regex
 from tokenizers import Tokenizer
 
 #: Pieces a worker keeps before it starts the table afresh; about 40 MB.
@@ -22,6 +27,9 @@ _UNUSUAL_SPACE = re.compile(r"[\x0b\x0c\x1c-\x1f\x85\xa0 ᠎ -​   
 #: One word of Latin letters: always a single unit for the merges, and already in composed form.
 _PLAIN_WORD = re.compile(r" ?[A-Za-zÀ-ÖØ-öø-ÿ]+").fullmatch
 _PROBES = ["Hello", " hello", "naïve", " ÉTUDE", "straße", "x", " interwovenly"]
+#: Letters, digits and punctuation that are in composed form and keep their kind in lower case.
+_PLAIN_PIECE = re.compile(r"[!-~À-ÖØ-öø-ÿ]+").fullmatch
+_PIECE_PROBES = ["it's", "'LL", "(naïve),", "ÉTUDE-12.5!?", "a1b22", "don't've", "__x__"]
 
 
 def _byte_letters() -> dict[int, str]:
@@ -52,6 +60,14 @@ class PieceEncoder:
         self._lowers = whole("AB") == whole("ab")
         self._direct = all(self._word(w) == whole(w) for w in _PROBES)
         self._words = [self.tokenizer.id_to_token(i) or "" for i in range(self.tokenizer.get_vocab_size())]
+        self._written = pa.array(self._words, pa.string())
+        self._encoded: dict[str, bytes] = {"": b""}  # token ids of pieces and words, as the bytes of 32-bit numbers
+        self._parts = self._word_pattern()
+        if self._parts and not all(self._by_words(p) == np.array(whole(p), np.int32).tobytes() for p in _PIECE_PROBES):
+            self._parts = None
+        specials = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
+        #: Texts that hold any of these are encoded in one piece.
+        self._unsplittable = ["\x0b", "\x0c", *(t.lower() if self._lowers else t for t in specials)]
 
     def _whole(self, texts: list[str]) -> list[list[int]]:
         return [e.ids for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
@@ -98,6 +114,76 @@ class PieceEncoder:
             if len(known) > MAX_PIECES:
                 known.clear()
 
+    def _word_pattern(self):
+        """The vocabulary's own rule for splitting a text into words, if it is a pattern."""
+        steps = json.loads(self.tokenizer.to_str())["pre_tokenizer"] or {}
+        patterns = [s["pattern"].get("Regex") for s in steps.get("pretokenizers", [steps]) if s.get("type") == "Split"]
+        return regex.compile(patterns[0]).findall if self._direct and self._drops_space and len(patterns) == 1 and patterns[0] else None
+
+    def _by_words(self, piece: str) -> bytes:
+        """Token ids of a plain piece, each of its words looked up or merged directly."""
+        known, out = self._encoded, []
+        for word in self._parts(piece.lower() if self._lowers else piece):
+            ids = known.get(word)
+            if ids is None:
+                ids = known[word] = np.array(self._word(word), np.int32).tobytes()
+            out.append(ids)
+        return b"".join(out)
+
+    def _of_pieces(self, pieces: list[str]) -> list[bytes]:
+        """Token ids of pieces without white space."""
+        known = self._encoded
+        if len(known) > MAX_PIECES:  # the oldest half goes
+            for key in list(islice(known, len(known) // 2)):
+                del known[key]
+            known[""] = b""
+        found = list(map(known.get, pieces))
+        odd = []
+        for i, ids in enumerate(found):
+            if ids is None:
+                piece = pieces[i]
+                if self._parts and _PLAIN_PIECE(piece):
+                    ids = found[i] = self._by_words(piece)
+                    if len(piece) <= MAX_KEPT_CHARS:
+                        known[piece] = ids
+                else:
+                    odd.append(i)
+        for i, ids in zip(odd, self._whole([pieces[i] for i in odd])):
+            found[i] = np.array(ids, np.int32).tobytes()
+        return found
+
+    def encode_column(self, texts: pa.Array) -> pa.ListArray:
+        """Token ids of each text of a string column; a null text has none.
+
+        Where white space doesn't matter to the vocabulary, each distinct piece of the column is looked up once.
+        """
+        if not self._drops_space:
+            return pa.array(self.encode_batch(texts.to_pylist()), pa.list_(pa.int32()))
+        texts = pc.fill_null(texts, "")
+        lowered = pc.ascii_lower(texts) if self._lowers else texts
+        whole = reduce(pc.or_, [pc.match_substring(lowered, x) for x in self._unsplittable])
+        pieces = pc.ascii_split_whitespace(pc.if_else(whole, "", lowered))
+        coded = pieces.flatten().dictionary_encode()
+        found = self._of_pieces(coded.dictionary.to_pylist())
+        ends = np.cumsum([0, *map(len, found)]) // 4
+        ids = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.frombuffer(b"".join(found), np.int32)))
+        sizes = np.diff(ends)[coded.indices.to_numpy()]
+        ends = np.append(0, np.cumsum(sizes))[pieces.offsets.to_numpy()]
+        out = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), ids.take(coded.indices).flatten())
+        at = np.flatnonzero(whole.to_numpy(zero_copy_only=False))
+        if len(at):
+            rows = np.arange(len(out))
+            rows[at] = len(out) + np.arange(len(at))
+            out = pa.concat_arrays([out, pa.array(self._whole(texts.take(pa.array(at)).to_pylist()), out.type)]).take(pa.array(rows))
+        return out
+
+    def decode_column(self, ids: pa.ListArray) -> pa.Array:
+        """The texts that the tokenizer gives back for a column of token ids."""
+        if self.tokenizer.decoder is None:
+            written = pa.ListArray.from_arrays(ids.offsets, self._written.take(ids.values))
+            return pc.binary_join(written, " ")
+        return pa.array(self.decode_batch(ids.to_pylist()), pa.string())
+
     def encode(self, text: str | None) -> list[int]:
         return self.encode_batch([text])[0]
 

@@ -37,10 +37,9 @@ def mixed(h: np.ndarray) -> np.ndarray:
     return h ^ (h >> np.uint64(31))
 
 
-def _powers(n: int, base: int) -> np.ndarray:
-    out = np.full(n, base, np.uint64)
-    out[:1] = 1
-    return np.cumprod(out, dtype=np.uint64)
+#: A random-looking value for each byte at each of the first places in a word.
+_PLACES = 64
+_AT_PLACE = mixed(np.arange(1, 256 * _PLACES + 1, dtype=np.uint64) * np.uint64(_BASE))
 
 
 def word_hashes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -61,10 +60,14 @@ def word_hashes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     touching = np.unique(touching[inside[touching] & inside[touching + 1]]) if len(data) else touching[:0]
     starts, ends = np.flatnonzero(change & inside[1:]), np.flatnonzero(change & inside[:-1])
     starts, ends = np.sort(np.concatenate([starts, touching])), np.sort(np.concatenate([ends, touching]))
-    # A word's hash is its polynomial, taken from running sums and moved to power zero.
-    powers, inverse = _powers(len(data), _BASE), _powers(len(data), pow(_BASE, -1, 1 << 64))
-    sums = np.concatenate([[np.uint64(0)], np.cumsum((data.astype(np.uint64) + np.uint64(1)) * powers, dtype=np.uint64)])
-    hashes = mixed((sums[ends] - sums[starts]) * inverse[starts]) if len(data) else np.zeros(0, np.uint64)
+    # A word's hash adds up its bytes, each mixed with its place first, so that long words don't cancel out.
+    sizes = ends - starts
+    first = np.cumsum(sizes) - sizes
+    place = np.arange(sizes.sum()) - np.repeat(first, sizes)
+    values = _AT_PLACE[place % _PLACES * 256 + data[np.repeat(starts - first, sizes) + np.arange(len(place))]]
+    far = np.flatnonzero(place >= _PLACES)
+    values[far] = mixed(values[far] + (place[far] // _PLACES).astype(np.uint64))
+    hashes = np.add.reduceat(values, first) if len(first) else np.zeros(0, np.uint64)
     return hashes, np.searchsorted(starts, edges)
 
 

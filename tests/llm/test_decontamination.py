@@ -50,3 +50,12 @@ def test_empty_tables(spark):
     items = spark.createDataFrame([(1, "some words")], "item_id bigint, text string")
     assert contaminated_documents(docs.limit(0), items).count() == 0
     assert [tuple(r)[:3] for r in contaminated_documents(docs, items.limit(0)).collect()] == [(1, 2, 0)]
+
+
+def test_very_long_words_stay_apart(spark):
+    """Two words whose letters balance each other out in every power of two."""
+    parity = [i.bit_count() % 2 for i in range(1024)]
+    one, other = ("".join(letters[p] for p in parity) for letters in ("ab", "ba"))
+    docs = spark.createDataFrame([(1, f"x {one} y"), (2, f"x {other} y")], "doc_id bigint, text string")
+    items = spark.createDataFrame([(7, other)], "item_id bigint, text string")
+    assert {r["doc_id"]: r["n_hit"] for r in contaminated_documents(docs, items).collect()} == {1: 0, 2: 1}

@@ -3,6 +3,7 @@
 import os
 import random
 
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
@@ -11,6 +12,7 @@ from repopulse.llm.encoding import PieceEncoder
 from repopulse.llm.token_counts import count_tokens
 
 FILES = ["word_bpe_49k.json", "byte_bpe_50k.json"]
+PLAIN = ["it", "'S", "'ve", " ", "(", "),", "_", "12", "Ñandú", "the", "-", "÷", "\n", "İ", "<|ENDOFTEXT|>", "<|endoftext|>", "\x0b", "<|"]
 PARTS = ["a", "B", "é", "É", " ", "  ", "\n", "'s", "'", "!!", "1", "Σ", "é", "́", "\xa0", "İ", "中", "😀", "the", "inter", "'LL", "tion", "<|endoftext|>"]
 
 
@@ -26,12 +28,16 @@ def made_up_texts(n: int, parts: list[str], longest: int) -> list[str]:
 @pytest.mark.parametrize("name", FILES)
 def test_pieces_encode_like_whole_texts(name):
     ours, theirs = PieceEncoder(path(name)), Tokenizer.from_file(path(name))
-    texts = made_up_texts(3000, PARTS, 30)
+    texts = made_up_texts(3000, PARTS, 30) + made_up_texts(3000, PLAIN, 30)
     want = [e.ids for e in theirs.encode_batch(texts, add_special_tokens=False)]
     assert ours.encode_batch(texts) == want
     assert ours.count_batch(texts) == [len(ids) for ids in want]
     assert ours.decode_batch(want) == theirs.decode_batch(want, skip_special_tokens=False)
     assert ours.encode_batch([None, ""]) == [[], []]
+    column = ours.encode_column(pa.array(texts))
+    assert column.to_pylist() == want
+    assert ours.decode_column(column).to_pylist() == theirs.decode_batch(want, skip_special_tokens=False)
+    assert ours.encode_column(pa.array([None, "", " \n"])).to_pylist() == [[], [], ours.encode(" \n")]
 
 
 @pytest.mark.parametrize("name", FILES)
