@@ -14,7 +14,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from repopulse.plans import catalog_analytics, history, ingest, log_audit, producer, reports
+from repopulse.plans import catalog_analytics, history, ingest, log_audit, producer, publication, replay, reports, versions
 from repopulse.sources.sinks import write_snapshot
 from repopulse.sources.tables import catalog_scan as _catalog_scan
 from repopulse.sources.tables import read_table
@@ -135,6 +135,14 @@ def rejected_messages(spark: SparkSession, source_dir: str, out_dir: str | None
     return write_snapshot(ingest.rejected_messages(_topic(spark, source_dir)), path)
 
 
+def replay_rejected(spark: SparkSession, source_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Repair rejected messages and write the keyed table with them; the rest goes to quarantine, with its reason."""
+    work = out_dir or new_work_dir(spark, "replay")
+    topic, catalog = _topic(spark, source_dir), _catalog(spark, source_dir)
+    write_snapshot(replay.still_rejected(topic, catalog), f"{work}/quarantine")
+    return write_snapshot(replay.replayed_state(topic, catalog), f"{work}/repositories")
+
+
 # --- reports -------------------------------------------------------------
 
 
@@ -216,9 +224,19 @@ def star_history_daily(spark: SparkSession, source_dir: str) -> DataFrame:
     return log_audit.star_history_daily(_topic(spark, source_dir))
 
 
+def publication_audit(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Whether each day's trending repositories reached the topic and the keyed table."""
+    return publication.publication_audit(_snapshots(spark, source_dir), _topic(spark, source_dir), _state(spark, source_dir))
+
+
 # --- history -------------------------------------------------------------------
 
 
+def state_history(spark: SparkSession, source_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Every version of every record with the period in which it held, stored as a table."""
+    return versions.write_history(versions.state_history(_topic(spark, source_dir)), out_dir or new_work_dir(spark, "state-history"))
+
+
 def state_change_feed(spark: SparkSession, source_dir: str) -> DataFrame:
     """Accepted messages labelled as insert, update or language change."""
     return history.state_change_feed(_topic(spark, source_dir))

@@ -92,3 +92,33 @@ def max_before_in_order(
         .withColumn(out, F.greatest(F.col("_local_max"), F.col("_carry")))
         .drop("_local_max", "_carry", "_chunk")
     )
+
+
+def min_after_in_order(
+    df: DataFrame,
+    key: str,
+    value: str,
+    order: list[str],
+    chunk_rows: int = CHUNK_ROWS,
+    out: str = "min_after",
+) -> DataFrame:
+    """Add ``out``: the smallest ``value`` among later rows of the same ``key`` in ``order``.
+
+    ``order`` must start with ``offset``. NULL for each key's last row. Each chunk
+    is read backwards, so that the window's frame only ever grows.
+    """
+    chunked = with_offset_chunks(df, chunk_rows)
+    backwards = Window.partitionBy(key, "_chunk").orderBy(*[F.col(c).desc() for c in order])
+    whole_chunk = backwards.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    local = (
+        chunked.withColumn("_local_min", F.min(value).over(backwards.rowsBetween(Window.unboundedPreceding, -1)))
+        .withColumn("_chunk_min", F.min(value).over(whole_chunk))
+        .withColumn("_pos", F.row_number().over(backwards))
+    )
+    later_chunks = Window.partitionBy(key).orderBy(F.desc("_chunk")).rowsBetween(Window.unboundedPreceding, -1)
+    carry = local.where(F.col("_pos") == 1).select(key, "_chunk", F.min("_chunk_min").over(later_chunks).alias("_carry"))
+    return (
+        local.join(carry, [key, "_chunk"], "left")
+        .withColumn(out, F.least("_local_min", "_carry"))
+        .drop("_local_min", "_carry", "_chunk", "_chunk_min", "_pos")
+    )
