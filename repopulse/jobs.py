@@ -341,6 +341,18 @@ def compact_state(spark: SparkSession, source_dir: str, out_dir: str | None = No
     return keyed_table(spark, table_path, snapshots)
 
 
+def live_reports(spark: SparkSession, source_dir: str, out_dir: str | None = None, as_of=REPORT_DATE) -> DataFrame:
+    """Run the live ingest until the topic is read, and return both reports as of then."""
+    from repopulse.streaming import live
+
+    running = live.start(spark, source_dir, out_dir or new_work_dir(spark, "live-reports"), glob=_TOPIC_GLOB)
+    try:
+        running.catch_up()
+        return running.reports(as_of)
+    finally:
+        running.stop()
+
+
 def stream_console(spark: SparkSession, source_dir: str, out_dir: str | None = None) -> DataFrame:
     """Print accepted records of the topic stream; returns the records the stream printed."""
     from repopulse.streaming.ingest import run_console

@@ -29,6 +29,8 @@ LOG_COLUMNS_DDL = (
 LOG_COLUMNS = ["partition", "offset", *RECORD_FIELDS]
 # The stored log also carries the time of the micro-batch that wrote each row.
 STORED_LOG_DDL = LOG_COLUMNS_DDL + ", ingested_at TIMESTAMP"
+#: How far the clock of a restarted stream may lag behind that of the run before: an hour, in microseconds.
+CLOCK_SLACK = 3_600_000_000
 
 
 def accepted_stream(topic: DataFrame) -> DataFrame:
@@ -109,66 +111,71 @@ def read_log(spark: SparkSession, table_path: str) -> DataFrame:
 
 
 def _stored_log(spark: SparkSession, table_path: str) -> DataFrame:
-    return spark.read.schema(STORED_LOG_DDL).parquet(table_path)
+    """The log's finished micro-batches; empty before the stream has made the table."""
+    try:
+        return spark.read.schema(STORED_LOG_DDL).parquet(table_path)
+    except Exception as err:
+        if "PATH_NOT_FOUND" in str(err):
+            return spark.createDataFrame([], STORED_LOG_DDL)
+        raise
 
 
-def _latest_snapshot(spark: SparkSession, snapshot_dir: str | None) -> tuple[str | None, set[str]]:
-    """Folder of the snapshot that covers most log files, and these files."""
+def _latest_snapshot(spark: SparkSession, snapshot_dir: str | None) -> tuple[str, int] | None:
+    """Folder of the newest snapshot, and the time of the last micro-batch in it (microseconds since 1970)."""
     if snapshot_dir is None:
-        return None, set()
+        return None
     try:
-        runs = spark.read.schema("file STRING, files BIGINT, run STRING").parquet(f"{snapshot_dir}/covered")
+        runs = spark.read.schema("run STRING, covered BIGINT").parquet(f"{snapshot_dir.rstrip('/')}/runs")
     except Exception as err:
         if "PATH_NOT_FOUND" in str(err):
-            return None, set()
+            return None
         raise
-    newest = runs.select("files", "run").distinct().orderBy(F.desc("files"), "run").first()
-    covered = runs.where((F.col("files") == newest["files"]) & (F.col("run") == newest["run"]))
-    return f"{snapshot_dir.rstrip('/')}/rows/run={newest['run']}", {r["file"] for r in covered.select("file").collect()}
+    newest = runs.orderBy(F.desc("covered"), "run").first()
+    return newest and (f"{snapshot_dir.rstrip('/')}/rows/run={newest['run']}", newest["covered"])
+
 
+def _folded(spark: SparkSession, log: DataFrame, snapshot: tuple[str, int] | None) -> DataFrame:
+    """Rows that hold every id's last message: a snapshot and the log since then, or the whole log.
 
-def _uncovered(spark: SparkSession, table_path: str, snapshot_dir: str | None) -> tuple[DataFrame, set[str], set[str]]:
-    """Snapshot rows plus the rows of all log files it doesn't cover; the covered and the further files."""
-    folder, covered = _latest_snapshot(spark, snapshot_dir)
-    log = _stored_log(spark, table_path)
-    if folder is None:
-        return log.select(*LOG_COLUMNS), set(), set(log.inputFiles())
-    rows = spark.read.schema(LOG_COLUMNS_DDL).parquet(folder)
-    further = set(log.inputFiles()) - covered
-    if further:
-        rows = rows.unionByName(spark.read.schema(STORED_LOG_DDL).parquet(*sorted(further)).select(*LOG_COLUMNS))
-    return rows, covered, further
+    The log is read from ``CLOCK_SLACK`` before the snapshot's last micro-batch on. Rows that both
+    hold do no harm, since the upsert takes the same one either way.
+    """
+    if snapshot is None:
+        return log.select(*LOG_COLUMNS)
+    folder, covered = snapshot
+    since = log.where(F.col("ingested_at") >= F.timestamp_micros(F.lit(covered - CLOCK_SLACK)))
+    return spark.read.schema(LOG_COLUMNS_DDL).parquet(folder).unionByName(since.select(*LOG_COLUMNS))
 
 
 def keyed_table(spark: SparkSession, table_path: str, snapshot_dir: str | None = None) -> DataFrame:
     """The keyed table: one row per id, holding its last accepted message.
 
-    Without a snapshot folder the whole log goes through the upsert. With
-    one, the newest compacted snapshot is combined with the log files it
-    doesn't cover, so the upsert only reads what compaction has not folded yet.
+    Without a snapshot folder the whole log goes through the upsert. With one, the
+    newest compacted snapshot is combined with the log since then. The result shows the
+    micro-batches finished by now, and stays at that state while a stream writes on.
     """
-    source, _, _ = _uncovered(spark, table_path, snapshot_dir)
-    return latest_per_key(source, "id", ARRIVAL_ORDER, RECORD_FIELDS[1:]).select(*RECORD_FIELDS)
+    rows = _folded(spark, _stored_log(spark, table_path), _latest_snapshot(spark, snapshot_dir))
+    return latest_per_key(rows, "id", ARRIVAL_ORDER, RECORD_FIELDS[1:]).select(*RECORD_FIELDS)
 
 
 def compact(spark: SparkSession, table_path: str, snapshot_dir: str) -> str | None:
     """Fold the log into a new keyed snapshot; returns its folder (the last one's if nothing is new, None for an empty log).
 
-    The snapshot holds one row per id with its partition and offset, so other
-    log rows still compete with it in arrival order. The log files it covers
-    are listed beside it, and written last: a snapshot counts once its list is
-    there. Nothing is overwritten, and earlier snapshots stay for their readers.
+    The snapshot holds one row per id with its partition and offset, so other log rows
+    still compete with it in arrival order. It counts once its line in ``runs`` is
+    written, which comes last. Nothing is overwritten, and earlier snapshots stay for
+    their readers.
     """
-    source, covered, further = _uncovered(spark, table_path, snapshot_dir)
-    if not further:
-        return _latest_snapshot(spark, snapshot_dir)[0]
+    log, latest = _stored_log(spark, table_path), _latest_snapshot(spark, snapshot_dir)
+    newest = log.agg(F.unix_micros(F.max("ingested_at"))).first()[0]
+    if newest is None or latest and newest <= latest[1]:
+        return latest and latest[0]
     run = uuid.uuid4().hex
     path = f"{snapshot_dir.rstrip('/')}/rows/run={run}"
-    folded = latest_per_key(source, "id", ARRIVAL_ORDER, ["partition", "offset", *RECORD_FIELDS[1:]])
+    folded = latest_per_key(_folded(spark, log, latest), "id", ARRIVAL_ORDER, ["partition", "offset", *RECORD_FIELDS[1:]])
     folded.select(*LOG_COLUMNS).write.parquet(path)
-    files = covered | further
-    listed = spark.createDataFrame([(f,) for f in sorted(files)], "file STRING")
-    listed.coalesce(1).write.parquet(f"{snapshot_dir.rstrip('/')}/covered/files={len(files)}/run={run}")
+    line = spark.range(1).select(F.lit(run).alias("run"), F.lit(newest).alias("covered"))
+    line.coalesce(1).write.mode("append").parquet(f"{snapshot_dir.rstrip('/')}/runs")
     return path
 
 

@@ -8,8 +8,9 @@ read. The result does not depend on how the topic is split into micro-batches.
 
 Each micro-batch writes the groups it changed to a fresh folder
 ``<report_path>/batch=<id>/attempt=<uuid>``. A batch that is run again after a
-failure writes another attempt with the same rows; readers take one attempt per
-batch and the newest row per group, and nothing is ever overwritten or deleted.
+failure writes another attempt with the same rows; readers take the newest row per
+group from all of them, so an attempt that was cut short hides nothing. Nothing is
+ever overwritten or deleted.
 
 ``start_report`` starts a report and returns its query, to run until it is stopped;
 the functions named after a report read its current state at any time after the
@@ -74,10 +75,9 @@ def _run(spark: SparkSession, stream_of: Callable[[DataFrame], DataFrame], *args
 
 
 def _current(spark: SparkSession, report_path: str, schema: str, keys: list[str], values: list[str]) -> DataFrame:
-    """The newest row per group, from one attempt of each batch (attempts of a batch hold the same rows)."""
+    """The newest row per group; attempts of one batch hold the same rows, or fewer."""
     written = spark.read.schema(f"{schema}, batch BIGINT, attempt STRING").parquet(report_path)
-    chosen = written.groupBy("batch").agg(F.max("attempt").alias("attempt"))
-    return latest_per_key(written.join(chosen, ["batch", "attempt"], "left_semi"), keys, ["batch"], values)
+    return latest_per_key(written, keys, ["batch"], values)
 
 
 def winners(spark: SparkSession, report_path: str) -> DataFrame:
@@ -141,6 +141,15 @@ WHERE CASE WHEN regexp_matches(created_at, '^[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}')
       THEN TRY_CAST(substr(created_at, 1, 10) AS DATE) END >= DATE '2026-11-30' - 30
 GROUP BY language ORDER BY repo_count DESC, language NULLS FIRST"""
 
+# Both reports over that keyed table.
+LIVE_REPORTS_SQL = f"""SELECT 'top_languages' AS report,
+  CAST(row_number() OVER (ORDER BY repo_count DESC, language) AS INTEGER) AS position, language, repo_count
+FROM ({STREAMED_TOP_LANGUAGES_SQL})
+UNION ALL
+SELECT 'language_trends' AS report,
+  CAST(row_number() OVER (ORDER BY repo_count DESC, language) AS INTEGER) AS position, language, repo_count
+FROM ({STREAMED_LANGUAGE_TRENDS_SQL})"""
+
 STREAMED_OUTCOME_COUNTS_SQL = OUTCOME_COUNTS_SQL
 
 HOURLY_ACCEPTED_SQL = f"""WITH {DECODED_MESSAGES_CTE}

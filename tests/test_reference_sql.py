@@ -54,6 +54,7 @@ CASES = {
     "snapshot_gaps": (jobs.snapshot_gaps, catalog_analytics.SNAPSHOT_GAPS_SQL),
     "language_share_daily": (jobs.language_share_daily, history.DAILY_LANGUAGE_SHARE_SQL),
     "stream_ingest": (jobs.stream_ingest, stream_ingest.INGESTED_STATE_SQL),
+    "live_reports": (jobs.live_reports, stream_reports.LIVE_REPORTS_SQL),
     "stream_console": (jobs.stream_console, stream_ingest.ACCEPTED_RECORDS_SQL),
     "compact_state": (jobs.compact_state, stream_ingest.INGESTED_STATE_SQL),
     "stream_top_languages": (jobs.stream_top_languages, stream_reports.STREAMED_TOP_LANGUAGES_SQL),
