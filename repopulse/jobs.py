@@ -14,7 +14,8 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from repopulse.plans import catalog_analytics, history, ingest, log_audit, producer, publication, replay, reports, versions
+from repopulse.plans import catalog_analytics, count_feed, history, ingest, log_audit, producer, publication, replay, reports, versions
+from repopulse.sources.publishing import publish_together
 from repopulse.sources.sinks import write_snapshot
 from repopulse.sources.tables import catalog_scan as _catalog_scan
 from repopulse.sources.tables import read_table
@@ -96,6 +97,14 @@ def publish_trending_daily(spark: SparkSession, source_dir: str, out_dir: str |
     return producer.publish_trending_daily(_snapshots(spark, source_dir), topic_path)
 
 
+def load_history(spark: SparkSession, source_dir: str, out_dir: str | None = None, publishers: int = 3) -> DataFrame:
+    """Publish every snapshot row to a new topic, with several publishers at once."""
+    work = out_dir or new_work_dir(spark, "history-topic")
+    messages = producer.history_messages(_snapshots(spark, source_dir))
+    topic = publish_together(messages, f"{work}/topic", f"{work}/plans", publishers)
+    return topic.select("partition", "offset", "key", "value", "timestamp")
+
+
 # --- ingest ------------------------------------------------------------------
 
 
@@ -242,6 +251,11 @@ def state_change_feed(spark: SparkSession, source_dir: str) -> DataFrame:
     return history.state_change_feed(_topic(spark, source_dir))
 
 
+def language_count_feed(spark: SparkSession, source_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Every change of a language's repository count, message by message; the counts are stored for the next run."""
+    return count_feed.advance_counts(_topic(spark, source_dir), out_dir or new_work_dir(spark, "language-counts"))
+
+
 def language_moves(spark: SparkSession, source_dir: str) -> DataFrame:
     """Moves of repositories between language groups."""
     return history.language_moves(_topic(spark, source_dir))

@@ -122,3 +122,31 @@ def min_after_in_order(
         .withColumn(out, F.least("_local_min", "_carry"))
         .drop("_local_min", "_carry", "_chunk", "_chunk_min", "_pos")
     )
+
+
+def running_sum_in_order(
+    df: DataFrame,
+    key: str,
+    value: str,
+    order: list[str],
+    chunk_rows: int = CHUNK_ROWS,
+    out: str = "running_sum",
+) -> DataFrame:
+    """Add ``out``: the sum of ``value`` over the rows of the same ``key`` up to and including this one in ``order``.
+
+    ``order`` must start with ``offset`` and tell the rows of a key apart.
+    """
+    chunked = with_offset_chunks(df, chunk_rows)
+    local_w = Window.partitionBy(key, "_chunk").orderBy(*order)
+    local = (
+        chunked.withColumn("_local_sum", F.sum(value).over(local_w.rowsBetween(Window.unboundedPreceding, 0)))
+        .withColumn("_chunk_sum", F.sum(value).over(local_w.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)))
+        .withColumn("_pos", F.row_number().over(local_w))
+    )
+    earlier_chunks = Window.partitionBy(key).orderBy("_chunk").rowsBetween(Window.unboundedPreceding, -1)
+    carry = local.where(F.col("_pos") == 1).select(key, "_chunk", F.sum("_chunk_sum").over(earlier_chunks).alias("_carry"))
+    return (
+        local.join(carry, [key, "_chunk"], "left")
+        .withColumn(out, F.col("_local_sum") + F.coalesce("_carry", F.lit(0)))
+        .drop("_local_sum", "_carry", "_chunk", "_chunk_sum", "_pos")
+    )

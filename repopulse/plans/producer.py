@@ -90,6 +90,12 @@ def publish_trending_daily(
     return published.select(day.alias("snapshot_date"), (F.col("sequence") % k + 1).cast("int").alias("rank"), "key", "value")
 
 
+def history_messages(snapshots: DataFrame) -> DataFrame:
+    """A keyed message for every repository and snapshot day, produced at the start of that day."""
+    messages = encode_messages(format_records(one_snapshot_per_day(snapshots), ("snapshot_date",)), ("snapshot_date",))
+    return messages.select("key", "value", F.col("snapshot_date").cast("timestamp_ntz").alias("timestamp"))
+
+
 # --- Reference SQL (DuckDB, over views named after the tables) ---------------
 
 CATALOG_ATTRIBUTES_SQL = """SELECT id, full_name, stargazers_count, forks_count, language, created_at, updated_at, html_url

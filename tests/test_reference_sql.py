@@ -3,7 +3,7 @@
 import pytest
 
 from repopulse import jobs
-from repopulse.plans import catalog_analytics, history, ingest, log_audit, producer, publication, replay, reports, versions
+from repopulse.plans import catalog_analytics, count_feed, history, ingest, log_audit, producer, publication, replay, reports, versions
 from repopulse.streaming import dedup as stream_dedup
 from repopulse.streaming import ingest as stream_ingest
 from repopulse.streaming import reports as stream_reports
@@ -39,6 +39,7 @@ CASES = {
     "state_history": (jobs.state_history, versions.STATE_HISTORY_SQL),
     "replay_rejected": (jobs.replay_rejected, replay.REPLAYED_STATE_SQL),
     "publication_audit": (jobs.publication_audit, publication.PUBLICATION_AUDIT_SQL),
+    "language_count_feed": (jobs.language_count_feed, count_feed.LANGUAGE_COUNT_CHANGES_SQL),
     "state_change_feed": (jobs.state_change_feed, history.CHANGE_FEED_SQL),
     "language_moves": (jobs.language_moves, history.LANGUAGE_MOVES_SQL),
     "top_languages_daily": (jobs.top_languages_daily, history.DAILY_TOP_LANGUAGES_SQL),
