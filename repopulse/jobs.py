@@ -14,7 +14,8 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from repopulse.plans import catalog_analytics, count_feed, history, ingest, log_audit, producer, publication, replay, reports, versions
+from repopulse.plans import catalog_analytics, count_feed, history, ingest, log_audit, producer, publication, replay, reports, sync, versions
+from repopulse.sources.buckets import create_table, read_buckets, update_table
 from repopulse.sources.publishing import publish_together
 from repopulse.sources.sinks import write_snapshot
 from repopulse.sources.tables import catalog_scan as _catalog_scan
@@ -152,6 +153,16 @@ def replay_rejected(spark: SparkSession, source_dir: str, out_dir: str | None =
     return write_snapshot(replay.replayed_state(topic, catalog), f"{work}/repositories")
 
 
+def sync_state(spark: SparkSession, source_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Bring a copy of the keyed table in line with the topic, rewriting only buckets with differences."""
+    work = out_dir or new_work_dir(spark, "state-sync")
+    create_table(_state(spark, source_dir), f"{work}/copy")
+    changes = sync.differences(read_buckets(spark, f"{work}/copy"), ingest.rebuild_state(_topic(spark, source_dir)))
+    changes = write_snapshot(changes, f"{work}/changes")
+    update_table(changes, f"{work}/copy")
+    return changes
+
+
 # --- reports -------------------------------------------------------------
 
 
@@ -415,6 +426,14 @@ def stream_hourly_volume(spark: SparkSession, source_dir: str, out_dir: str | No
     )
 
 
+def stream_breakouts(spark: SparkSession, source_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Repositories that the topic stream shows to be popular and new, with an alert for each."""
+    from repopulse.streaming.breakouts import run_breakouts
+
+    work = out_dir or new_work_dir(spark, "stream-breakouts")
+    return run_breakouts(spark, source_dir, work, f"{work}/checkpoint", glob=_TOPIC_GLOB)
+
+
 def stream_dedup_retries(spark: SparkSession, source_dir: str, out_dir: str | None = None) -> DataFrame:
     """Stream the topic into a new topic folder with producer retries removed."""
     from repopulse.streaming.dedup import run_dedup

@@ -125,7 +125,7 @@ SELECT * FROM latest
 UNION ALL
 SELECT {_RECORD} FROM repo_state WHERE id NOT IN (SELECT id FROM latest)"""
 
-_OUTCOME_SQL = """CASE
+OUTCOME_SQL = """CASE
     WHEN COALESCE(CAST(id AS VARCHAR), name, CAST(stars AS VARCHAR), CAST(forks AS VARCHAR), language,
                   created_at, updated_at, url) IS NULL THEN 'unreadable'
     WHEN id IS NULL THEN 'no_id'
@@ -134,8 +134,8 @@ _OUTCOME_SQL = """CASE
     ELSE 'accepted' END"""
 
 REJECTED_MESSAGES_SQL = f"""WITH {DECODED_MESSAGES_CTE},
-judged AS (SELECT "partition", "offset", "key", "value", {_OUTCOME_SQL} AS reason FROM decoded)
+judged AS (SELECT "partition", "offset", "key", "value", {OUTCOME_SQL} AS reason FROM decoded)
 SELECT * FROM judged WHERE reason <> 'accepted'"""
 
 OUTCOME_COUNTS_SQL = f"""WITH {DECODED_MESSAGES_CTE}
-SELECT {_OUTCOME_SQL} AS outcome, count(*) AS messages FROM decoded GROUP BY 1"""
+SELECT {OUTCOME_SQL} AS outcome, count(*) AS messages FROM decoded GROUP BY 1"""

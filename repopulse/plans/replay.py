@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from repopulse.operators.records import decode_messages, is_accepted, outcome
-from repopulse.plans.ingest import _OUTCOME_SQL, DECODED_MESSAGES_CTE
+from repopulse.plans.ingest import OUTCOME_SQL, DECODED_MESSAGES_CTE
 from repopulse.schema import ARRIVAL_ORDER, RECORD_FIELDS, REJECTED_LANGUAGES
 
 
@@ -63,7 +63,7 @@ def still_rejected(topic: DataFrame, catalog: DataFrame) -> DataFrame:
 # --- Reference SQL (DuckDB, over views named after the tables) ---------------
 
 _REPAIRED_CTE = f"""{DECODED_MESSAGES_CTE},
-judged AS (SELECT *, {_OUTCOME_SQL} AS outcome FROM decoded),
+judged AS (SELECT *, {OUTCOME_SQL} AS outcome FROM decoded),
 named AS (
   SELECT * REPLACE (CASE WHEN outcome = 'no_id' AND regexp_full_match(TRY(decode("key")), '[0-9]+')
                          THEN TRY_CAST(decode("key") AS BIGINT) ELSE id END AS id) FROM judged),

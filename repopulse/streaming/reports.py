@@ -74,7 +74,7 @@ def _run(spark: SparkSession, stream_of: Callable[[DataFrame], DataFrame], *args
         raise query.exception()
 
 
-def _current(spark: SparkSession, report_path: str, schema: str, keys: list[str], values: list[str]) -> DataFrame:
+def newest_rows(spark: SparkSession, report_path: str, schema: str, keys: list[str], values: list[str]) -> DataFrame:
     """The newest row per group; attempts of one batch hold the same rows, or fewer."""
     written = spark.read.schema(f"{schema}, batch BIGINT, attempt STRING").parquet(report_path)
     return latest_per_key(written, keys, ["batch"], values)
@@ -83,7 +83,7 @@ def _current(spark: SparkSession, report_path: str, schema: str, keys: list[str]
 def winners(spark: SparkSession, report_path: str) -> DataFrame:
     """Language and creation date of each repository's last accepted message so far."""
     last = "STRUCT<`offset`: BIGINT, `partition`: INT, language: STRING, created_at: STRING>"
-    return _current(spark, report_path, f"id BIGINT, last {last}", ["id"], ["last"]).select("id", "last.language", "last.created_at")
+    return newest_rows(spark, report_path, f"id BIGINT, last {last}", ["id"], ["last"]).select("id", "last.language", "last.created_at")
 
 
 def top_languages(spark: SparkSession, report_path: str, k: int = 10) -> DataFrame:
@@ -98,13 +98,13 @@ def language_trends(spark: SparkSession, report_path: str, as_of=None, days: int
 
 def outcome_counts(spark: SparkSession, report_path: str) -> DataFrame:
     """Messages per ingest outcome so far."""
-    return _current(spark, report_path, "outcome STRING, messages BIGINT", ["outcome"], ["messages"])
+    return newest_rows(spark, report_path, "outcome STRING, messages BIGINT", ["outcome"], ["messages"])
 
 
 def hourly_volume(spark: SparkSession, report_path: str) -> DataFrame:
     """Accepted messages per producer hour and language so far."""
     schema = "hour TIMESTAMP_NTZ, language STRING, messages BIGINT"
-    return _current(spark, report_path, schema, ["hour", "language"], ["messages"])
+    return newest_rows(spark, report_path, schema, ["hour", "language"], ["messages"])
 
 
 def run_top_languages(spark: SparkSession, topic_path: str, report_path: str, checkpoint: str, k: int = 10, **kwargs) -> DataFrame:
