@@ -14,7 +14,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from repopulse.plans import catalog_analytics, count_feed, history, ingest, log_audit, producer, publication, replay, reports, sync, versions
+from repopulse.plans import catalog_analytics, count_feed, forecast, history, ingest, log_audit, producer, publication, replay, reports, sync, versions
 from repopulse.sources.buckets import create_table, read_buckets, update_table
 from repopulse.sources.publishing import publish_together
 from repopulse.sources.sinks import write_snapshot
@@ -26,6 +26,8 @@ from repopulse.sources.workspace import new_work_dir
 REPORT_DATE = dt.date(2026, 11, 30)
 # The observed period of the message log, first and last day.
 PERIOD = (dt.date(2026, 10, 1), dt.date(2026, 11, 29))
+# First day to forecast: the last week of the period, so that forecasts can be compared.
+FORECAST_FROM = dt.date(2026, 11, 23)
 # Producer time of the point-in-time state report.
 STATE_CUTOFF = dt.datetime(2026, 11, 1)
 
@@ -326,6 +328,11 @@ def owner_portfolio(spark: SparkSession, source_dir: str) -> DataFrame:
     return catalog_analytics.owner_portfolio(_catalog(spark, source_dir))
 
 
+def star_forecast(spark: SparkSession, source_dir: str, cutoff=FORECAST_FROM) -> DataFrame:
+    """Every repository's expected stars on each day of the week from the cutoff on."""
+    return forecast.star_forecast(_snapshots(spark, source_dir), cutoff)
+
+
 def snapshot_gaps(spark: SparkSession, source_dir: str) -> DataFrame:
     """Repositories missing from snapshot days between two appearances."""
     return catalog_analytics.snapshot_gaps(_snapshots(spark, source_dir))
