@@ -56,13 +56,15 @@ def chat_forest(
 
     ``conversations`` has a row per turn. Null roles and texts count as empty.
     Turns are ordered by number, then role and text, and repeated rows are turns of
-    their own. Rows without a conversation id form one conversation.
+    their own. Rows without a conversation id can't be put together, so each is a
+    conversation.
     """
     c = conversations
     text = lambda name: F.coalesce(F.col(name), F.lit("")).alias(name)
-    turns = c.groupBy(F.col(conv_column).alias("conv")).agg(
+    single = F.when(F.col(conv_column).isNull(), F.monotonically_increasing_id()).alias("single")
+    turns = c.groupBy(F.col(conv_column).alias("conv"), single).agg(
         F.array_sort(F.collect_list(F.struct(F.col(turn_column).alias("turn"), text(role_column).alias("role"), text(text_column).alias("text")))).alias("turns")
-    )
+    ).drop("single")
     conv_type = turns.schema["conv"].dataType.simpleString()
 
     def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -97,7 +99,8 @@ def chat_forest(
             )
 
     turn = F.explode(F.transform("path", lambda node, i: F.struct(node.alias("node"), F.slice("path", F.lit(1), i + 1).alias("path"), F.get("roles", i).alias("role"), F.get("texts", i).alias("text"))))
-    distinct = placed.select(turn.alias("t")).select("t.*").dropDuplicates(["node"]).mapInArrow(encode, _NODES)
+    # Written down, as ordering the nodes reads them twice.
+    distinct = saved(placed.select(turn.alias("t")).select("t.*").dropDuplicates(["node"]).mapInArrow(encode, _NODES), "chat-tokens")
     # A node's path sorts right before those of its descendants: sorting by path is depth first.
     sized = distinct.withColumn("size", F.size("head") + F.size("body") + F.size("tail"))
     parts = int(c.sparkSession.conf.get("spark.sql.shuffle.partitions"))

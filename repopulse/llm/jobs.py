@@ -69,7 +69,7 @@ def benchmark_contamination(spark: SparkSession, folder: str) -> DataFrame:
 def repeated_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Per document, the lines dropped because an earlier document has them, and a digest of the rest."""
     docs = _table(spark, folder, "documents").select("doc_id", "text")
-    out = line_dedup.LineIndex.empty(docs).insert(docs).deduplicate(docs)
+    out = line_dedup.LineIndex.empty(docs).insert_in_batches(docs).deduplicate(docs)
     return out.select("doc_id", "n_lines", "n_dropped", _sha256(F.col("text")).alias("kept_sha256"))
 
 

@@ -4,7 +4,8 @@ A ``LineIndex`` knows for every line key which documents hold it. It consists of
 
 * ``references``: one row per document and distinct key, the exact record;
 * ``keys``: per key the exact number of references, first and last document, and the
-  batch of documents that brought it;
+  batch of documents that brought it; every batch adds its own rows, which are summed up
+  when they are read;
 * ``filters``: cuckoo filters over the keys, one per shard and batch.
 
 When documents come in, the filters tell which of their lines are new for certain;
@@ -112,7 +113,7 @@ class LineIndex:
     @property
     def counts(self) -> DataFrame:
         """Per key the number of documents that hold it, the first and the last of them."""
-        return self.keys.drop("batch")
+        return _summed(self.keys).drop("batch")
 
     @classmethod
     def empty(cls, docs: DataFrame, shards: int | None = None) -> "LineIndex":
@@ -144,36 +145,44 @@ class LineIndex:
         )
         batch = F.lit(self.batches)
         new = probed.where("NOT known").drop("known").withColumn("batch", batch)
-        known = probed.where("known").drop("known").withColumn("batch", F.lit(None).cast("int"))
-        merged = _summed(known.unionByName(self.keys.join(known.select("key"), "key", "left_semi")))
-        merged = merged.withColumn("batch", F.coalesce("batch", batch))  # without one, a filter was mistaken
-        untouched = self.keys.join(known.select("key"), "key", "left_anti")
-        keys = saved(new.unionByName(merged).unionByName(untouched), "line-counts")
+        # A filter may be mistaken: keys that no earlier batch brought belong to this one, too.
+        brought = self.keys.where("batch IS NOT NULL").select("key", F.lit(True).alias("brought"))
+        known = probed.where("known").drop("known").join(brought, "key", "left")
+        known = known.withColumn("batch", F.when(F.col("brought").isNull(), batch)).drop("brought")
+        changes = saved(new.unionByName(known), "line-counts")
         filters = (
-            keys.where(F.col("batch") == batch).select(self._shard(), "batch", "key")
+            changes.where("batch IS NOT NULL").select(self._shard(), "batch", "key")
             .groupBy("shard", "batch").applyInPandas(_built, "shard int, batch int, filter binary")
         )
         return LineIndex(
             self.references.unionByName(added),
-            keys,
+            self.keys.unionByName(changes),
             self.filters.unionByName(saved(filters, "line-filters")),
             self.shards,
             self.batches + 1,
         )
 
+    def insert_in_batches(self, docs: DataFrame, batches: int = 2, id_column: str = "doc_id", text_column: str = "text") -> "LineIndex":
+        """The index with ``docs`` added in several batches, so that each meets the filters of those before it."""
+        index, part = self, F.pmod(F.xxhash64(id_column), F.lit(batches))
+        for number in range(batches):
+            index = index.insert(docs.where(part == number), id_column, text_column)
+        return index
+
     def delete(self, doc_ids: DataFrame) -> "LineIndex":
         """The index without the documents whose ids are in the first column of ``doc_ids``."""
         gone = doc_ids.select(F.col(doc_ids.columns[0]).cast("bigint").alias("doc")).distinct()
         affected = saved(self.references.join(gone, "doc", "left_semi").select("key").distinct(), "line-keys")
         references = saved(self.references.join(gone, "doc", "left_anti"), "line-references")
-        batches = self.keys.select("key", "batch")
+        counted = saved(_summed(self.keys), "line-counts")
+        batches = counted.select("key", "batch")
         again = saved(_counted(references.join(affected, "key", "left_semi")).join(batches, "key"), "line-counts")
         unused = batches.join(affected.join(again, "key", "left_anti"), "key").select(self._shard(), "batch", "key")
         filters = (
             self.filters.groupBy("shard", "batch").cogroup(unused.groupBy("shard", "batch"))
             .applyInPandas(_removed, "shard int, batch int, filter binary")
         )
-        keys = self.keys.join(affected, "key", "left_anti").unionByName(again)
+        keys = counted.join(affected, "key", "left_anti").unionByName(again)
         return LineIndex(references, saved(keys, "line-counts"), saved(filters, "line-filters"), self.shards, self.batches)
 
     def deduplicate(self, docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:

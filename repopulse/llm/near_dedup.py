@@ -141,13 +141,13 @@ def _possible_pairs(groups: DataFrame, sets: DataFrame, similarity: float) -> Da
 
 
 def near_duplicate_classes(
-    docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", similarity: float = SIMILARITY, weighted: bool = False
+    docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", similarity: float = SIMILARITY, weighted: bool = True
 ) -> DataFrame:
     """One row per document: id and ``class_id``, the smallest id among its copies and near copies.
 
     Documents are linked from ``similarity`` on; linked documents share a class,
-    also through others. ``weighted`` counts repeated shingles as often as they
-    occur. Texts without words, null and empty ones included, are copies only of
+    also through others. Repeated shingles count as often as they occur, unless
+    ``weighted`` is off. Texts without words, null and empty ones included, are copies only of
     equal texts (null equals empty). Ids are integers and should be unique; texts
     under one id may end up in one class. A row without an id gets the class of
     its copies, or null.

@@ -8,6 +8,7 @@ affects time and ``rejected_by``, never which documents are kept.
 """
 
 import time
+from statistics import median
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -20,6 +21,8 @@ MAX_REPEATED_PERCENT = 30
 WINDOW = 8
 #: Documents that the rules are tried on to find their order.
 SAMPLE_ROWS = 1000
+#: Times that a rule goes over the sample in one run, and runs of which the median counts: a single pass is too short to time.
+REPEATS, RUNS = 20, 3
 
 
 def rules() -> dict[str, Column]:
@@ -81,12 +84,17 @@ def measured(docs: DataFrame, id_column: str = "doc_id", text_column: str = "tex
 def cascade_order(measures: DataFrame, conditions: dict[str, Column]) -> list[str]:
     """The rules' names, most rejections per second on the given sample first."""
 
+    repeated = measures.withColumn("again", F.explode(F.array_repeat(F.lit(0), REPEATS)))
+
     def tried(condition: Column) -> tuple[int, float]:
-        began = time.perf_counter()
-        rejected = measures.agg(F.count_if(condition)).first()[0]
-        return rejected, time.perf_counter() - began
+        """Documents rejected, and the usual time of a run."""
+        times = []
+        for _ in range(RUNS):
+            began = time.perf_counter()
+            rejected = repeated.agg(F.count_if(condition)).first()[0]
+            times.append(time.perf_counter() - began)
+        return rejected, median(times)
 
-    tried(F.length("text") < 0)  # the first run also compiles and reads
     idle = tried(F.length("text") < 0)[1]
     worth = {}
     for name, condition in conditions.items():

@@ -100,8 +100,9 @@ def train(docs: DataFrame, labels: DataFrame, id_column: str = "doc_id", text_co
         .groupBy("id").agg(F.min("good").alias("good"))
         .orderBy(F.xxhash64("id"), "id").limit(max_labelled)
     )
-    texts = docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text")).join(chosen, "id")
-    sample = _measured(texts).orderBy("id", "good", "measures").toPandas()
+    texts = docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text")).join(F.broadcast(chosen), "id")
+    sample = _measured(texts).toPandas()  # as many rows as are chosen, and a few numbers each
+    sample = sample.assign(order=sample["measures"].map(tuple)).sort_values(["id", "order"])  # for sums that don't vary
     if sample.empty:
         return QualityModel([0.0] * len(NAMES), 0.0)
     return _fitted(np.array(sample["measures"].tolist()), sample["good"].to_numpy(float))

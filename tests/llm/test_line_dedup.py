@@ -90,3 +90,16 @@ def test_cuckoo_filters():
     assert cuckoo.remove(table, keys[:20_000]).all()
     assert cuckoo.contains(table, keys[20_000:50_000]).all()
     assert cuckoo.contains(table, keys[:20_000]).mean() < 0.001
+
+
+def test_batches_ask_the_filters_of_those_before(spark):
+    lines = [f"line number {i}" for i in range(40)]
+    rows = [(i, "\n".join(lines[i % 30 : i % 30 + 5])) for i in range(60)]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string")
+    once, often = LineIndex.empty(docs, 3).insert(docs), LineIndex.empty(docs, 3).insert_in_batches(docs, 4)
+    assert often.batches == 4
+    assert sorted(once.counts.collect()) == sorted(often.counts.collect())
+    assert sorted(once.deduplicate(docs).collect()) == sorted(often.deduplicate(docs).collect())
+    brought = often.keys.where("batch IS NOT NULL").groupBy("key").count()
+    assert brought.where("count > 1").count() == 0  # only one batch's filter holds a key
+    assert often.keys.where("batch IS NULL").count() > 20  # found by a filter

@@ -1,8 +1,10 @@
 """Near-duplicate classes against comparing all pairs, and dart signatures against exact similarity."""
 
 import random
+from collections import Counter
 
 import numpy as np
+import pytest
 
 from repopulse.llm.components import connected_components
 from repopulse.llm.darts import dart_signatures
@@ -29,23 +31,26 @@ def test_components(spark):
     assert found == {i: 0 for i in range(41)} | {i: 100 for i in range(100, 103)} | {i: 200 for i in range(200, 230)}
 
 
-def by_pairs(docs):
-    """Classes from the similarity of every pair of documents."""
+def by_pairs(docs, weighted=True):
+    """Classes from the similarity of every pair of documents, repeated shingles counted as often as they occur."""
     sets = {}
     for i, text, _ in docs:
         words = (text or "").lower().split()
         n = min(5, len(words))
-        sets[i] = {tuple(words[j : j + n]) for j in range(len(words) - n + 1)} if n else {text or ""}
+        sets[i] = Counter(tuple(words[j : j + n]) for j in range(len(words) - n + 1)) if n else Counter([text or ""])
+        if not weighted:
+            sets[i] = Counter(set(sets[i]))
     label = {i: i for i in sets}
     for a in sorted(sets):
         for b in sorted(sets):
-            if a < b and len(sets[a] & sets[b]) >= 0.8 * len(sets[a] | sets[b]) and label[a] != label[b]:
+            if a < b and (sets[a] & sets[b]).total() >= 0.8 * (sets[a] | sets[b]).total() and label[a] != label[b]:
                 low, high = sorted((label[a], label[b]))
                 label = {k: low if v == high else v for k, v in label.items()}
     return label
 
 
-def test_classes_match_all_pairs(spark):
+@pytest.mark.parametrize("weighted", [True, False])
+def test_classes_match_all_pairs(spark, weighted):
     rnd = random.Random(9)
     some = lambda n: [f"w{rnd.randint(0, 3000)}" for _ in range(n)]
     docs = []
@@ -56,13 +61,15 @@ def test_classes_match_all_pairs(spark):
             for _ in range(rnd.choice([0, 0, 1, 2, 30])):
                 copy[rnd.randrange(len(copy))] = "changed"
             docs.append((len(docs), " ".join(copy), "x"))
-    docs += [(500, None, "x"), (501, "", "x"), (502, "Two words", "x"), (503, "two WORDS", "x"), (504, "two", "x"), (505, "again " * 300, "x"), (506, "again " * 900, "x")]
-    out = near_duplicate_classes(spark.createDataFrame(docs, "doc_id bigint, text string, class_id string"))
+    docs += [(500, None, "x"), (501, "", "x"), (502, "Two words", "x"), (503, "two WORDS", "x"), (504, "two", "x"), (505, "again " * 300, "x"), (506, "again " * 900, "x"), (507, "again " * 330, "x")]
+    verse, refrain = some(60), some(25)
+    docs += [(510 + i, " ".join(verse + refrain * i), "x") for i in range(1, 8)]  # the same shingles, more and more often
+    out = near_duplicate_classes(spark.createDataFrame(docs, "doc_id bigint, text string, class_id string"), weighted=weighted)
     found = {r["doc_id"]: r["class_id"] for r in out.collect()}
-    want = by_pairs(docs)
+    want = by_pairs(docs, weighted)
     # Pairs right at the threshold may hinge on one missed band; everything else must agree.
     assert sum(found[i] != want[i] for i in want) <= 1
-    assert found[501] == 500 and found[503] == 502 and found[504] == 504 and found[506] == 505
+    assert found[501] == 500 and found[503] == 502 and found[504] == 504 and found[507] == 505 and (found[506] == 505) != weighted
 
 
 def test_odd_rows(spark):
