@@ -22,6 +22,8 @@ from repopulse.llm.texts import slices
 MAX_LABELLED = 6000
 #: Expected severity from which a document is toxic. On held-out labels harmless documents stay near 0.1 or below.
 TOXIC = 0.25
+#: Features in fewer of the labelled documents are left out.
+MIN_SEEN = 4
 
 _words = re.compile(r"[^\W\d_]+").findall
 _BEGINNINGS = (4, 5, 6)
@@ -73,7 +75,7 @@ def fit_severity(rows: np.ndarray, columns: np.ndarray, grades: np.ndarray, pena
     features, columns, seen = np.unique(columns, return_inverse=True, return_counts=True)
     # Features spread over the grades as chance would have it can't matter: leave them out from the start.
     drift = np.bincount(columns, (grades - grades.mean())[rows]) / np.sqrt(seen * grades.var())
-    common = (seen >= 4) & (np.abs(drift) > 2)
+    common = (seen >= MIN_SEEN) & (np.abs(drift) > 2)
     keep = common[columns]
     features, rows, columns = features[common], rows[keep], (np.cumsum(common) - 1)[columns[keep]]
     weights, power = np.zeros(len(features)), np.full(len(features), 1e-8)
@@ -109,7 +111,7 @@ def _graded(rows: np.ndarray, columns: np.ndarray, toxic: np.ndarray) -> np.ndar
     _, columns = np.unique(columns, return_inverse=True)
     bad = np.bincount(columns, toxic[rows], columns.max(initial=-1) + 1)
     good = np.bincount(columns, 1 - toxic[rows], len(bad))
-    typical = (bad >= 4) & (bad * max(1, (1 - toxic).sum()) > 20 * good * max(1, toxic.sum()))
+    typical = (bad >= MIN_SEEN) & (bad * max(1, (1 - toxic).sum()) > 20 * good * max(1, toxic.sum()))
     found = np.bincount(rows, typical[columns], len(toxic))
     return np.where(toxic == 0, 0, np.where(found > np.median(found[toxic == 1]) if toxic.any() else False, 2, 1))
 
@@ -128,12 +130,20 @@ def train(
     def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "text"):
             found = [sorted(set().union(*map(_features, set(_words((t or "").lower()))))) for t in batch.column("text").to_pylist()]
-            yield pa.record_batch([batch.column("id"), batch.column("toxic"), pa.array(found, pa.list_(pa.int64()))], ["id", "toxic", "features"])
+            sizes = np.cumsum([0, *map(len, found)], dtype=np.int32)
+            features = pa.array(np.array([f for x in found for f in x], np.uint32).view(np.int32))  # the same bits; Spark has no unsigned numbers
+            yield pa.record_batch([batch.column("id"), batch.column("toxic"), pa.ListArray.from_arrays(pa.array(sizes), features)], ["id", "toxic", "features"])
 
-    sample = texts.mapInArrow(extract, f"id {texts.schema['id'].dataType.simpleString()}, toxic int, features array<bigint>").toArrow().sort_by("id")
+    sample = texts.mapInArrow(extract, f"id {texts.schema['id'].dataType.simpleString()}, toxic int, features array<int>").toArrow().sort_by("id")
     features = sample.column("features").combine_chunks()
-    rows = np.repeat(np.arange(len(features)), np.asarray(features.value_lengths(), dtype=np.int64))
-    columns = features.flatten().to_numpy(zero_copy_only=False).astype(np.int64)
+    found = features.flatten().to_numpy(zero_copy_only=False).view(np.uint32)
+    # Most features are rare: they go before anything larger is made of the others.
+    ordered = np.sort(found)
+    frequent = np.unique(ordered[MIN_SEEN - 1 :][ordered[MIN_SEEN - 1 :] == ordered[: max(0, len(ordered) - MIN_SEEN + 1)]])
+    del ordered
+    kept = np.flatnonzero(np.isin(found, frequent))
+    rows = np.searchsorted(np.asarray(features.offsets), kept, side="right") - 1
+    columns = found[kept].astype(np.int64)
     toxic = sample.column("toxic").to_numpy().astype(np.int64)
     return fit_severity(rows, columns, _graded(rows, columns, toxic))
 
