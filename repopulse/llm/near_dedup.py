@@ -108,8 +108,8 @@ def _possible_pairs(groups: DataFrame, sets: DataFrame, similarity: float) -> Da
 
     With each text's shingles ordered from rare to common, two similar texts share
     one among the first ``1 - similarity`` of both. Either it is in few texts, and
-    the pair is found by it. Or all that the two share is common: then both need
-    enough common shingles for the overlap that their sizes ask for.
+    the pair is found by it. Or it is common, and so is all that the two share: then both
+    also need enough common shingles for the overlap that their sizes ask for.
     """
     members = groups.select("node", "component").distinct().join(sets, "node")
     shingle = members.select("node", "component", F.explode("shingles").alias("shingle"))
@@ -122,20 +122,21 @@ def _possible_pairs(groups: DataFrame, sets: DataFrame, similarity: float) -> Da
         ordered.select(
             "node", "component", size.alias("size"),
             F.filter(first, lambda x: x["texts"].between(2, FEW_TEXTS))["shingle"].alias("rare"),
+            first["shingle"].alias("first"),
             (common * (1 + similarity) / similarity - size + 1e-6).alias("reach"),  # the largest partner that common shingles suffice for
         ),
         "ordered-texts",
     )
 
     def other(side: DataFrame) -> DataFrame:
-        return side.withColumnsRenamed({"node": "b", "component": "q", "size": "other_size", "reach": "other_reach"})
+        return side.withColumnsRenamed({"node": "b", "component": "q", "size": "other_size", "reach": "other_reach", "first": "other_first"})
 
     rare = ordered.select("node", "component", F.explode("rare").alias("shingle"))
     by_rare = rare.join(other(rare), "shingle").where("component < q")
     common = groups.select("band", "node").join(ordered.drop("rare"), "node")
     smallest = common.groupBy("band").agg(F.min("size").alias("smallest"))
     common = common.join(smallest, "band").where("reach >= smallest").drop("smallest")
-    by_common = common.join(other(common), "band").where("component < q and other_size <= reach and size <= other_reach")
+    by_common = common.join(other(common), "band").where("component < q and other_size <= reach and size <= other_reach and arrays_overlap(first, other_first)")
     pair = [F.col("node").alias("a"), F.col("b"), F.col("component").alias("p"), F.col("q")]
     return by_rare.select(*pair).unionByName(by_common.select(*pair))
 
