@@ -41,9 +41,15 @@ def keep_one_of_copies(spark: SparkSession, docs: DataFrame, folder: str) -> Dat
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Without documents that hold a benchmark passage."""
-    found = decontamination.contaminated_documents(docs, spark.read.parquet(f"{folder}/benchmark.parquet"))
-    return docs.join(found.where("n_hit > 0").select("doc_id"), "doc_id", "left_anti")
+    """Without documents that hold a benchmark passage.
+
+    Each row is judged by its own text, also where it has no id or shares one.
+    """
+    # Ids keep copies of one text apart, so that many copies don't meet in one task.
+    key = F.unhex(F.sha2(F.concat(F.coalesce(F.col("doc_id").cast("string"), F.lit("")), F.lit(":"), "text"), 256))
+    keyed = docs.withColumn("__key", key)
+    found = decontamination.contaminated_documents(keyed, spark.read.parquet(f"{folder}/benchmark.parquet"), "__key")
+    return keyed.join(found.where("n_hit > 0").select("__key"), "__key", "left_anti").select(*docs.columns)
 
 
 def encode(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
