@@ -14,7 +14,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from repopulse.plans import catalog_analytics, count_feed, forecast, history, ingest, log_audit, producer, publication, replay, reports, sync, versions
+from repopulse.plans import catalog_analytics, count_feed, forecast, history, ingest, log_audit, producer, publication, replay, reports, retention, sync, versions
 from repopulse.sources.buckets import create_table, read_buckets, update_table
 from repopulse.sources.publishing import publish_together
 from repopulse.sources.sinks import write_snapshot
@@ -165,6 +165,13 @@ def sync_state(spark: SparkSession, source_dir: str, out_dir: str | None = None)
     return changes
 
 
+def expire_log(spark: SparkSession, source_dir: str, out_dir: str | None = None, as_of=REPORT_DATE) -> DataFrame:
+    """Store the log of accepted messages, and beside it the log without rows that no table state of the last 30 days needs."""
+    work = out_dir or new_work_dir(spark, "log-retention")
+    log = write_snapshot(retention.timed_log(_topic(spark, source_dir)), f"{work}/full")
+    return write_snapshot(retention.trimmed_log(log, as_of), f"{work}/trimmed")
+
+
 # --- reports -------------------------------------------------------------
 
 

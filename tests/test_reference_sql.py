@@ -3,7 +3,7 @@
 import pytest
 
 from repopulse import jobs
-from repopulse.plans import catalog_analytics, count_feed, history, ingest, log_audit, producer, publication, replay, reports, sync, versions
+from repopulse.plans import catalog_analytics, count_feed, history, ingest, log_audit, producer, publication, replay, reports, retention, sync, versions
 from repopulse.streaming import breakouts as stream_breakouts
 from repopulse.streaming import dedup as stream_dedup
 from repopulse.streaming import ingest as stream_ingest
@@ -41,6 +41,7 @@ CASES = {
     "replay_rejected": (jobs.replay_rejected, replay.REPLAYED_STATE_SQL),
     "publication_audit": (jobs.publication_audit, publication.PUBLICATION_AUDIT_SQL),
     "language_count_feed": (jobs.language_count_feed, count_feed.LANGUAGE_COUNT_CHANGES_SQL),
+    "expire_log": (jobs.expire_log, retention.TRIMMED_LOG_SQL),
     "sync_state": (jobs.sync_state, sync.STATE_DIFFERENCES_SQL),
     "stream_breakouts": (jobs.stream_breakouts, stream_breakouts.BREAKOUTS_SQL),
     "state_change_feed": (jobs.state_change_feed, history.CHANGE_FEED_SQL),
