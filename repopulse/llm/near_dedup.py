@@ -12,7 +12,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from repopulse.llm.components import connected_components
@@ -103,24 +103,23 @@ def _similar(pairs: DataFrame, sets: DataFrame, similarity: float) -> DataFrame:
     )
 
 
-def _possible_pairs(groups: DataFrame, sets: DataFrame, similarity: float) -> DataFrame:
-    """Pairs (a, b) of different classes (p, q) in band ``groups`` (band, node, component), without those that can't be similar.
+def _ordered(groups: DataFrame, sets: DataFrame, similarity: float) -> DataFrame:
+    """What comparing the members of band ``groups`` needs, with each text's shingles ordered from rare to common.
 
-    With each text's shingles ordered from rare to common, two similar texts share
-    one among the first ``1 - similarity`` of both. Either it is in few texts, and
-    the pair is found by it. Or it is common, and so is all that the two share: then both
-    also need enough common shingles for the overlap that their sizes ask for.
+    Two similar texts share a shingle among the ``first`` ones of both, which are
+    ``1 - similarity`` of each. ``typical`` tells how much of a text others have too: in a
+    group of edited copies it is highest for the text that they were made from.
     """
-    members = groups.select("node", "component").distinct().join(sets, "node")
-    shingle = members.select("node", "component", F.explode("shingles").alias("shingle"))
+    shingle = groups.select("node").distinct().join(sets, "node").select("node", F.explode("shingles").alias("shingle"))
     texts = shingle.groupBy("shingle").agg(F.count("*").alias("texts"))
-    ordered = shingle.join(texts, "shingle").groupBy("node", "component").agg(F.array_sort(F.collect_list(F.struct("texts", "shingle"))).alias("found"))
+    found = shingle.join(texts, "shingle").groupBy("node").agg(F.array_sort(F.collect_list(F.struct("texts", "shingle"))).alias("found"))
     size = F.size("found")
     first = F.slice("found", 1, (size - F.ceil(size * similarity - 1e-6) + 1).cast("int"))
     common = F.size(F.filter("found", lambda x: x["texts"] > FEW_TEXTS))
-    ordered = saved(
-        ordered.select(
-            "node", "component", size.alias("size"),
+    return saved(
+        found.select(
+            "node", size.alias("size"),
+            (F.aggregate("found", F.lit(0.0), lambda total, x: total + F.ln(x["texts"])) / size).alias("typical"),
             F.filter(first, lambda x: x["texts"].between(2, FEW_TEXTS))["shingle"].alias("rare"),
             first["shingle"].alias("first"),
             (common * (1 + similarity) / similarity - size + 1e-6).alias("reach"),  # the largest partner that common shingles suffice for
@@ -128,12 +127,23 @@ def _possible_pairs(groups: DataFrame, sets: DataFrame, similarity: float) -> Da
         "ordered-texts",
     )
 
+
+def _possible_pairs(groups: DataFrame, ordered: DataFrame) -> DataFrame:
+    """Pairs (a, b) of different classes (p, q) in band ``groups`` (band, node, component), without those that can't be similar.
+
+    The shingle that two similar texts share among their first is either in few texts, and
+    the pair is found by it. Or it is common, and so is all that the two share: then both
+    also need enough common shingles for the overlap that their sizes ask for.
+    """
+
     def other(side: DataFrame) -> DataFrame:
         return side.withColumnsRenamed({"node": "b", "component": "q", "size": "other_size", "reach": "other_reach", "first": "other_first"})
 
-    rare = ordered.select("node", "component", F.explode("rare").alias("shingle"))
+    ordered = ordered.drop("typical")
+    members = groups.select("node", "component").distinct()
+    rare = members.join(ordered, "node").select("node", "component", F.explode("rare").alias("shingle"))
     by_rare = rare.join(other(rare), "shingle").where("component < q")
-    common = groups.select("band", "node").join(ordered.drop("rare"), "node")
+    common = groups.select("band", "node", "component").join(ordered.drop("rare"), "node")
     smallest = common.groupBy("band").agg(F.min("size").alias("smallest"))
     common = common.join(smallest, "band").where("reach >= smallest").drop("smallest")
     by_common = common.join(other(common), "band").where("component < q and other_size <= reach and size <= other_reach and arrays_overlap(first, other_first)")
@@ -169,22 +179,26 @@ def near_duplicate_classes(
         return saved(classes.join(united, "component", "left").select("node", F.coalesce("into", "component").alias("component")), "classes")
 
     def open_groups() -> DataFrame:
-        """Members of band groups that still span several classes, with their class and the group's first and last member."""
+        """Members of band groups that still span several classes, with their class."""
         labelled = members.select("band", "node").join(classes, "node")
-        member = F.struct("node", "component")
-        ends = labelled.groupBy("band").agg(
-            F.min("component").alias("x"), F.max("component").alias("y"), F.min(member).alias("low"), F.max(member).alias("high")
-        )
-        return saved(labelled.join(ends.where("x < y").drop("x", "y"), "band"), "open-groups")
+        spans = labelled.groupBy("band").agg(F.min("component").alias("x"), F.max("component").alias("y")).where("x < y")
+        return saved(labelled.join(spans.select("band"), "band"), "open-groups")
+
+    def with_highest(groups: DataFrame, rank: Column) -> DataFrame:
+        """Pairs of each group's member of highest rank with the members of other classes."""
+        best = groups.groupBy("band").agg(F.max(F.struct(rank, "node", "component")).alias("best"))
+        pairs = groups.join(best, "band").where("component != best.component")
+        return pairs.select(F.col("best.node").alias("a"), F.col("node").alias("b"), F.col("best.component").alias("p"), F.col("component").alias("q"))
 
     # One comparison per document settles most: with the smallest member of any of its groups.
     first = members.where("low < node").groupBy("node").agg(F.min("low").alias("a"))
     classes = compared(first.select("a", F.col("node").alias("b"), F.col("a").alias("p"), F.col("node").alias("q")))
-    # Then only across classes: each group's members with its first, with its last, and with all others that may be similar.
-    for end in ("low", "high"):
-        pairs = open_groups().where(F.col("component") != F.col(f"{end}.component"))
-        classes = compared(pairs.select(F.col(f"{end}.node").alias("a"), F.col("node").alias("b"), F.col(f"{end}.component").alias("p"), F.col("component").alias("q")))
-    classes = compared(_possible_pairs(open_groups().select("band", "node", "component"), sets, similarity))
+    # Then only across classes: each group's members with its first, with its most typical, and with all others that may be similar.
+    classes = compared(with_highest(open_groups(), -F.col("node")))
+    groups = open_groups()
+    ordered = _ordered(groups, sets, similarity)
+    classes = compared(with_highest(groups.join(ordered.select("node", "typical"), "node"), F.col("typical")))
+    classes = compared(_possible_pairs(open_groups(), ordered))
 
     texts = copies.join(classes, "node", "left").select("digest", F.coalesce("component", "node").alias("class_id"))
     return marked.select("id", "digest").join(texts, "digest").select(F.col("id").alias(id_column), "class_id")

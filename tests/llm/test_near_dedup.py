@@ -8,7 +8,7 @@ import pytest
 
 from repopulse.llm.components import connected_components
 from repopulse.llm.darts import dart_signatures
-from repopulse.llm.near_dedup import _possible_pairs, near_duplicate_classes
+from repopulse.llm.near_dedup import _ordered, _possible_pairs, near_duplicate_classes
 
 
 def test_signatures_estimate_weighted_similarity():
@@ -94,7 +94,21 @@ def test_possible_pairs_hold_every_similar_pair(spark):
         sets[i], sets[i + 1] = shared + [next(fresh) for _ in range(5)], shared + [next(fresh) for _ in range(rnd.randint(1, 12))]
     groups = spark.createDataFrame([(7, i, i) for i in sets], "band bigint, node bigint, component bigint")
     table = spark.createDataFrame(list(sets.items()), "node bigint, shingles array<bigint>")
-    found = {tuple(sorted(r)) for r in _possible_pairs(groups, table, 0.8).select("a", "b").collect()}
+    found = {tuple(sorted(r)) for r in _possible_pairs(groups, _ordered(groups, table, 0.8)).select("a", "b").collect()}
     similar = {(a, b) for a in sets for b in sets if a < b and len({*sets[a]} & {*sets[b]}) >= 0.8 * len({*sets[a]} | {*sets[b]})}
     assert len(similar) > 100 and similar <= found
     assert len(found) < len(sets) * (len(sets) - 1) / 4
+
+
+def test_most_typical_text_is_the_one_that_copies_were_made_from(spark):
+    """Each copy is close to the original, but not to the other copies."""
+    original = list(range(100))
+    fresh = iter(range(1000, 10**6))
+    rnd = random.Random(5)
+    sets = {50: original}
+    for i in [*range(50), *range(51, 80)]:
+        edited = set(rnd.sample(original, 10))
+        sets[i] = [next(fresh) if x in edited else x for x in original]
+    groups = spark.createDataFrame([(7, i, i) for i in sets], "band bigint, node bigint, component bigint")
+    table = spark.createDataFrame(list(sets.items()), "node bigint, shingles array<bigint>")
+    assert _ordered(groups, table, 0.8).orderBy("typical", ascending=False).first()["node"] == 50
