@@ -357,13 +357,22 @@ def reconcile_state_catalog(spark: SparkSession, source_dir: str) -> DataFrame:
 _TOPIC_GLOB = "topic_messages.parquet"
 
 
+def _topic_files(source_dir: str) -> str:
+    """The message log of a table folder as the path of a file stream.
+
+    A stream takes no single file as its path, but it takes a pattern. This one finds
+    the table as one file and as a folder of files.
+    """
+    return f"{source_dir.rstrip('/')}/{{topic_messages}}.parquet"
+
+
 def stream_ingest(spark: SparkSession, source_dir: str, out_dir: str | None = None) -> DataFrame:
     """Stream the topic into the keyed table; returns the keyed table after the run."""
     from repopulse.streaming.ingest import keyed_table, run_ingest
 
     work = out_dir or new_work_dir(spark, "stream-ingest")
     table_path = f"{work}/repositories"
-    run_ingest(spark, source_dir, table_path, f"{work}/checkpoint", glob=_TOPIC_GLOB,
+    run_ingest(spark, _topic_files(source_dir), table_path, f"{work}/checkpoint",
                table=f"repositories_{work.rsplit('-', 1)[-1]}", namespace_location=f"{work}/namespace")
     return keyed_table(spark, table_path)
 
@@ -374,7 +383,7 @@ def compact_state(spark: SparkSession, source_dir: str, out_dir: str | None = No
 
     work = out_dir or new_work_dir(spark, "compact-state")
     table_path, snapshots = f"{work}/repositories", f"{work}/snapshots"
-    run_ingest(spark, source_dir, table_path, f"{work}/checkpoint", glob=_TOPIC_GLOB,
+    run_ingest(spark, _topic_files(source_dir), table_path, f"{work}/checkpoint",
                table=f"repositories_{work.rsplit('-', 1)[-1]}", namespace_location=f"{work}/namespace")
     compact(spark, table_path, snapshots)
     return keyed_table(spark, table_path, snapshots)
@@ -384,7 +393,7 @@ def live_reports(spark: SparkSession, source_dir: str, out_dir: str | None = Non
     """Run the live ingest until the topic is read, and return both reports as of then."""
     from repopulse.streaming import live
 
-    running = live.start(spark, source_dir, out_dir or new_work_dir(spark, "live-reports"), glob=_TOPIC_GLOB)
+    running = live.start(spark, _topic_files(source_dir), out_dir or new_work_dir(spark, "live-reports"))
     try:
         running.catch_up()
         return running.reports(as_of)
@@ -445,7 +454,7 @@ def stream_breakouts(spark: SparkSession, source_dir: str, out_dir: str | None =
     from repopulse.streaming.breakouts import run_breakouts
 
     work = out_dir or new_work_dir(spark, "stream-breakouts")
-    return run_breakouts(spark, source_dir, work, f"{work}/checkpoint", glob=_TOPIC_GLOB)
+    return run_breakouts(spark, _topic_files(source_dir), work, f"{work}/checkpoint")
 
 
 def stream_dedup_retries(spark: SparkSession, source_dir: str, out_dir: str | None = None) -> DataFrame:

@@ -3,6 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
+from repopulse import jobs
 from repopulse.plans import ingest, reports
 from repopulse.sources.tables import read_table
 from repopulse.streaming.dedup import run_dedup
@@ -158,3 +159,20 @@ def test_reports_run_until_stopped(spark, data_root, scratch):
     assert query.isActive
     assert sum(r["messages"] for r in live.outcome_counts(spark, f"{scratch}/report").collect()) == topic.count()
     query.stop()
+
+
+READERS = [
+    "stream_breakouts",
+    "stream_ingest",
+    "compact_state",
+    "live_reports",
+]
+
+
+@pytest.mark.parametrize("name", READERS)
+def test_stream_jobs_read_a_topic_of_several_files(spark, data_root, scratch, name):
+    source, job = f"{data_root}/odd", getattr(jobs, name)
+    read_table(spark, source, "topic_messages").repartition(3).write.parquet(f"{scratch}/topic_messages.parquet")
+    want = sorted(map(str, job(spark, source).collect()))
+    assert want
+    assert sorted(map(str, job(spark, scratch).collect())) == want
