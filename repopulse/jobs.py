@@ -405,7 +405,7 @@ def stream_console(spark: SparkSession, source_dir: str, out_dir: str | None = N
     """Print accepted records of the topic stream; returns the records the stream printed."""
     from repopulse.streaming.ingest import run_console
 
-    return run_console(spark, source_dir, out_dir or new_work_dir(spark, "stream-console"), glob=_TOPIC_GLOB)
+    return run_console(spark, _topic_files(source_dir), out_dir or new_work_dir(spark, "stream-console"))
 
 
 def stream_top_languages(spark: SparkSession, source_dir: str, out_dir: str | None = None) -> DataFrame:

@@ -166,6 +166,7 @@ READERS = [
     "stream_ingest",
     "compact_state",
     "live_reports",
+    "stream_console",
 ]
 
 
