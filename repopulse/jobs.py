@@ -462,7 +462,7 @@ def stream_dedup_retries(spark: SparkSession, source_dir: str, out_dir: str | No
     from repopulse.streaming.dedup import run_dedup
 
     work = out_dir or new_work_dir(spark, "stream-dedup")
-    run_dedup(spark, source_dir, f"{work}/topic", f"{work}/checkpoint", glob=_TOPIC_GLOB)
+    run_dedup(spark, _topic_files(source_dir), f"{work}/topic", f"{work}/checkpoint")
     return spark.read.parquet(f"{work}/topic").select("partition", "offset", "key", "value", "timestamp")
 
 

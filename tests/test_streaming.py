@@ -167,6 +167,7 @@ READERS = [
     "compact_state",
     "live_reports",
     "stream_console",
+    "stream_dedup_retries",
 ]
 
 
