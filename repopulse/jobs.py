@@ -445,7 +445,7 @@ def stream_hourly_volume(spark: SparkSession, source_dir: str, out_dir: str | No
 
     work = out_dir or new_work_dir(spark, "stream-hourly")
     return run_hourly_volume(
-        spark, source_dir, f"{work}/report", f"{work}/checkpoint", glob=_TOPIC_GLOB
+        spark, _topic_files(source_dir), f"{work}/report", f"{work}/checkpoint"
     )
 
 

@@ -168,6 +168,7 @@ READERS = [
     "live_reports",
     "stream_console",
     "stream_dedup_retries",
+    "stream_hourly_volume",
 ]
 
 
