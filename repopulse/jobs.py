@@ -425,7 +425,7 @@ def stream_language_trends(spark: SparkSession, source_dir: str, out_dir: str |
 
     work = out_dir or new_work_dir(spark, "stream-language-trends")
     return run_language_trends(
-        spark, source_dir, f"{work}/report", f"{work}/checkpoint", as_of, glob=_TOPIC_GLOB
+        spark, _topic_files(source_dir), f"{work}/report", f"{work}/checkpoint", as_of
     )
 
 

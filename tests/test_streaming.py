@@ -169,6 +169,7 @@ READERS = [
     "stream_console",
     "stream_dedup_retries",
     "stream_hourly_volume",
+    "stream_language_trends",
 ]
 
 
