@@ -170,6 +170,7 @@ READERS = [
     "stream_dedup_retries",
     "stream_hourly_volume",
     "stream_language_trends",
+    "stream_rejected_counts",
 ]
 
 
