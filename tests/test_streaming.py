@@ -171,6 +171,7 @@ READERS = [
     "stream_hourly_volume",
     "stream_language_trends",
     "stream_rejected_counts",
+    "stream_top_languages",
 ]
 
 
