@@ -29,6 +29,12 @@ _PLAIN_WORD = re.compile(r" ?[A-Za-zÀ-ÖØ-öø-ÿ]+").fullmatch
 _PROBES = ["Hello", " hello", "naïve", " ÉTUDE", "straße", "x", " interwovenly"]
 #: Letters, digits and punctuation that are in composed form and keep their kind in lower case.
 _PLAIN_PIECE = re.compile(r"[!-~À-ÖØ-öø-ÿ]+").fullmatch
+#: The same after common white space, and how byte-level vocabularies split such pieces into words.
+_SPACED_PIECE = re.compile(r"[ \t\r\n]*[!-~À-ÖØ-öø-ÿ]+").fullmatch
+_SPACED_WORDS = re.compile(
+    r"'(?:[stmd]|re|ve|ll)| ?[A-Za-zÀ-ÖØ-öø-ÿ]+| ?[0-9]+| ?[^\sA-Za-zÀ-ÖØ-öø-ÿ0-9]+|\s+(?!\S)|\s+"
+).findall
+_SPACED_PROBES = [" it's,", "\nThe", "\n\n \t12ab", "  ($$$)'LL", " don't've!?", " é'", "x''s"]
 _PIECE_PROBES = ["it's", "'LL", "(naïve),", "ÉTUDE-12.5!?", "a1b22", "don't've", "__x__"]
 
 
@@ -68,6 +74,8 @@ class PieceEncoder:
         specials = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
         #: Texts that hold any of these are encoded in one piece.
         self._unsplittable = ["\x0b", "\x0c", *(t.lower() if self._lowers else t for t in specials)]
+        self._special = re.compile("|".join(map(re.escape, specials)) or "(?!)").search
+        self._byte_words = self._splits_like_bytes() and all(self._of_words(p) == whole(p) for p in _SPACED_PROBES)
 
     def _whole(self, texts: list[str]) -> list[list[int]]:
         return [e.ids for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
@@ -99,21 +107,43 @@ class PieceEncoder:
         for text in texts:
             pieces = self._split(text or "")
             missing = [p for p in pieces if p not in known]
-            odd = []
+            odd, split = [], []
             for p in missing:
                 if self._direct and _PLAIN_WORD(p):
                     known[p] = self._word(p)
+                elif self._byte_words and _SPACED_PIECE(p) and not self._special(p):
+                    known[p] = self._of_words(p)
+                    split.append(p)
                 else:
                     odd.append(p)
             if odd:
                 known.update(zip(odd, self._whole(odd)))
             yield pieces
-            for p in odd:
+            for p in chain(odd, split):
                 if len(p) > MAX_KEPT_CHARS:
                     known.pop(p, None)
             if len(known) > MAX_PIECES:
                 known.clear()
 
+    def _splits_like_bytes(self) -> bool:
+        """Does the vocabulary split unchanged texts by the usual rule of byte-level vocabularies?"""
+        parts = json.loads(self.tokenizer.to_str())
+        rule = parts["pre_tokenizer"] or {}
+        usual = rule.get("type") == "ByteLevel" and rule.get("use_regex") and not rule.get("add_prefix_space")
+        return bool(self._direct and not self._drops_space and parts["normalizer"] is None and usual)
+
+    def _of_words(self, piece: str) -> list[int]:
+        """Token ids of a plain piece with its white space, each of its words looked up or merged directly."""
+        known, out = self._known, []
+        for word in _SPACED_WORDS(piece):
+            ids = known.get(word)
+            if ids is None:
+                ids = self._word(word)
+                if len(word) <= MAX_KEPT_CHARS:
+                    known[word] = ids
+            out += ids
+        return out
+
     def _word_pattern(self):
         """The vocabulary's own rule for splitting a text into words, if it is a pattern."""
         steps = json.loads(self.tokenizer.to_str())["pre_tokenizer"] or {}

@@ -40,6 +40,13 @@ def test_pieces_encode_like_whole_texts(name):
     assert ours.encode_column(pa.array([None, "", " \n"])).to_pylist() == [[], [], ours.encode(" \n")]
 
 
+def test_words_with_punctuation_are_merged_directly(monkeypatch):
+    known, text = PieceEncoder(path("byte_bpe_50k.json")), "It's (naïve), isn't it?\n\n Word12!!! don't've***  end."
+    want = known.tokenizer.encode(text, add_special_tokens=False).ids
+    monkeypatch.setattr(known, "_whole", None)  # the general preparation of a text takes several times as long
+    assert known.encode(text) == want
+
+
 @pytest.mark.parametrize("name", FILES)
 def test_joined_leaves_equal_the_whole_text(name):
     known = PieceEncoder(path(name))
